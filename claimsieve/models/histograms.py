@@ -1,0 +1,195 @@
+"""The arithmetic of leaf-wise boosting: sums over one block of rows, and splits chosen from sums.
+
+Histograms of different blocks add up, which is what lets `boosting` spread the rows over tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Union
+
+import numpy as np
+
+from claimsieve.operators.vectors import ship_with_tasks
+
+BINS = 32
+
+# A leaf value, or (feature, threshold, left, right), where values up to the threshold go left.
+Tree = Union[float, tuple[int, float, "Tree", "Tree"]]
+
+# The way from the root to a node, as (feature, bin, whether it goes left) per step.
+Path = tuple[tuple[int, int, bool], ...]
+
+# Gradients are rounded to this grid. Their sums are then exact in any order of adding.
+_GRID = 2.0**-20
+_ROWS_PER_STEP = 128
+_UP_TO_BIN = np.tril(np.ones((BINS, BINS)))
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """How to boost. A `max_depth` of 0 means no limit; `held_out` names a fold to leave out."""
+
+    rounds: int = 100
+    learning_rate: float = 0.1
+    max_leaves: int = 31
+    max_depth: int = 0
+    min_leaf_rows: int = 20
+    leaf_penalty: float = 1.0
+    positive_weight: float = 1.0
+    held_out: int = -1
+
+
+def apply_tree(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """The leaf value of every row of a matrix."""
+    result = np.empty(len(values))
+    waiting = [(tree, np.arange(len(values)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if isinstance(node, float):
+            result[rows] = node
+        else:
+            feature, threshold, left, right = node
+            goes_left = values[rows, feature] <= threshold
+            waiting += [(left, rows[goes_left]), (right, rows[~goes_left])]
+    return result
+
+
+class Block:
+    """Binned rows with their labels and folds, and their current margins under several fits."""
+
+    def __init__(
+        self,
+        fits: Sequence[BoostSettings],
+        bins: np.ndarray,
+        labels: np.ndarray,
+        folds: np.ndarray,
+        margins: np.ndarray,
+    ) -> None:
+        self.fits, self.bins, self.labels, self.folds = fits, bins, labels, folds
+        self.margins = margins
+        self._slopes: dict[int, np.ndarray] = {}
+        self._members: dict[tuple[int, Path], np.ndarray] = {}
+
+    def add(self, trees: Mapping[int, Tree]) -> None:
+        """Add one tree to each of the given fits."""
+        for fit, tree in trees.items():
+            self.margins[fit] += apply_tree(tree, self.bins)
+        self._slopes.clear()
+        self._members.clear()
+
+    def histograms(self, nodes: Sequence[tuple[int, Path]]) -> list[np.ndarray]:
+        """Per fit and node, the sums of gradients, curvatures and rows by bin and feature."""
+        return [self._histogram(self._rows(fit, path), self._slope(fit)) for fit, path in nodes]
+
+    def outcomes(self, fit: int) -> list[int]:
+        """The true positives, false positives and false negatives in a fit's held-out fold."""
+        held_out = self.folds == self.fits[fit].held_out
+        actual, flagged = self.labels[held_out] == 1, self.margins[fit, held_out] > 0
+        return [int(cell.sum()) for cell in (actual & flagged, ~actual & flagged, actual & ~flagged)]
+
+    def _slope(self, fit: int) -> np.ndarray:
+        """Gradient and curvature of the log loss as one complex number, to add both at once."""
+        if fit not in self._slopes:
+            chance = (1 + np.tanh(self.margins[fit] / 2)) / 2
+            weight = np.where(self.labels == 1, self.fits[fit].positive_weight, 1.0)
+            slope = weight * (chance - self.labels + 1j * chance * (1 - chance))
+            self._slopes[fit] = np.rint(slope / _GRID) * _GRID
+        return self._slopes[fit]
+
+    def _rows(self, fit: int, path: Path) -> np.ndarray:
+        if (fit, path) not in self._members:
+            if path:
+                above, (feature, last_bin, left) = self._rows(fit, path[:-1]), path[-1]
+                rows = above[(self.bins[above, feature] <= last_bin) == left]
+            else:
+                rows = np.flatnonzero(self.folds != self.fits[fit].held_out)
+            self._members[fit, path] = rows
+        return self._members[fit, path]
+
+    def _histogram(self, rows: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        width = self.bins.shape[1]
+        sums, counts = np.zeros(BINS * width, complex), np.zeros(BINS * width)
+        columns = np.arange(width, dtype=np.int32)
+        for start in range(0, len(rows), _ROWS_PER_STEP):
+            some = rows[start : start + _ROWS_PER_STEP]
+            cells = (self.bins[some] * np.int32(width) + columns).astype(np.intp).ravel()
+            np.add.at(sums, cells, slope[some].repeat(width))
+            np.add.at(counts, cells, 1.0)
+        return np.array([sums.real, sums.imag, counts]).reshape(3, BINS, width)
+
+
+class GrowingTree:
+    """A tree that always splits its most rewarding leaf next, asking for histograms as it goes."""
+
+    def __init__(self, settings: BoostSettings) -> None:
+        self._settings = settings
+        self._root: _Node | None = None
+        self._leaves: list[_Node] = []
+        self._asked: list[_Node] = []
+
+    def wanted(self, lookahead: int) -> list[Path]:
+        """The nodes to measure next; none once the tree is complete.
+
+        A `lookahead` over 1 also asks for splits that may come later. It saves passes over the
+        rows and does not change the tree.
+        """
+        if self._root is None:
+            return [()]
+        while True:
+            ranked = sorted((leaf for leaf in self._leaves if leaf.gain > 0), key=lambda n: -n.gain)
+            ranked = ranked[: min(lookahead, self._settings.max_leaves - len(self._leaves))]
+            if not ranked or not ranked[0].children:
+                self._asked = [leaf for leaf in ranked if not leaf.children]
+                return [leaf.side(leaf.left_is_smaller) for leaf in self._asked]
+            self._leaves.remove(ranked[0])
+            self._leaves += ranked[0].children
+
+    def feed(self, histograms: Sequence[np.ndarray]) -> None:
+        """Take the histograms of the nodes last wanted. Their siblings' follow by subtraction."""
+        if self._root is None:
+            self._root = _Node((), histograms[0], self._settings)
+            self._leaves = [self._root]
+        for parent, smaller in zip(self._asked, histograms):
+            halves = {parent.left_is_smaller: smaller, not parent.left_is_smaller: parent.sums - smaller}
+            parent.children = [
+                _Node(parent.side(left), halves[left], self._settings) for left in (True, False)
+            ]
+
+    def finish(self) -> Tree:
+        """The complete tree, with bins as thresholds."""
+
+        def below(node: _Node) -> Tree:
+            return node.value if node in self._leaves else (*node.split, *map(below, node.children))
+
+        return below(self._root)
+
+
+class _Node:
+    """A node's Newton step, and the split of it that lowers the loss most."""
+
+    def __init__(self, path: Path, sums: np.ndarray, settings: BoostSettings) -> None:
+        self.path, self.sums = path, sums
+        self.children: list[_Node] = []
+        gradient, curvature, rows = sums[:, :, 0].sum(axis=1)
+        penalty, least = settings.leaf_penalty, settings.min_leaf_rows
+        self.value = float(-settings.learning_rate * gradient / (curvature + penalty))
+        self.gain = 0.0
+        if rows < 2 * least or 0 < settings.max_depth <= len(path):
+            return
+        left_gradient, left_curvature, left_rows = _UP_TO_BIN @ sums
+        score = left_gradient**2 / (left_curvature + penalty)
+        score += (gradient - left_gradient) ** 2 / (curvature + penalty - left_curvature)
+        score *= (left_rows >= least) & (left_rows <= rows - least)
+        last_bin, feature = divmod(int(score.argmax()), score.shape[1])
+        self.gain = score[last_bin, feature] - gradient**2 / (curvature + penalty)
+        self.split = (feature, last_bin)
+        self.left_is_smaller = bool(2 * left_rows[last_bin, feature] <= rows)
+
+    def side(self, left: bool) -> Path:
+        """The path of one child."""
+        return (*self.path, (*self.split, left))
+
+
+ship_with_tasks(__name__)

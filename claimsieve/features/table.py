@@ -41,6 +41,10 @@ class FeatureTable:
         """Compute the table once, for jobs that read it several times."""
         return self.with_rows(checkpoint(self.rows))
 
+    def head(self, count: int = 5) -> FeatureTable:
+        """The first rows in key order."""
+        return self.with_rows(self.rows.orderBy(*self.keys).limit(count))
+
     def positions(self, names: Sequence[str]) -> list[int]:
         """Where the named features stand in the array."""
         known = {name: position for position, name in enumerate(self.names)}

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.functions.columns import quoted
 from claimsieve.operators.skew import lookup
 from claimsieve.storage import materialize
 
@@ -65,10 +66,9 @@ def attach_totals(
     wanted = [total for family in families for total in family]
     inputs = [name for total in wanted for name in (*total.keys, total.measure)]
     # Row ids are stored before use, so that a recomputed task cannot number its rows differently.
-    numbered = materialize(
-        rows.select(*dict.fromkeys([*keep, *inputs]), F.monotonically_increasing_id().alias("_row"))
-    )
-    result = numbered.select(*keep, "_row")
+    needed = map(quoted, dict.fromkeys([*keep, *inputs]))
+    numbered = materialize(rows.selectExpr(*needed, "monotonically_increasing_id() AS _row"))
+    result = numbered.selectExpr(*map(quoted, keep), "_row")
     values = []
     for number, family in enumerate(families):
         groupings = list(dict.fromkeys(total.keys for total in family))
@@ -79,7 +79,7 @@ def attach_totals(
             f"coalesce(_family_{number}[{groupings.index(keys)}].{measure}, 0) AS {name}"
             for name, keys, measure in family
         ]
-    return result.selectExpr(*keep, *values)
+    return result.selectExpr(*map(quoted, keep), *values)
 
 
 def lookup_totals(rows: DataFrame, wanted: Sequence[GroupTotal]) -> DataFrame:

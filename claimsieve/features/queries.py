@@ -50,7 +50,7 @@ def physician_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim, the totals of its patient, physicians, admitting diagnosis and group."""
-    return claim_level.group_features(_claims(spark, data_dir), catalog.ENTITY_SUMS)
+    return claim_level.shared_totals(_claims(spark, data_dir), catalog.ENTITY_SUMS)
 
 
 def diagnosis_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,24 +60,24 @@ def diagnosis_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procedure_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim, the money and day totals of its first three procedure codes."""
-    return claim_level.procedure_totals(_claims(spark, data_dir))
+    return claim_level.shared_totals(_claims(spark, data_dir), catalog.PROCEDURE_SUMS)
 
 
 def provider_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim, its provider's claims overall and with the same patient, physician or code."""
-    return claim_level.group_features(_claims(spark, data_dir), catalog.PROVIDER_KEY_COUNTS)
+    return claim_level.group_counts(_claims(spark, data_dir), catalog.PROVIDER_KEY_COUNTS)
 
 
 def patient_physician_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim, how often its provider billed that patient with the same physician."""
     wanted = _short_names(catalog.PATIENT_PHYSICIAN_COUNTS)
-    return claim_level.group_features(_claims(spark, data_dir), wanted)
+    return claim_level.group_counts(_claims(spark, data_dir), wanted)
 
 
 def patient_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim, how often its provider billed that patient for the same codes."""
     wanted = _short_names(catalog.PATIENT_CODE_COUNTS)
-    return claim_level.group_features(_claims(spark, data_dir), wanted)
+    return claim_level.group_counts(_claims(spark, data_dir), wanted)
 
 
 def _claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def fit_logistic(
     estimator = LogisticRegression(
         maxIter=max_iterations, regParam=1 / sum(train.sizes), standardization=False, **_COLUMNS
     )
-    return PipelineModel([estimator.fit(train.vectors(weight))])
+    # Told that there are two classes but shown only class 0, MLlib would always predict class 1.
+    return PipelineModel([estimator.fit(train.vectors(weight).withMetadata(LABEL, {}))])
 
 
 def fit_scaled_logistic(train: TrainingSet, max_iterations: int = 1_000) -> PipelineModel:

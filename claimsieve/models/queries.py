@@ -123,6 +123,13 @@ def train_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(spark, data_dir, ensembles.fit_stacking, ensembles.STACK_MEMBERS)
 
 
+def forest_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fitted forest's precision, recall, F1 and support per class on the held-out providers."""
+    split = HoldOut.of(_features(spark, data_dir))
+    forest = {"train_random_forest": classifiers.fit_forest(split.train)}
+    return evaluation.class_reports(evaluation.evaluate(forest, split.test))
+
+
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold F1 of eight forest settings. The best is refitted, saved and tested."""
     return _search(spark, data_dir, tuning.tune_forest)

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import quoted
-from claimsieve.operators.skew import lookup
+from claimsieve.operators.skew import lookup, lookup_sparse, split_hot_keys
+from claimsieve.session import map_concurrently
 from claimsieve.storage import materialize
 
 Grouping = tuple[str, ...]
@@ -64,49 +65,77 @@ def attach_totals(
     The totals of one family are computed together, so they should use the same measures.
     """
     wanted = [total for family in families for total in family]
-    inputs = [name for total in wanted for name in (*total.keys, total.measure)]
     # Row ids are stored before use, so that a recomputed task cannot number its rows differently.
-    needed = map(quoted, dict.fromkeys([*keep, *inputs]))
-    numbered = materialize(rows.selectExpr(*needed, "monotonically_increasing_id() AS _row"))
+    row_id = "monotonically_increasing_id() AS _row"
+    numbered = materialize(rows.selectExpr(*_needed(keep, wanted), row_id))
     result = numbered.selectExpr(*map(quoted, keep), "_row")
-    values = []
-    for number, family in enumerate(families):
-        groupings = list(dict.fromkeys(total.keys for total in family))
-        measures = list(dict.fromkeys(total.measure for total in family))
-        found = _totals_per_row(numbered, groupings, measures).toDF("_row", f"_family_{number}")
-        result = result.join(found, "_row", "left")
-        values += [
-            f"coalesce(_family_{number}[{groupings.index(keys)}].{measure}, 0) AS {name}"
-            for name, keys, measure in family
-        ]
-    return result.selectExpr(*map(quoted, keep), *values)
+    for family in families:
+        result = result.join(_totals_per_row(numbered, family), "_row", "left")
+    return _zero_filled(result, keep, wanted)
 
 
-def lookup_totals(rows: DataFrame, wanted: Sequence[GroupTotal]) -> DataFrame:
-    """Add totals over single keys with few distinct values, such as codes; 0 for a null key.
+def lookup_totals(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTotal]) -> DataFrame:
+    """The same result as `attach_totals`, by one join per grouping. This suits a few groupings.
 
-    Each key's totals are joined back separately. Spark broadcasts those that prove small, in
-    which case the rows are not shuffled at all.
+    The totals are stored first, so Spark knows their sizes and broadcasts the small ones. For
+    codes that is all of them, and the rows are not shuffled at all.
     """
-    result = rows
-    for keys in dict.fromkeys(total.keys for total in wanted):
-        sums = [F.expr(f"sum({t.measure}) AS {t.name}") for t in wanted if t.keys == keys]
-        totals = rows.dropna(subset=keys).groupBy(*keys).agg(*sums)
-        result = lookup(result, totals, keys, "left")
-    return result.fillna(0, [total.name for total in wanted])
+    groupings = list(dict.fromkeys(total.keys for total in wanted))
+    stored = materialize(rows.selectExpr(*_needed(keep, wanted)))
 
+    def totals_of(keys: Grouping) -> DataFrame:
+        sums = (F.expr(f"sum({t.measure}) AS {t.name}") for t in wanted if t.keys == keys)
+        return materialize(stored.dropna(subset=keys).groupBy(*keys).agg(*sums))
 
-def _totals_per_row(
-    numbered: DataFrame, groupings: Sequence[Grouping], measures: Sequence[str]
-) -> DataFrame:
-    """Per row id, a map from each grouping's position to the totals of the row's group."""
-    keys = member_keys(groupings)
-    members = memberships(numbered, groupings, ["_row", *measures])
-    totals = members.groupBy(*keys).agg(
-        F.struct(*(F.sum(measure).alias(measure) for measure in measures)).alias("totals")
-    )
-    return (
-        lookup(members, totals, keys)
-        .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("grouping", "totals"))))
-    )
+    result = stored
+    for keys, totals in zip(groupings, map_concurrently(rows.sparkSession, totals_of, groupings)):
+        result = lookup_sparse(result, totals, keys, keep)
+    return _zero_filled(result, keep, wanted)
+
+
+def _needed(keep: Sequence[str], wanted: Sequence[GroupTotal]) -> list[str]:
+    inputs = (name for total in wanted for name in (*total.keys, total.measure))
+    return [quoted(name) for name in dict.fromkeys([*keep, *inputs])]
+
+
+def _zero_filled(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTotal]) -> DataFrame:
+    values = (f"coalesce({total.name}, 0) AS {total.name}" for total in wanted)
+    return rows.selectExpr(*map(quoted, keep), *values)
+
+
+def _totals_per_row(numbered: DataFrame, family: Sequence[GroupTotal]) -> DataFrame:
+    """Per id of a row that has any group, one column for each total of the family.
+
+    Where all groupings have keys in common, the rows are shuffled by those before they are
+    unfolded, and their far more numerous memberships never leave the task. Only the memberships
+    of hot keys are shuffled then.
+    """
+    groupings = list(dict.fromkeys(total.keys for total in family))
+    measures = list(dict.fromkeys(total.measure for total in family))
+    common = [key for key in groupings[0] if all(key in keys for keys in groupings)]
+    further = [tuple(key for key in keys if key not in common) for keys in groupings]
+    group = [*common, *member_keys(further)]
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        # With the hash in front, sorting compares numbers and hardly ever text.
+        same_group = Window.partitionBy(F.xxhash64(*group), *group)
+        members = memberships(rows, further, [*common, "_row", *measures])
+        return members.withColumns({name: F.sum(name).over(same_group) for name in measures})
+
+    def shuffled(rows: DataFrame) -> DataFrame:
+        members = memberships(rows, further, [*common, "_row", *measures])
+        totals = members.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
+        return lookup(members.drop(*measures), totals, group).repartition("_row")
+
+    def fold(members: DataFrame) -> DataFrame:
+        columns = (
+            F.expr(f"max(if(grouping = {groupings.index(keys)}, {measure}, NULL)) AS {name}")
+            for name, keys, measure in family
+        )
+        return members.groupBy("_row", *common).agg(*columns).drop(*common)
+
+    if not common:
+        return fold(shuffled(numbered))
+    ordinary, hot = split_hot_keys(numbered.dropna(subset=common), common)
+    result = fold(in_place(ordinary))
+    return result if hot is None else result.union(fold(shuffled(hot)))

@@ -39,6 +39,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def lookup_sparse(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter_by: Sequence[str]
+) -> DataFrame:
+    """A left `lookup` for keys that are mostly null, in a table that has no null keys.
+
+    Should the join be shuffled, rows with a null key are spread by `scatter_by` and do not all
+    meet in one partition only to find nothing there.
+    """
+    unkeyed = " OR ".join(f"{key} IS NULL" for key in keys)
+    salted = rows.withColumn("_salt", F.expr(f"if({unkeyed}, hash({', '.join(scatter_by)}), 0)"))
+    # This is 0 on every row, but as a literal it would be folded away and stop being a join key.
+    unsalted = table.withColumn("_salt", F.expr(f"int({unkeyed})"))
+    return lookup(salted, unsalted, [*keys, "_salt"], "left").drop("_salt")
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
     """Bring each ordinary key's rows together, and leave those of hot keys spread out.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from claimsieve.features import claim_level, provider
 from claimsieve.features.encoding import STANDARD_LEVELS
 from claimsieve.features.enrichment import join_claims
-from claimsieve.features.files import FeatureFiles
+from claimsieve.features.files import FeatureFiles, read_labelled_features
+from claimsieve.features.table import FeatureTable
 from claimsieve.functions.columns import total
+from claimsieve.models.sampling import ROW_KEY
 from claimsieve.plans import feature_build
 from claimsieve.plans.full_run import fit_missing_models
 from claimsieve.plans.scoring import score_tables
@@ -26,6 +28,18 @@ def provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_build.build_features(tables, out_dir, STANDARD_LEVELS).long()
 
 
+def first_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the feature table: its five first rows in key order, in long form."""
+    return provider.provider_features(read_tables(spark, data_dir), STANDARD_LEVELS).head().long()
+
+
+def feature_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What training would see: the feature and label CSV datasets read back and paired up."""
+    files = FeatureFiles(scratch_path(spark, "features"))
+    feature_build.build_features(read_tables(spark, data_dir), files.folder, STANDARD_LEVELS)
+    return read_labelled_features(spark, files.features, files.labels).long()
+
+
 def provider_features_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the provider features quarter by quarter, and return them in long form."""
     tables = read_tables(spark, data_dir)
@@ -38,6 +52,13 @@ def claim_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_level.fold_blocks(feature_build.store_claim_features(tables, path, STANDARD_LEVELS))
 
 
+def claim_features_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored claim-level features added up per provider, to audit the provider features."""
+    tables, path = read_tables(spark, data_dir), scratch_path(spark, "claim-features")
+    stored = feature_build.store_claim_features(tables, path, STANDARD_LEVELS)
+    return FeatureTable.from_wide(claim_level.sum_per_provider(stored), ROW_KEY).long()
+
+
 def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature files, run the whole training on them, and return the leaderboard."""
     work_dir = scratch_path(spark, "training")

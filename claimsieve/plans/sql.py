@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from claimsieve.features.sql import provider_features_by
+from claimsieve.features.sql import PROVIDER_FEATURES, provider_features_by
 
 QUARTERLY_FEATURES = provider_features_by(
     "date_trunc('quarter', ClaimStartDt)::DATE", "quarter_start"
 )
+
+FIRST_PROVIDERS = f"""
+    SELECT * FROM ({PROVIDER_FEATURES})
+    QUALIFY dense_rank() OVER (ORDER BY Provider, PotentialFraud) <= 5"""

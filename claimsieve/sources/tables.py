@@ -52,9 +52,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, folder: str) -> ClaimTables:
-    """Read all four inputs from a folder of Parquet tables."""
-    names = [layout.name for layout in LAYOUTS]
+def read_tables(spark: SparkSession, folder: str, with_labels: bool = True) -> ClaimTables:
+    """Read a batch from a folder of Parquet tables."""
+    names = [layout.name for layout in LAYOUTS if with_labels or layout is not LABELS]
     return ClaimTables.of(*map_concurrently(spark, lambda n: read_table(spark, folder, n), names))
 
 

@@ -8,7 +8,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from claimsieve.features.encoding import STANDARD_LEVELS
+from claimsieve.features.provider import provider_features
+from claimsieve.features.table import FeatureTable
+from claimsieve.models.training_data import HoldOut
+from claimsieve.plans.full_run import fit_missing_models
 from claimsieve.session import build_session
+from claimsieve.sources.tables import ClaimTables, read_tables
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +35,37 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    samples.write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, odd_dir: str) -> ClaimTables:
+    return read_tables(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_features(odd_tables: ClaimTables) -> FeatureTable:
+    return provider_features(odd_tables, STANDARD_LEVELS).checkpoint()
+
+
+@pytest.fixture(scope="session")
+def features(spark: SparkSession, small_dir: str) -> FeatureTable:
+    return provider_features(read_tables(spark, small_dir), STANDARD_LEVELS).checkpoint()
+
+
+@pytest.fixture(scope="session")
+def split(features: FeatureTable) -> HoldOut:
+    return HoldOut.of(features)
+
+
+@pytest.fixture(scope="session")
+def models_dir(features: FeatureTable, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = str(tmp_path_factory.mktemp("models"))
+    fit_missing_models(features, folder)
+    return folder

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@cache
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of a folder as a view."""
     with duckdb.connect() as connection:
@@ -57,3 +59,15 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def f1_of(labels: np.ndarray, predictions: np.ndarray) -> float:
+    """F1 of class 1."""
+    return 2 * np.sum(labels * predictions) / max(np.sum(labels) + np.sum(predictions), 1)
+
+
+def roc_auc_of(labels: np.ndarray, probabilities: np.ndarray) -> float:
+    """The chance that a row of class 1 scores higher than one of class 0."""
+    labels, probabilities = np.asarray(labels), np.asarray(probabilities)
+    differences = probabilities[labels == 1, None] - probabilities[labels == 0]
+    return (np.sign(differences).mean() + 1) / 2

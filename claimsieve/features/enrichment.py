@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from claimsieve.features.catalog import COUNTED
 from claimsieve.functions.claims import age_in_tenths, claim_days, stay_days
 from claimsieve.functions.columns import flag
-from claimsieve.operators.skew import lookup
+from claimsieve.operators.skew import lookup, salted_lookup
 from claimsieve.sources.tables import ClaimTables
 from claimsieve.storage import materialize
 
 
-def join_claims(tables: ClaimTables) -> DataFrame:
-    """Inner-join claims to persons and, if there are any, to verdicts.
+def join_claims(tables: ClaimTables, how: str = "inner") -> DataFrame:
+    """Join claims to persons and, if there are any, to verdicts.
 
-    Text compares exactly and null keys match. A claim without a match drops out, and one with
-    several matches appears once for each.
+    Text compares exactly and null keys match. A claim with several matches appears once for each,
+    and by default one without a match drops out.
     """
-    joined = lookup(tables.claims, tables.beneficiary, ["BeneID"])
-    return joined if tables.labels is None else lookup(joined, tables.labels, ["Provider"])
+    joined = salted_lookup(tables.claims, tables.beneficiary, ["BeneID"], how)
+    if tables.labels is None:
+        return joined
+    return salted_lookup(joined, tables.labels, ["Provider"], how, sample_from=tables.claims)
 
 
 def measured_claims(tables: ClaimTables) -> DataFrame:

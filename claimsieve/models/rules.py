@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 RULE_MEASURES = ("claims", "admissions", "reimbursed", "deductible", "claim_days", "stay_days")
 
 _MAX_LOGGED = 100
+_MAX_BROADCAST_RULES = 10_000
 
 
 def claim_measures() -> dict[str, Column]:
@@ -64,7 +65,8 @@ class RuleModels:
         pairs = ", ".join(f"'{name}', {name}" for name in RULE_MEASURES)
         measured = totals.selectExpr("Provider", *carry, f"explode(map({pairs})) AS (Measure, total)")
         over = flag(F.col("total") > F.col("Threshold"))
-        return lookup(measured, self.rules, ["Measure"]).select(
+        rules = F.broadcast(self.rules) if self.count <= _MAX_BROADCAST_RULES else self.rules
+        return lookup(measured, rules, ["Measure"]).select(
             "Provider", *carry, "Model", "total", over.alias("flag")
         )
 

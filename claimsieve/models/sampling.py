@@ -72,7 +72,8 @@ def by_class(for_negatives: float, for_positives: float) -> Column:
 def provider_rows(tables: ClaimTables) -> DataFrame:
     """The keys of the provider feature table, found without building any feature."""
     persons = tables.beneficiary.select("BeneID").distinct()
-    billing = lookup(tables.claims, persons, ["BeneID"], "left_semi").select("Provider").distinct()
+    patients = tables.claims.select("Provider", "BeneID").distinct()
+    billing = lookup(patients, persons, ["BeneID"], "left_semi").select("Provider").distinct()
     verdicts = tables.labels.select("Provider", fraud_flag().alias(LABEL)).distinct()
     return checkpoint(verdicts.join(billing, "Provider"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import quoted
-from claimsieve.operators.skew import lookup, lookup_sparse, split_hot_keys
+from claimsieve.operators.skew import salted_lookup, split_hot_keys
 from claimsieve.session import map_concurrently
 from claimsieve.storage import materialize
 
@@ -89,7 +89,7 @@ def lookup_totals(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTo
 
     result = stored
     for keys, totals in zip(groupings, map_concurrently(rows.sparkSession, totals_of, groupings)):
-        result = lookup_sparse(result, totals, keys, keep)
+        result = salted_lookup(result, totals, keys, "left", sample_from=stored)
     return _zero_filled(result, keep, wanted)
 
 
@@ -125,7 +125,7 @@ def _totals_per_row(numbered: DataFrame, family: Sequence[GroupTotal]) -> DataFr
     def shuffled(rows: DataFrame) -> DataFrame:
         members = memberships(rows, further, [*common, "_row", *measures])
         totals = members.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
-        return lookup(members.drop(*measures), totals, group).repartition("_row")
+        return salted_lookup(members.drop(*measures), totals, group).repartition("_row")
 
     def fold(members: DataFrame) -> DataFrame:
         columns = (

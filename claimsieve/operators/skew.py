@@ -1,16 +1,23 @@
-"""Joins and groupings in which one key may hold a large share of all rows."""
+"""Joins and groupings in which one key may hold a large share of all rows.
+
+A key is *hot* from about `spark.claimsieve.hotKeyRows` rows on. Hot keys are found in a sample,
+which only decides the route that rows take and never which rows there are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.claimsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+
+# Only the largest keys are treated as hot: no other can hold more than one in this many rows.
 MAX_HOT_KEYS = 10_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -39,29 +46,47 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def lookup_sparse(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter_by: Sequence[str]
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A left `lookup` for keys that are mostly null, in a table that has no null keys.
+    """A `lookup` that spreads the rows of hot keys, null included, and copies their table rows.
 
-    Should the join be shuffled, rows with a null key are spread by `scatter_by` and do not all
-    meet in one partition only to find nothing there.
+    Adaptive execution judges skew in compressed bytes, and so overlooks a hot key whose rows are
+    much alike. Finding the keys takes a pass over `rows`, or over `sample_from` where that has the
+    same keys and is cheaper to read. It is skipped for streams and when Spark will broadcast.
     """
-    unkeyed = " OR ".join(f"{key} IS NULL" for key in keys)
-    salted = rows.withColumn("_salt", F.expr(f"if({unkeyed}, hash({', '.join(scatter_by)}), 0)"))
-    # This is 0 on every row, but as a literal it would be folded away and stop being a join key.
-    unsalted = table.withColumn("_salt", F.expr(f"int({unkeyed})"))
-    return lookup(salted, unsalted, [*keys, "_salt"], "left").drop("_salt")
+    if rows.isStreaming or _will_be_broadcast(table):
+        return lookup(rows, table, keys, how)
+    is_hot = _hot_key_test(rows if sample_from is None else sample_from, keys)
+    if is_hot is None:
+        return lookup(rows, table, keys, how)
+
+    # Unlike a hash, the partition number also spreads exact copies; unlike a random number, it is
+    # the same when a lost task runs again.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
     """Bring each ordinary key's rows together, and leave those of hot keys spread out.
 
     Any number of groupings that include `keys` then run on the ordinary part without another
-    shuffle. A key is hot from about `spark.claimsieve.hotKeyRows` rows on. Sizes come from a
-    sample, which only decides the route: every row is in exactly one part. Just the largest
-    `MAX_HOT_KEYS` keys are named, as no other key can hold more than that fraction of the rows.
+    shuffle.
     """
+    is_hot = _hot_key_test(rows, keys)
+    if is_hot is None:
+        return HotSplit(rows.repartition(*keys), None)
+    return HotSplit(rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+
+
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     digest = F.xxhash64(*keys)
@@ -74,7 +99,10 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    if not largest:
-        return HotSplit(rows.repartition(*keys), None)
-    is_hot = digest.isin([row.digest for row in largest])
-    return HotSplit(rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+    return digest.isin([row.digest for row in largest]) if largest else None
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.claims import fraud_flag
 from claimsieve.functions.columns import total
 from claimsieve.operators.components import connected_components
-from claimsieve.operators.skew import lookup
+from claimsieve.operators.skew import salted_lookup
 from claimsieve.schema import PHYSICIAN_ROLES
 from claimsieve.storage import materialize
 
@@ -27,7 +27,7 @@ def networks(claims: DataFrame, labels: DataFrame) -> DataFrame:
         .distinct()
     )
     homes = staff.groupBy("physician").agg(F.min("Provider").alias("home"))
-    links = lookup(staff, homes, ["physician"]).select("Provider", "home")
+    links = salted_lookup(staff, homes, ["physician"]).select("Provider", "home")
     components = connected_components(links).withColumnRenamed("node", "Provider")
 
     # Every physician has one home, so counting them there counts them once per network.
@@ -48,4 +48,5 @@ def networks(claims: DataFrame, labels: DataFrame) -> DataFrame:
         total("reimbursed").alias("network_reimbursed"),
         total("fraud").alias("network_fraud_providers"),
     )
-    return lookup(members.select("Provider", "component"), totals, ["component"]).drop("component")
+    placed = members.select("Provider", "component")
+    return salted_lookup(placed, totals, ["component"]).drop("component")

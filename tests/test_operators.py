@@ -45,13 +45,15 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark):
         assert largest_share(joined.checkpoint()) < 0.1
 
 
-def test_null_keys_are_scattered_even_without_adaptive_execution(spark):
-    rows = rows_with_hot_key(spark, "NULL")
+@pytest.mark.parametrize(("hot", "matches"), [("'hot'", 120_000), ("NULL", 60_000)])
+def test_exact_copies_of_a_hot_key_are_spread_without_adaptive_execution(spark, hot, matches):
+    rows = rows_with_hot_key(spark, hot).drop("id")
     totals = rows.dropna().groupBy("key").agg(F.count("*").alias("total"))
-    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.adaptive.enabled": "false"}):
-        joined = skew.lookup_sparse(rows, totals, ["key"], ["id"]).checkpoint()
+    unaided = {"spark.sql.adaptive.enabled": "false", skew.HOT_KEY_ROWS_SETTING: "5000"}
+    with settings(spark, {**SMALL_PARTITIONS, **unaided}):
+        joined = skew.salted_lookup(rows, totals, ["key"], "left").checkpoint()
     assert largest_share(joined) < 0.1
-    assert tuple(joined.selectExpr("count(*)", "count(total)").first()) == (120_000, 60_000)
+    assert tuple(joined.selectExpr("count(*)", "count(total)").first()) == (120_000, matches)
 
 
 def test_only_hot_keys_are_set_apart(spark):

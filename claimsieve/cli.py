@@ -56,7 +56,11 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     """Fit, tune and rank nine models, and save three."""
     files, out = FeatureFiles(options.features), options.out
     train_and_save(
-        *(spark, files.features, files.labels, f"{out}/models", f"{out}/reports"),
+        spark,
+        files.features,
+        files.labels,
+        f"{out}/models",
+        f"{out}/reports",
         forest_grid=options.forest_grid,
         boosting_grid=options.boosting_grid,
     ).orderBy("f1_rank").show(truncate=False)

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 from claimsieve.functions.claims import fraud_flag, gender_flag, renal_flag
 from claimsieve.functions.columns import flag
 from claimsieve.schema import AREA_AND_COVER, LABEL
-from claimsieve.storage import materialize
+from claimsieve.storage import materialize, write_table
 
 # The levels of each category. Every level but the lowest gets a dummy column.
 Levels = Mapping[str, Sequence[int]]
@@ -72,16 +72,14 @@ def collect_levels(counts: DataFrame) -> Levels:
     }
 
 
-def save_levels(aged_claims: DataFrame, path: str) -> DataFrame:
+def save_levels(aged_claims: DataFrame, folder: str) -> DataFrame:
     """Store a batch's `level_counts` for `load_levels`, and return the stored table."""
-    counts = level_counts(aged_claims)
-    counts.write.mode("overwrite").parquet(path)
-    return counts.sparkSession.read.schema(counts.schema).parquet(path)
+    return write_table(level_counts(aged_claims), f"{folder}/levels")
 
 
-def load_levels(spark: SparkSession, path: str) -> Levels:
+def load_levels(spark: SparkSession, folder: str) -> Levels:
     """The levels that `save_levels` stored, to encode a later batch alike."""
-    return collect_levels(spark.read.parquet(path))
+    return collect_levels(spark.read.parquet(f"{folder}/levels"))
 
 
 def dummies(levels: Levels) -> dict[str, Column]:

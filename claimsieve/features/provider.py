@@ -84,8 +84,16 @@ def weigh_claims(tables: ClaimTables, batch: Sequence[str] = ()) -> WeightedClai
         joined = measured_claims(replace(tables, labels=listed))
     numbers = [n for n in input_numbers(tables.claims, tables.beneficiary) if n not in batch]
     rows = joined.withColumn("RenalDiseaseIndicator", renal_flag()).selectExpr(
-        *(*batch, "Provider", *SHARED_KEYS, COUNTED, "listings"),
-        *("DOB", "DOD", "Gender", "Race", "Admitted"),
+        *batch,
+        "Provider",
+        *SHARED_KEYS,
+        COUNTED,
+        "listings",
+        "DOB",
+        "DOD",
+        "Gender",
+        "Race",
+        "Admitted",
         *(_in_hundredths(joined, name) for name in (*numbers, *_DURATIONS)),
     )
     return WeightedClaims(rows, tuple(numbers), tuple(batch))

@@ -19,8 +19,18 @@ from claimsieve.storage import scratch_path
 def enriched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim with its patient, its provider's verdict, age, durations and death flag."""
     return with_ages(_claims(spark, data_dir)).select(
-        *(*CLAIM_IDS, LABEL, "Admitted", *CLAIM_AMOUNTS, "ClaimStartDt", "DOB", "DOD"),
-        *("Bene_Age", "DOB_Year", "Claim_Duration", "Admitted_Duration", "Is_Alive"),
+        *CLAIM_IDS,
+        LABEL,
+        "Admitted",
+        *CLAIM_AMOUNTS,
+        "ClaimStartDt",
+        "DOB",
+        "DOD",
+        "Bene_Age",
+        "DOB_Year",
+        "Claim_Duration",
+        "Admitted_Duration",
+        "Is_Alive",
     )
 
 
@@ -64,7 +74,7 @@ def procedure_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each claim, its provider's claims overall and with the same patient, physician or code."""
+    """For each claim, its provider's claims overall and for that patient, physician or code."""
     return claim_level.group_counts(_claims(spark, data_dir), catalog.PROVIDER_KEY_COUNTS)
 
 

@@ -29,6 +29,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def deviation(value: Column | str) -> Column:
+    """The population standard deviation, which is exactly 0 for a constant despite rounding."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+
+
 def literal_array(values: Sequence[float] | Sequence[str]) -> Column:
     """A constant array as a single literal, which keeps plans small however long it is."""
     return F.lit(np.asarray(values))

@@ -41,8 +41,9 @@ def fit_logistic(
 ) -> PipelineModel:
     """Minimise summed log loss plus half the squared coefficients. Weights must average 1."""
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows as well.
+    penalty = 1 / train.require_rows()
     estimator = LogisticRegression(
-        maxIter=max_iterations, regParam=1 / sum(train.sizes), standardization=False, **_COLUMNS
+        maxIter=max_iterations, regParam=penalty, standardization=False, **_COLUMNS
     )
     # Told that there are two classes but shown only class 0, MLlib would always predict class 1.
     return PipelineModel([estimator.fit(train.vectors(weight).withMetadata(LABEL, {}))])
@@ -82,6 +83,7 @@ def fit_forest(
         maxDepth=max_depth or UNLIMITED_DEPTH,
         minInstancesPerNode=min_split // 2,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=SEED,
         **_COLUMNS,
     )
@@ -89,16 +91,30 @@ def fit_forest(
 
 
 def fit_depthwise_boosting(
-    train: TrainingSet, rounds: int = 100, max_depth: int = 6, learning_rate: float = 0.3
+    train: TrainingSet,
+    rounds: int = 100,
+    max_depth: int = 6,
+    learning_rate: float = 0.3,
+    min_leaf_rows: int = 1,
 ) -> PipelineModel:
     """Gradient-boosted trees with log loss, with class 1 weighted up to match class 0."""
     estimator = GBTClassifier(
-        maxIter=rounds, maxDepth=max_depth, stepSize=learning_rate, seed=SEED, **_COLUMNS
+        maxIter=rounds,
+        maxDepth=max_depth,
+        stepSize=learning_rate,
+        minInstancesPerNode=min_leaf_rows,
+        seed=SEED,
+        **_COLUMNS,
     )
     weight = by_class(1.0, train.sizes.negatives_per_positive or 1.0)
     return PipelineModel([estimator.fit(train.vectors(weight))])
 
 
+def fit_small_tree_boosting(train: TrainingSet) -> PipelineModel:
+    """Slow boosting with at least 20 rows per leaf. Depth 5 stands in for a limit of 31 leaves."""
+    return fit_depthwise_boosting(train, max_depth=5, learning_rate=0.1, min_leaf_rows=20)
+
+
 def fraud_probability() -> Column:
     """The class-1 probability in a model's output."""
     return vector_to_array(F.col("probability"))[1]

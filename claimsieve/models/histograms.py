@@ -87,7 +87,8 @@ class Block:
         """The true positives, false positives and false negatives in a fit's held-out fold."""
         held_out = self.folds == self.fits[fit].held_out
         actual, flagged = self.labels[held_out] == 1, self.margins[fit, held_out] > 0
-        return [int(cell.sum()) for cell in (actual & flagged, ~actual & flagged, actual & ~flagged)]
+        cases = (actual & flagged, ~actual & flagged, actual & ~flagged)
+        return [int(case.sum()) for case in cases]
 
     def _slope(self, fit: int) -> np.ndarray:
         """Gradient and curvature of the log loss as one complex number, to add both at once."""
@@ -152,9 +153,11 @@ class GrowingTree:
             self._root = _Node((), histograms[0], self._settings)
             self._leaves = [self._root]
         for parent, smaller in zip(self._asked, histograms):
-            halves = {parent.left_is_smaller: smaller, not parent.left_is_smaller: parent.sums - smaller}
+            larger = parent.sums - smaller
+            left, right = (smaller, larger) if parent.left_is_smaller else (larger, smaller)
             parent.children = [
-                _Node(parent.side(left), halves[left], self._settings) for left in (True, False)
+                _Node(parent.side(True), left, self._settings),
+                _Node(parent.side(False), right, self._settings),
             ]
 
     def finish(self) -> Tree:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.features.table import FeatureTable
+from claimsieve.functions.columns import deviation
 from claimsieve.models.classifiers import fit_scaled_logistic
 from claimsieve.models.scaling import Standardizer
 from claimsieve.models.training_data import TrainingSet
@@ -16,7 +17,7 @@ from claimsieve.schema import LABEL
 def class_contrast(table: FeatureTable) -> DataFrame:
     """Per feature: its range and spread, its mean in each class, and its label correlation."""
     value, label = F.col("feature_value"), F.col(LABEL)
-    spreads = F.stddev_pop(value) * F.stddev_pop(label)
+    spreads = deviation(value) * deviation(label)
     return (
         table.long()
         .groupBy("feature")
@@ -24,7 +25,7 @@ def class_contrast(table: FeatureTable) -> DataFrame:
             F.count_if(value != 0).alias("nonzero_rows"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.stddev_pop(value).alias("std_dev"),
+            deviation(value).alias("std_dev"),
             F.avg(F.when(label == 1, value)).alias("mean_fraud"),
             F.avg(F.when(label == 0, value)).alias("mean_other"),
             F.try_divide(F.covar_pop(value, label), spreads).alias("correlation"),

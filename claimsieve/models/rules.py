@@ -61,9 +61,9 @@ class RuleModels:
         return cls(rules, count)
 
     def flags(self, totals: DataFrame, *carry: str) -> DataFrame:
-        """For each row of `provider_totals` and each model, the `total` it looks at and its `flag`."""
+        """Per row of `provider_totals` and model, the `total` it looks at and its `flag`."""
         pairs = ", ".join(f"'{name}', {name}" for name in RULE_MEASURES)
-        measured = totals.selectExpr("Provider", *carry, f"explode(map({pairs})) AS (Measure, total)")
+        measured = totals.selectExpr("*", f"explode(map({pairs})) AS (Measure, total)")
         over = flag(F.col("total") > F.col("Threshold"))
         rules = F.broadcast(self.rules) if self.count <= _MAX_BROADCAST_RULES else self.rules
         return lookup(measured, rules, ["Measure"]).select(

@@ -87,7 +87,8 @@ def class_shares(rows: DataFrame) -> DataFrame:
         sizes.select("sizes", F.posexplode("sizes").alias(LABEL, "providers"))
         .where(own > 0)
         .select(
-            *(LABEL, "providers"),
+            LABEL,
+            "providers",
             (own / (own + other)).alias("share"),
             (other / own).alias("imbalance"),
             (2 - flag(comes_first)).alias("size_rank"),

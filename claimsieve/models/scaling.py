@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.features.table import FEATURES, FeatureTable
-from claimsieve.functions.columns import literal_array
+from claimsieve.functions.columns import deviation, literal_array
 
 SCALED = "scaled_features"
 
@@ -34,10 +34,10 @@ class Standardizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         moments = (
             table.rows.select(F.posexplode(FEATURES).alias("position", "value"))
             .groupBy("position")
-            .agg(F.avg("value"), F.stddev_pop("value"))
+            .agg(F.avg("value"), deviation("value"))
         )
-        for position, mean, deviation in moments.collect():
-            means[position], deviations[position] = mean, deviation
+        for position, mean, spread in moments.collect():
+            means[position], deviations[position] = mean, spread
         return cls()._set(means=means, deviations=deviations)
 
     @property

@@ -76,7 +76,8 @@ PROVIDER_TOTALS = f"""
 
 RULE_FLAGS = f"""
     SELECT Provider, Model, total, (total > Threshold)::INT AS flag
-    FROM (UNPIVOT ({PROVIDER_TOTALS}) ON COLUMNS(* EXCLUDE (Provider)) INTO NAME Measure VALUE total)
+    FROM (
+        UNPIVOT ({PROVIDER_TOTALS}) ON COLUMNS(* EXCLUDE (Provider)) INTO NAME Measure VALUE total)
     JOIN rule_models USING (Measure)
     WHERE Threshold IS NOT NULL"""
 

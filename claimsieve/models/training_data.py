@@ -46,8 +46,15 @@ class TrainingSet:
         """The rows, with their features as an array."""
         return self.table.rows
 
+    def require_rows(self) -> int:
+        """The number of rows. Having none to fit on is an error."""
+        if sum(self.sizes) == 0:
+            raise ValueError("There are no labelled provider rows to fit on")
+        return sum(self.sizes)
+
     def vectors(self, weight: Column | None = None) -> DataFrame:
         """Label, feature vector and weight, as MLlib's estimators take them."""
+        self.require_rows()
         width = {"ml_attr": {"num_attrs": len(self.table.names)}}
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         return self.rows.select(

@@ -21,7 +21,8 @@ def majority(votes: Column, model_count: int) -> dict[str, Column]:
 
 def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Add `Run_Timestamp`, one time for all rows: the given one, or now."""
-    return rows.withColumn("Run_Timestamp", F.lit(f"{run_time or datetime.now():%Y-%m-%d %H:%M:%S}"))
+    moment = run_time or datetime.now()
+    return rows.withColumn("Run_Timestamp", F.lit(f"{moment:%Y-%m-%d %H:%M:%S}"))
 
 
 def vote(table: FeatureTable, models: Mapping[str, SavedModel]) -> DataFrame:

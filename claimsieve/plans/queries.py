@@ -48,14 +48,15 @@ def provider_features_by_quarter(spark: SparkSession, data_dir: str) -> DataFram
 
 def claim_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all features at claim level, and return them with each block as one total."""
-    tables, path = read_tables(spark, data_dir), scratch_path(spark, "claim-features")
-    return claim_level.fold_blocks(feature_build.store_claim_features(tables, path, STANDARD_LEVELS))
+    tables, out_dir = read_tables(spark, data_dir), scratch_path(spark, "claim-features")
+    stored = feature_build.store_claim_features(tables, out_dir, STANDARD_LEVELS)
+    return claim_level.fold_blocks(stored)
 
 
 def claim_features_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored claim-level features added up per provider, to audit the provider features."""
-    tables, path = read_tables(spark, data_dir), scratch_path(spark, "claim-features")
-    stored = feature_build.store_claim_features(tables, path, STANDARD_LEVELS)
+    tables, out_dir = read_tables(spark, data_dir), scratch_path(spark, "claim-features")
+    stored = feature_build.store_claim_features(tables, out_dir, STANDARD_LEVELS)
     return FeatureTable.from_wide(claim_level.sum_per_provider(stored), ROW_KEY).long()
 
 

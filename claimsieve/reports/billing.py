@@ -47,7 +47,10 @@ def top_diagnoses(claims: DataFrame, top: int = 5) -> DataFrame:
         F.col("code_rank") <= top
     )
     return lookup(leaders.join(per_provider, "Provider"), per_code, [MAIN_DIAGNOSIS]).select(
-        *("Provider", "code_rank", MAIN_DIAGNOSIS, "claims"),
+        "Provider",
+        "code_rank",
+        MAIN_DIAGNOSIS,
+        "claims",
         (F.col("claims") / F.col("provider_claims")).alias("provider_share"),
         (F.col("code_claims") / counts.agg(F.sum("claims")).scalar()).alias("overall_share"),
     )

@@ -53,8 +53,13 @@ def patients(claims: DataFrame) -> DataFrame:
         F.count_distinct("AttendingPhysician").alias("attending_physicians")
     )
     return totals.join(attending, "BeneID").select(
-        *("BeneID", "claims", "admissions", "providers", "attending_physicians"),
-        *("reimbursed", "stay_days"),
+        "BeneID",
+        "claims",
+        "admissions",
+        "providers",
+        "attending_physicians",
+        "reimbursed",
+        "stay_days",
         F.col("top.Provider").alias("top_provider"),
         (-F.col("top.negated")).alias("top_provider_reimbursed"),
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import flag, literal_array, or_zero
+from claimsieve.functions.columns import flag, literal_array, or_zero, quoted
 from claimsieve.functions.text import missing_to_null, number_or_zero
 from claimsieve.schema import LAYOUTS, MissingColumnError, TableLayout
 from claimsieve.sources.csv_delivery import ORIGIN, has_keys, names_by_kind
@@ -90,11 +90,12 @@ def coerce_numbers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     numbers = F.transform("positions", lambda position: number_or_zero(F.get("fields", position)))
     provider = missing_to_null(F.get("fields", F.col("provider_position")))
+    named = (f"numbers[{position}] AS {quoted(name)}" for position, name in enumerate(columns))
     return (
         data_lines(lines, bound)
         .where(fits_header())
         .select(*ORIGIN, provider.alias("Provider"), numbers.alias("numbers"))
-        .selectExpr(*ORIGIN, "Provider", *(f"numbers[{no}] AS `{n}`" for no, n in enumerate(columns)))
+        .selectExpr(*ORIGIN, "Provider", *named)
     )
 
 

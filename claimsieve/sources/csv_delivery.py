@@ -28,7 +28,7 @@ from claimsieve.sources.csv_lines import (
     read_lines,
 )
 from claimsieve.sources.tables import ClaimTables, union_claims
-from claimsieve.storage import materialize
+from claimsieve.storage import materialize, write_table
 
 ORIGIN = ("file_id", "line_no")
 
@@ -82,7 +82,9 @@ class Delivery:
                 lost = _filled(f"values_{no}") < _filled(f"text_{no}")
                 reason = reason.when(lost, "bad_date" if data_type == DATE else "bad_number")
         parsed = rows.withColumn("reason", reason).select(
-            *(*ORIGIN, "file_kind", "reason"),
+            *ORIGIN,
+            "file_kind",
+            "reason",
             F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
             *(f"values_{no}" for no in types.values()),
         )
@@ -96,15 +98,14 @@ class Delivery:
 
     def quarantine(self, path: str, strict: bool = False) -> DataFrame:
         """Store the rejected lines and return them. If `strict`, any such line then raises."""
-        rejected = self.rejected()
-        rejected.write.mode("overwrite").parquet(path)
+        rejected = write_table(self.rejected(), path)
         first = rejected.orderBy(*ORIGIN).first() if strict else None
         if first is not None:
             raise RejectedLinesError(
                 f"Line {first.line_no} of file {first.file_id} cannot be loaded ({first.reason});"
                 f" all such lines are in {path}"
             )
-        return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+        return rejected
 
     def table(self, kind: str) -> DataFrame:
         """The loaded rows of one kind, with their origin and all columns of its layout."""
@@ -150,20 +151,16 @@ def ingest_claims(
     paths = {INPATIENT.kind: inpatient, OUTPATIENT.kind: outpatient}
     delivery = Delivery.parse(read_lines(spark, paths))
     delivery.quarantine(f"{out_dir}/rejected_lines", strict)
-    claims = delivery.claims()
-    claims.write.mode("overwrite").parquet(f"{out_dir}/claims")
-    return spark.read.schema(claims.schema).parquet(f"{out_dir}/claims")
+    return write_table(delivery.claims(), f"{out_dir}/claims")
 
 
 def names_by_kind(
     layouts: Sequence[TableLayout], choose: Callable[[TableLayout], Sequence[str]]
 ) -> Column:
     """The names that `choose` picks from the layout of each row's `file_kind`."""
-    choices = (
-        F.when(F.col("file_kind") == layout.kind, literal_array(choose(layout)).cast("array<string>"))
-        for layout in layouts
-    )
-    return F.coalesce(*choices)
+    kind = F.col("file_kind")
+    chosen = {each.kind: literal_array(choose(each)).cast("array<string>") for each in layouts}
+    return F.coalesce(*(F.when(kind == name, names) for name, names in chosen.items()))
 
 
 def has_keys(layouts: Sequence[TableLayout]) -> Column:

@@ -38,16 +38,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write or replace a Parquet table, and return its stored rows."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch Parquet table and read them back.
 
     Readers then scan only the columns they need, and Spark knows the table's true size when it
     decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

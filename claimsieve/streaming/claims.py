@@ -14,7 +14,8 @@ from claimsieve.models.rules import claim_measures
 from claimsieve.schema import ANNUAL_AMOUNTS, CLAIM_AMOUNTS, CLAIM_IDS, LABEL
 from claimsieve.sources.keyed_table import VERSION, KeyedTable
 from claimsieve.sources.tables import ClaimTables
-from claimsieve.streaming.runner import StreamingJob, keep_current, writer
+from claimsieve.storage import write_table
+from claimsieve.streaming.runner import StreamingJob, append_rows, keep_current, writer
 
 LATE_AFTER_DAYS = 60
 
@@ -27,14 +28,17 @@ _SALTS = 64
 def append_enriched(tables: ClaimTables, folder: str, every: str | None = None) -> StreamingJob:
     """Join streaming claims to fixed persons and verdicts, and append them to a Parquet table."""
     enriched = measured_claims(tables).select(
-        *(*CLAIM_IDS, "Admitted"),
+        *CLAIM_IDS,
+        "Admitted",
         fraud_flag().alias(LABEL),
         renal_flag().alias("RenalDiseaseIndicator"),
-        *("DOB_Year", *CLAIM_AMOUNTS, *ANNUAL_AMOUNTS, "Claim_Duration", "Admitted_Duration"),
+        "DOB_Year",
+        *CLAIM_AMOUNTS,
+        *ANNUAL_AMOUNTS,
+        "Claim_Duration",
+        "Admitted_Duration",
     )
-    path = f"{folder}/rows"
-    query = writer(enriched, folder, every).format("parquet").start(path)
-    return StreamingJob(query, lambda: enriched.sparkSession.read.schema(enriched.schema).parquet(path))
+    return append_rows(enriched, folder, every)
 
 
 def keep_provider_totals(claims: DataFrame, folder: str, every: str | None = None) -> StreamingJob:
@@ -91,7 +95,7 @@ def keep_current_claims(claims: DataFrame, folder: str, every: str | None = None
     has_id = F.col("ClaimID").isNotNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~has_id).write.mode("overwrite").parquet(f"{folder}/without_id/batch={batch_id}")
+        write_table(batch.where(~has_id), f"{folder}/without_id/batch={batch_id}")
         delivered = batch.where(has_id).withColumn("deliveries", F.lit(1))
         table.upsert(_current_versions(delivered, table.keys), batch_id)
 
@@ -101,7 +105,11 @@ def keep_current_claims(claims: DataFrame, folder: str, every: str | None = None
 def version_summary(current_claims: DataFrame) -> DataFrame:
     """Of each current claim, just what made it current, and how often it was delivered."""
     return current_claims.select(
-        *("Admitted", "ClaimID", "Provider", "BeneID", "InscClaimAmtReimbursed"),
+        "Admitted",
+        "ClaimID",
+        "Provider",
+        "BeneID",
+        "InscClaimAmtReimbursed",
         timestamp_text(F.col("ReceivedAt")).alias("received"),
         "deliveries",
     )

@@ -100,6 +100,9 @@ def odd_rows() -> list[list[dict[str, Any]]]:
         odd = ["", f"{prefix}1 ", f"{prefix.lower()}1", f"{prefix}É"]
         return maybe(draw.choice([f"{prefix}{n}" for n in [*range(count), *[1] * count]] + odd))
 
+    def physician() -> str:
+        return f"D{draw.randrange(4) * draw.randrange(300)}"
+
     def person(bene_id: str | None) -> dict[str, Any]:
         return {
             "BeneID": bene_id,
@@ -121,7 +124,7 @@ def odd_rows() -> list[list[dict[str, Any]]]:
         }
         return {
             **{name: values[data_type]() for name, data_type in layout.columns.items()},
-            **{role: maybe(f"D{draw.randrange(4) * draw.randrange(300)}", 0.3) for role in schema.PHYSICIAN_ROLES},
+            **{role: maybe(physician(), 0.3) for role in schema.PHYSICIAN_ROLES},
             "ClaimID": maybe(f"C{draw.randrange(200)}"),
             "BeneID": key("B", 24),
             "Provider": key("P", 30),
@@ -129,9 +132,10 @@ def odd_rows() -> list[list[dict[str, Any]]]:
         }
 
     verdicts = ["Yes", "Yes", "No", "No", "No", "yes", "Yes ", None]
+    insured = [*(f"B{n}" for n in range(22)), "B1", "B2", "", None, None]
     listed = [*(f"P{n}" for n in range(27)), "P1", "P1", "P2", "P3", "P99", "", "PÉ", None, None]
     tables = [
-        [person(bene_id) for bene_id in [*(f"B{n}" for n in range(22)), "B1", "B2", "", None, None]],
+        [person(bene_id) for bene_id in insured],
         [claim(schema.INPATIENT) for _ in range(80)],
         [claim(schema.OUTPATIENT) for _ in range(220)],
         [{"Provider": provider, LABEL: draw.choice(verdicts)} for provider in listed],

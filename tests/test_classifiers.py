@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from claimsieve.features.table import FEATURES
 from claimsieve.models import classifiers, ensembles, tuning
-from claimsieve.models.boosting import fit_leafwise_boosting
+from claimsieve.models.boosting import Booster
 from claimsieve.models.classifiers import predict
+from claimsieve.models.histograms import BoostSettings
 from claimsieve.models.inspection import logistic_weights
 from claimsieve.models.sampling import ROW_KEY
 from claimsieve.models.store import load_models, save_model
@@ -29,7 +30,8 @@ LEARNERS = {
     "oversampled": classifiers.fit_oversampled_logistic,
     "tree": classifiers.fit_tree,
     "forest": classifiers.fit_forest,
-    "leafwise": fit_leafwise_boosting,
+    "small_trees": classifiers.fit_small_tree_boosting,
+    "leafwise": lambda train: Booster.of(train).fit(BoostSettings(positive_weight=9)),
     "vote": partial(ensembles.fit_soft_vote, learners=SMALL_MEMBERS),
     "stack": partial(ensembles.fit_stacking, learners=SMALL_MEMBERS, folds=3),
 }
@@ -76,7 +78,8 @@ def test_fits_ignore_test_rows_and_input_order(models, split, features):
     blanked = F.when(F.col("is_test") == 1, F.reverse(FEATURES)).otherwise(F.col(FEATURES))
     rows = split.rows.select(*ROW_KEY, blanked.alias(FEATURES)).orderBy(F.rand(4)).repartition(5)
     chosen = {name: LEARNERS[name] for name in ("oversampled", "forest", "leafwise", "stack")}
-    for name, again in ensembles.fit_all(HoldOut.of(features.with_rows(rows)).train, chosen).items():
+    train = HoldOut.of(features.with_rows(rows)).train
+    for name, again in ensembles.fit_all(train, chosen).items():
         assert scores(again, split.test).equals(scores(models[name], split.test)), name
 
 
@@ -114,7 +117,8 @@ def test_coefficients_reach_the_minimum_of_the_objective(features):
 
 def test_one_class_has_no_coefficients(spark):
     train = TrainingSet.of(feature_table(spark, np.array([[1], [3]]), [0, 0]))
-    assert logistic_weights(train).collect() == [("x0", 2, 1, None), ("intercept", None, None, None)]
+    rows = logistic_weights(train).collect()
+    assert rows == [("x0", 2, 1, None), ("intercept", None, None, None)]
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -130,7 +134,8 @@ def test_a_forest_search_scores_folds_and_refits_the_first_best(split):
     rows = sorted(search.tested(split.test).collect())
     assert [row[:3] for row in rows] == [(1, 1, 2), (2, 1, 3), (3, 15, 2), (4, 15, 3)]
     assert rows[2].mean_f1 == rows[3].mean_f1 > rows[0].mean_f1
-    assert [row.is_best for row in rows] == [row.test_f1 is not None for row in rows] == [0, 0, 1, 0]
+    assert [row.is_best for row in rows] == [0, 0, 1, 0]
+    assert all(row.is_best == (row.test_f1 is not None) for row in rows)
 
     rest, held_out = split.train.leave_out(1, 3)
     fold = scores(classifiers.fit_forest(rest, trees=15), held_out)

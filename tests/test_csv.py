@@ -60,7 +60,8 @@ def test_each_faulty_line_gets_the_first_reason_that_applies(delivery):
 def test_fields_bind_by_name_and_keep_their_text(delivery):
     first, negative, quoted, _, long = delivery.claims().orderBy("line_no").collect()
     assert (first.Provider, first.ClmDiagnosisCode_1, first.AdmissionDt) == ("P1", "0123", None)
-    assert (first.ClaimStartDt, first.InscClaimAmtReimbursed) == (date(2024, 2, 29), Decimal("10.01"))
+    assert first.ClaimStartDt == date(2024, 2, 29)
+    assert first.InscClaimAmtReimbursed == Decimal("10.01")
     assert negative.InscClaimAmtReimbursed == Decimal("-0.01")
     assert (quoted.ClaimID, quoted.BeneID, quoted.Provider) == (None, None, 'P "1", Ü')
     assert long.ClmDiagnosisCode_1 == 'long, "quoted" ' * 2_000
@@ -116,7 +117,7 @@ def test_files_without_provider_are_reported_and_refused(faulty_lines, caplog):
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
-    texts = [" a ", "0123", 'say "hi", twice', '"', "back\\slash\\", "two\nlines", "a\r\nb", "#x", "😀"]
+    texts = [" a ", "0123", 'say "hi", twice', '"', "back\\slash\\", "a\nb", "a\r\nb", "#x", "😀"]
     rows = spark.createDataFrame(pa.table({"text": texts, "number": range(len(texts))}))
     write_csv(rows, str(tmp_path))
     read_back = read_csv(spark, str(tmp_path), dict(rows.dtypes), multi_line=True)

@@ -38,7 +38,8 @@ def test_repeats_and_row_order_do_not_move_the_estimates(claims):
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark):
     def ranks(code, count):
         amounts = f"id * 7919 % {count} + 1 AS InscClaimAmtReimbursed"
-        return spark.range(count).selectExpr("1 AS Admitted", f"{code} AS ClmDiagnosisCode_1", amounts)
+        group = ["1 AS Admitted", f"{code} AS ClmDiagnosisCode_1"]
+        return spark.range(count).selectExpr(*group, amounts)
 
     unpaid = ranks("'few'", 9).withColumn("InscClaimAmtReimbursed", F.lit(None))
     claims = ranks("''", 100_000).union(ranks("'few'", 3)).union(ranks("NULL", 5)).union(unpaid)

@@ -39,7 +39,8 @@ def test_a_feature_file_is_scored_by_name(spark, features, models_dir, tmp_path)
     zeros_spoilt = F.expr("if(Race_5 = 0, if(Race_3 = 0, 'none', NULL), string(Race_5))")
     shuffled = wide.withColumn("Race_5", zeros_spoilt).withColumn(LABEL, F.lit(1))
     assert_same_rows(score(shuffled.select(*wide.columns[::-1]).orderBy(F.rand(1))), predictions)
-    assert_same_rows(read_csv(spark, f"{tmp_path}/predictions", dict(predictions.dtypes)), predictions)
+    written = read_csv(spark, f"{tmp_path}/predictions", dict(predictions.dtypes))
+    assert_same_rows(written, predictions)
 
     rows = predictions.join(wide.select("Provider", LABEL), "Provider").toPandas()
     assert (rows.Fraud_Flag == (rows.filter(like="_flag").sum(axis=1) >= 2)).all()
@@ -48,14 +49,14 @@ def test_a_feature_file_is_scored_by_name(spark, features, models_dir, tmp_path)
 
 
 @pytest.mark.parametrize(("header", "absent"), [("Biller,x", "Provider"), ("Provider,x", "Race_2")])
-def test_a_feature_file_must_have_provider_and_features(spark, models_dir, tmp_path, header, absent):
+def test_a_feature_file_must_have_all_columns(spark, models_dir, tmp_path, header, absent):
     (tmp_path / "in.csv").write_text(f"{header}\nP1,1\n")
     with pytest.raises(MissingColumnError, match=absent):
         scoring.score_feature_csv(spark, f"{tmp_path}/in.csv", models_dir, str(tmp_path))
     assert not (tmp_path / "predictions").exists()
 
 
-def test_an_unreadable_model_has_no_vote_and_a_tie_is_fraud(odd_tables, models_dir, tmp_path, caplog):
+def test_a_broken_model_has_no_vote_and_a_tie_is_fraud(odd_tables, models_dir, tmp_path, caplog):
     folder = tmp_path / "models"
     for name in ("model1", "model3"):
         shutil.copytree(f"{models_dir}/{name}", folder / f"{name}.v2")
@@ -131,7 +132,11 @@ def test_training_ranks_nine_models_and_saves_three(spark, features, split, tmp_
     files = FeatureFiles(str(tmp_path))
     write_feature_files(features, files)
     board = train_and_save(
-        *(spark, files.features, files.labels, f"{tmp_path}/models", f"{tmp_path}/reports"),
+        spark,
+        files.features,
+        files.labels,
+        f"{tmp_path}/models",
+        f"{tmp_path}/reports",
         forest_grid={"trees": (10,), "max_depth": (3, 6)},
         boosting_grid={"rounds": (10, 30)},
         members={
@@ -146,12 +151,13 @@ def test_training_ranks_nine_models_and_saves_three(spark, features, split, tmp_
     assert {row.test_rows for row in rows} == {split.test.count()}
     assert {row.Model: row.saved_as for row in rows if row.saved_as} == SAVED_AS
 
-    saved = {name: model.pipeline for name, model in load_models(spark, f"{tmp_path}/models").items()}
+    loaded = load_models(spark, f"{tmp_path}/models")
+    saved = {name: model.pipeline for name, model in loaded.items()}
     outcomes = board.dropna().select(F.col("saved_as").alias("Model"), "tp", "fp", "fn", "tn")
     assert_same_rows(evaluate(saved, split.test), outcomes)
 
-    lengths = {p.name: read_csv(spark, str(p), {}).count() for p in (tmp_path / "reports").iterdir()}
-    assert lengths == {
+    reports = (tmp_path / "reports").iterdir()
+    assert {path.name: read_csv(spark, str(path), {}).count() for path in reports} == {
         "first_providers": 5,
         "null_counts": 0,
         "class_balance": 2,

@@ -72,11 +72,13 @@ def test_running_sums_continue_across_ranges(spark):
     for _, group in groupby(rows, key=lambda row: row[0]):
         members = list(group)
         sums = accumulate(value for *_, value in members)
-        expected += [(*row, place, total) for place, (row, total) in enumerate(zip(members, sums), 1)]
+        expected += [(*row, *so_far) for row, so_far in zip(members, enumerate(sums, 1))]
 
-    table = spark.createDataFrame(draw.sample(rows, len(rows)), "kind string, number int, value int")
+    draw.shuffle(rows)
+    table = spark.createDataFrame(rows, "kind string, number int, value int")
     with settings(spark, UNMERGED):
-        found = running_sums(table, ["kind"], ["number"], {"place": F.lit(1), "sum": F.col("value")})
+        wanted = {"place": F.lit(1), "sum": F.col("value")}
+        found = running_sums(table, ["kind"], ["number"], wanted)
         assert sorted(found.collect()) == expected
         assert "SinglePartition" not in executed_plan(found)
 

@@ -175,7 +175,8 @@ def test_saved_levels_and_dummy_names_encode_alike(spark, tables, tmp_path):
     levels = encoding.load_levels(spark, str(tmp_path))
     assert levels == {**STANDARD_LEVELS, "Race": [1, 2, 3]}
     names = list(encoding.dummies(levels))
-    assert list(encoding.dummies(encoding.levels_of_dummies(["Admitted_Duration", *names]))) == names
+    recovered = encoding.levels_of_dummies(["Admitted_Duration", *names])
+    assert list(encoding.dummies(recovered)) == names
 
 
 def test_files_are_sorted_line_up_and_replace_earlier_ones(tables, odd_features, tmp_path):
@@ -203,16 +204,19 @@ def test_features_and_labels_that_do_not_pair_up_are_refused(spark, tmp_path):
 
 
 def test_rerunning_a_quarter_replaces_only_that_quarter(spark, odd_tables, tmp_path):
+    def stored():
+        return spark.read.parquet(f"{tmp_path}/quarters")
+
     def other_files():
         return sorted(p for p in tmp_path.rglob("*.parquet") if "2024-04-01" not in str(p))
 
     backfill_quarters(odd_tables, str(tmp_path))
-    before, untouched = spark.read.parquet(str(tmp_path)).toArrow(), other_files()
+    before, untouched = stored().toArrow(), other_files()
 
     rerun_quarter(odd_tables, str(tmp_path), date(2024, 5, 17))
-    assert_same_rows(spark.read.parquet(str(tmp_path)), before)
+    assert_same_rows(stored(), before)
 
     withdrawn = replace(odd_tables, claims=odd_tables.claims.limit(0))
     rerun_quarter(withdrawn, str(tmp_path), date(2024, 6, 30))
-    assert spark.read.parquet(str(tmp_path)).where(F.col(QUARTER) == "2024-04-01").isEmpty()
+    assert stored().where(F.col(QUARTER) == "2024-04-01").isEmpty()
     assert other_files() == untouched

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.features.table import FEATURES
 from claimsieve.models import sampling
+from claimsieve.models.inspection import class_contrast
 from claimsieve.models.oversampling import oversample, synthetic_rows
 from claimsieve.models.sampling import ROW_KEY, ClassSizes
 from claimsieve.models.scaling import Standardizer
@@ -76,6 +77,14 @@ def test_a_saved_scaler_scales_other_rows_with_the_fitted_values(spark, tmp_path
     assert Standardizer.load(f"{tmp_path}/scaler").scale(later).rows.first()[FEATURES] == [3, 0]
 
 
+def test_constant_features_scale_to_zero_whatever_their_value(spark):
+    constants = feature_table(spark, np.tile(np.arange(1, 200) / 7, (147, 1)), [1] * 147)
+    constants = constants.with_rows(constants.rows.repartition(3))
+    assert set(Standardizer.fit(constants).scale(constants).rows.first()[FEATURES]) == {0}
+    contrast = class_contrast(constants).select("std_dev", "mean_other", "correlation")
+    assert contrast.distinct().collect() == [(0, None, None)]
+
+
 def test_synthetic_rows_lie_between_near_neighbours_of_the_rare_class(table):
     train = TrainingSet.of(table)
     samples = sorted(synthetic_rows(train).rows.collect())

@@ -16,7 +16,12 @@ from claimsieve.schema import LABEL
 from claimsieve.storage import checkpoint
 
 WEIGHT = "weight"
-ROWS_PER_PARTITION = 25_000
+
+# Learners make hundreds of short passes, so partitions must be large enough to be worth a task.
+# Smaller ones are used until there are enough to keep a few cores busy.
+_ROWS_PER_PARTITION = 25_000
+_ROWS_PER_SMALL_PARTITION = 4_000
+_MAX_SMALL_PARTITIONS = 8
 
 
 def lay_out(rows: DataFrame, row_count: int) -> DataFrame:
@@ -25,7 +30,8 @@ def lay_out(rows: DataFrame, row_count: int) -> DataFrame:
     Seeded learners draw per partition and in row order, so this makes them independent of how the
     input was partitioned, of the cluster's size, and of which tasks had to run again.
     """
-    partitions = max(2, math.ceil(row_count / ROWS_PER_PARTITION))
+    small = min(_MAX_SMALL_PARTITIONS, math.ceil(row_count / _ROWS_PER_SMALL_PARTITION))
+    partitions = max(2, small, math.ceil(row_count / _ROWS_PER_PARTITION))
     return checkpoint(rows.repartition(partitions, PLACE).sortWithinPartitions(PLACE, LABEL))
 
 

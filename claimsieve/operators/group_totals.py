@@ -1,4 +1,4 @@
-"""Totals over many overlapping groupings, at a cost that does not grow with their number.
+"""Totals over many overlapping groupings, in the same few shuffles however many they are.
 
 A window per grouping would sort the table once for each, and put a hot group into one task. Here
 a row is unfolded into one narrow *membership* per grouping it takes part in, and all groupings
@@ -43,7 +43,8 @@ def memberships(rows: DataFrame, groupings: Sequence[Grouping], carry: Sequence[
     _, *parts = member_keys(groupings)
 
     # Each grouping is a list of positions in one array of the row's key values. Position 0 holds
-    # a constant, which pads short groupings. The generated code stays small enough to be compiled.
+    # a constant, which pads short groupings. This keeps the generated code small enough for the
+    # JVM to compile. Exploding that one array makes Spark build it per row, not per grouping.
     def positions(keys: Grouping) -> str:
         found = [columns.index(name) + 1 for name in keys]
         return ", ".join(map(str, found + [0] * (len(parts) - len(keys))))

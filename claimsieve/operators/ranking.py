@@ -33,7 +33,7 @@ def running_sums(
     )
     stretch = [*within, "_range"]
     earlier_ranges = (
-        Window.partitionBy(*within or [F.lit(0)])
+        Window.partitionBy(*within)
         .orderBy("_range")
         .rowsBetween(Window.unboundedPreceding, -1)
     )

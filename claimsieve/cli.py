@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from claimsieve.features.encoding import load_levels
+from claimsieve.features.encoding import load_levels, save_levels
 from claimsieve.features.files import FeatureFiles
 from claimsieve.models.tuning import BOOSTING_GRID, FOREST_GRID
 from claimsieve.plans import feature_build, scoring
@@ -47,6 +47,11 @@ def _features(spark: SparkSession, options: Namespace) -> None:
         feature_build.build_features(read_tables(spark, options.parquet), options.out, levels)
 
 
+def _levels(spark: SparkSession, options: Namespace) -> None:
+    """Save a batch's dummy levels, so that later batches can be encoded alike."""
+    save_levels(read_tables(spark, options.parquet), options.out)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Update a stored feature table with one delivery of claims."""
     FeatureStore(spark, options.out).apply(options.delivery, read_tables(spark, options.parquet))
@@ -109,9 +114,11 @@ def _parser() -> ArgumentParser:
     source = features.add_mutually_exclusive_group(required=True)
     source.add_argument("--parquet", help=_PARQUET_HELP)
     source.add_argument("--csv", nargs=4, metavar="PATH", help=_INPUT_ORDER)
-    features.add_argument("--levels", help="saved dummy levels; by default those of this batch")
+    features.add_argument("--levels", help="output folder of the levels command")
     features.add_argument("--strict", action="store_true", help="fail on any faulty CSV line")
 
+    command("levels", _levels).add_argument("--parquet", required=True, help=_PARQUET_HELP)
+
     refresh = command("refresh", _refresh)
     refresh.add_argument("--parquet", required=True, help=_PARQUET_HELP)
     refresh.add_argument("--delivery", required=True, help="its id; a known one is ignored")

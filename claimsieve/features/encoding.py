@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from claimsieve.features.weighting import aged_patients, weighted_claims
 from claimsieve.functions.claims import fraud_flag, gender_flag, renal_flag
 from claimsieve.functions.columns import flag
 from claimsieve.schema import AREA_AND_COVER, LABEL
+from claimsieve.sources.tables import ClaimTables
 from claimsieve.storage import materialize, write_table
 
 # The levels of each category. Every level but the lowest gets a dummy column.
@@ -24,6 +26,7 @@ STANDARD_LEVELS: Levels = {
     "Is_Alive": [0, 1],
 }
 CATEGORIES = tuple(STANDARD_LEVELS)
+PATIENT_CATEGORIES = ("Gender", "Race", "Is_Alive")
 DERIVED_NUMBERS = ("Bene_Age", "Claim_Duration", "Admitted_Duration")
 MAX_LEVELS = 1_000
 
@@ -43,17 +46,23 @@ def input_numbers(*tables: DataFrame | None) -> list[str]:
     ]
 
 
-def level_counts(aged_claims: DataFrame) -> DataFrame:
-    """Claims per category and level, with the level's dummy name; null for the lowest level."""
-    pairs = [
-        F.struct(F.lit(name).alias("column_name"), _level(name).alias("level"))
-        for name in CATEGORIES
+def level_counts(patients: DataFrame) -> DataFrame:
+    """From `aged_patients`, the claims per level and its dummy's name; null for the lowest."""
+    claims, stays = F.col("joined_claims"), F.col("joined_stays")
+    shares = [
+        *((name, _level(name), claims) for name in PATIENT_CATEGORIES),
+        ("Admitted", F.lit(0), claims - stays),
+        ("Admitted", F.lit(1), stays),
     ]
+    cells = (
+        F.struct(F.lit(name).alias("column_name"), level.alias("level"), count.alias("claims"))
+        for name, level, count in shares
+    )
     counts = materialize(
-        aged_claims.select(F.inline(F.array(*pairs)))
-        .where(F.col("level").isNotNull())
+        patients.select(F.inline(F.array(*cells)))
+        .where(F.col("level").isNotNull() & (F.col("claims") > 0))
         .groupBy("column_name", "level")
-        .agg(F.count("*").alias("claims"))
+        .agg(F.sum("claims").alias("claims"))
     )
     lowest = counts.groupBy("column_name").agg(F.min("level").alias("lowest"))
     dummy_name = F.when(F.col("level") > F.col("lowest"), F.concat_ws("_", "column_name", "level"))
@@ -62,6 +71,11 @@ def level_counts(aged_claims: DataFrame) -> DataFrame:
     )
 
 
+def batch_level_counts(tables: ClaimTables) -> DataFrame:
+    """The `level_counts` of a batch."""
+    return level_counts(aged_patients(weighted_claims(tables), tables.beneficiary))
+
+
 def collect_levels(counts: DataFrame) -> Levels:
     """The levels in a `level_counts` table. Too many for a column each is an error."""
     rows = counts.select("column_name", "level").take(MAX_LEVELS + 1)
@@ -72,9 +86,9 @@ def collect_levels(counts: DataFrame) -> Levels:
     }
 
 
-def save_levels(aged_claims: DataFrame, folder: str) -> DataFrame:
+def save_levels(tables: ClaimTables, folder: str) -> DataFrame:
     """Store a batch's `level_counts` for `load_levels`, and return the stored table."""
-    return write_table(level_counts(aged_claims), f"{folder}/levels")
+    return write_table(batch_level_counts(tables), f"{folder}/levels")
 
 
 def load_levels(spark: SparkSession, folder: str) -> Levels:
@@ -82,11 +96,11 @@ def load_levels(spark: SparkSession, folder: str) -> Levels:
     return collect_levels(spark.read.parquet(f"{folder}/levels"))
 
 
-def dummies(levels: Levels) -> dict[str, Column]:
+def dummies(levels: Levels, categories: Sequence[str] = CATEGORIES) -> dict[str, Column]:
     """A 0/1 column for every level but each category's lowest. Unlisted levels give all zeros."""
     return {
         f"{name}_{level}": flag(_level(name) == level)
-        for name in CATEGORIES
+        for name in categories
         for level in sorted(levels[name])[1:]
     }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.features.catalog import COUNTED
@@ -27,31 +27,33 @@ def join_claims(tables: ClaimTables, how: str = "inner") -> DataFrame:
     return salted_lookup(joined, tables.labels, ["Provider"], how, sample_from=tables.claims)
 
 
+def claim_measures() -> dict[str, Column]:
+    """The durations of a claim, and whether it counts as one."""
+    return {
+        "Claim_Duration": claim_days(),
+        "Admitted_Duration": stay_days(),
+        COUNTED: flag(F.col("ClaimID").isNotNull()),
+    }
+
+
 def measured_claims(tables: ClaimTables) -> DataFrame:
     """Joined claims with the values that depend on no other claim. Works on streams too."""
-    return join_claims(tables).withColumns(
-        {
-            "DOB_Year": F.year("DOB"),
-            "Claim_Duration": claim_days(),
-            "Admitted_Duration": stay_days(),
-            COUNTED: flag(F.col("ClaimID").isNotNull()),
-        }
-    )
+    return join_claims(tables).withColumns({"DOB_Year": F.year("DOB"), **claim_measures()})
 
 
-def with_ages(claims: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """Fill `DOD`, and add `Bene_Age`, `age_tenths` and `Is_Alive` to joined claims.
+def with_ages(rows: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+    """Fill `DOD`, and add `Bene_Age`, `age_tenths` and `Is_Alive`, to joined claims or patients.
 
-    The living are aged up to the latest death among the claims with the same `batch` values.
+    The living are aged up to the latest death among the rows with the same `batch` values.
     Despite its name, `Is_Alive` is 0 for them and for those who died on that day. It is 1 for
     earlier deaths, and for everybody when the batch has no death at all.
     """
-    deaths = claims.where(F.col("DOD").isNotNull())
+    deaths = rows.where(F.col("DOD").isNotNull())
     latest_deaths = deaths.groupBy(*batch).agg(F.max("DOD").alias("latest_death"))
     if batch:
-        dated = lookup(claims, materialize(latest_deaths), batch, "left")
+        dated = lookup(rows, materialize(latest_deaths), batch, "left")
     else:
-        dated = claims.withColumn("latest_death", latest_deaths.scalar())
+        dated = rows.withColumn("latest_death", latest_deaths.scalar())
     return (
         dated.withColumn("DOD", F.coalesce("DOD", "latest_death"))
         .withColumn("age_tenths", age_in_tenths(F.col("DOB"), F.col("DOD")))

@@ -5,36 +5,42 @@ of those are totals of a group that the claim belongs to, so
 
     feature(provider) = sum over groups of (the provider's claims in it) x (the group's total).
 
-That needs aggregates only: no windows, and the wide claim-level table is never built. Verdicts
-are not joined row by row either. A provider listed m times has each claim m times, so its claims
-carry m as the weight `listings`.
+That needs aggregates only: no windows, and neither the wide claim-level table nor the joined
+claims are ever built. Features are worked out for a single listing of the provider among the
+verdicts, and multiplied by its listings under each label at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.features import catalog
 from claimsieve.features.catalog import COUNTED, MEASURES, PATIENT, SHARED_KEYS
 from claimsieve.features.encoding import (
+    PATIENT_CATEGORIES,
     Levels,
     collect_levels,
     dummies,
     input_numbers,
     level_counts,
 )
-from claimsieve.features.enrichment import measured_claims, with_ages
 from claimsieve.features.table import FEATURES, FeatureTable
+from claimsieve.features.weighting import (
+    aged_patients,
+    joined_total,
+    sums_per_listing,
+    weighted_claims,
+)
 from claimsieve.functions.claims import fraud_flag, renal_flag
 from claimsieve.functions.columns import quoted, total
-from claimsieve.operators.group_totals import member_keys, memberships
+from claimsieve.operators.group_totals import Grouping, member_keys, memberships
 from claimsieve.operators.skew import lookup, split_hot_keys
-from claimsieve.schema import LABEL, PHYSICIAN_ROLES
+from claimsieve.schema import ANNUAL_AMOUNTS, LABEL, PHYSICIAN_ROLES
 from claimsieve.sources.tables import ClaimTables
 from claimsieve.storage import checkpoint
 
@@ -48,20 +54,6 @@ _PATIENT_GROUPINGS = [count.keys[len(PATIENT) :] for count in catalog.PATIENT_CO
 _SHARED_GROUP = member_keys(_SHARED_GROUPINGS)
 
 
-@dataclass(frozen=True)
-class WeightedClaims:
-    """Joined claims reduced to what the features need. Each row depends on one claim only."""
-
-    rows: DataFrame
-    numbers: tuple[str, ...]
-    batch: tuple[str, ...]
-
-    @property
-    def owner(self) -> list[str]:
-        """The columns that identify a provider within its batch."""
-        return [*self.batch, "Provider"]
-
-
 def provider_features(
     tables: ClaimTables, levels: Levels | None = None, batch: Sequence[str] = ()
 ) -> FeatureTable:
@@ -71,64 +63,66 @@ def provider_features(
     are learned from the claims unless `levels` supplies them. `batch` names claim columns that
     divide the claims into independent batches, which are all computed in the same pass.
     """
-    claims = weigh_claims(tables, batch)
-    return summarise(replace(claims, rows=checkpoint(claims.rows)), tables.labels, levels)
+    return summarise(checkpoint(feature_inputs(tables, batch)), tables, levels, batch)
 
 
-def weigh_claims(tables: ClaimTables, batch: Sequence[str] = ()) -> WeightedClaims:
-    """Join the claims to their patients, and weigh them by their provider's number of verdicts."""
-    if tables.labels is None:
-        joined = measured_claims(tables).withColumn("listings", F.lit(1.0))
-    else:
-        listed = tables.labels.groupBy("Provider").agg(F.expr("double(count(*)) AS listings"))
-        joined = measured_claims(replace(tables, labels=listed))
-    numbers = [n for n in input_numbers(tables.claims, tables.beneficiary) if n not in batch]
-    rows = joined.withColumn("RenalDiseaseIndicator", renal_flag()).selectExpr(
+def feature_inputs(tables: ClaimTables, batch: Sequence[str] = ()) -> DataFrame:
+    """Weighted claims, reduced to what the features need. No row depends on another claim."""
+    claims = weighted_claims(tables)
+    numbers = (*_claim_numbers(tables, batch), *_DURATIONS, *ANNUAL_AMOUNTS)
+    return claims.selectExpr(
         *batch,
         "Provider",
         *SHARED_KEYS,
         COUNTED,
-        "listings",
-        "DOB",
-        "DOD",
-        "Gender",
-        "Race",
         "Admitted",
-        *(_in_hundredths(joined, name) for name in (*numbers, *_DURATIONS)),
+        "double(persons) AS persons",
+        "double(listings) AS listings",
+        *(f"{_in_hundredths(claims, name)} AS {quoted(name)}" for name in numbers),
     )
-    return WeightedClaims(rows, tuple(numbers), tuple(batch))
 
 
 def summarise(
-    claims: WeightedClaims,
-    labels: DataFrame | None,
+    inputs: DataFrame,
+    tables: ClaimTables,
     levels: Levels | None,
+    batch: Sequence[str] = (),
     repeats: DataFrame | None = None,
 ) -> FeatureTable:
-    """Provider features from weighted claims. These are read several times, so store them first.
+    """Provider features from stored `feature_inputs`, with the persons and verdicts of `tables`.
 
     `repeats` may supply rows that add up to the claims' `patient_repeats`, the costliest part.
     """
-    owner = claims.owner
-    aged = with_ages(claims.rows, claims.batch)
-    levels = levels or collect_levels(level_counts(aged))
-    parts = split_hot_keys(claims.rows.where("Provider IS NOT NULL"), owner).parts
-    repeats = patient_repeats(parts, owner) if repeats is None else repeats
-    totals = (
-        _own_totals(claims, aged, levels)
-        .join(_shared_totals(claims, parts), owner, "left")
-        .join(_map_per_provider(repeats, owner, "sum(repeats)", "_patient"), owner, "left")
+    owner = [*batch, "Provider"]
+    claim_numbers = _claim_numbers(tables, batch)
+    patient_numbers = input_numbers(tables.beneficiary)
+    patients = aged_patients(inputs, tables.beneficiary, batch)
+    patients = patients.withColumn("RenalDiseaseIndicator", renal_flag())
+    levels = levels or collect_levels(level_counts(patients))
+    plain_sums = sums_per_listing(
+        inputs,
+        patients,
+        _claim_values(claim_numbers, levels),
+        _patient_values(patients, patient_numbers, levels),
+        batch,
     )
-    blocks = _feature_blocks(claims.numbers, list(dummies(levels)))
+
+    parts = split_hot_keys(inputs.where("Provider IS NOT NULL"), owner).parts
+    shared = _shared_totals(inputs, parts, batch)
+    repeats = patient_repeats(parts, owner) if repeats is None else repeats
+    within_patients = _map_per_provider(repeats, owner, "sum(repeats)", "_patient")
+    totals = plain_sums.join(shared, owner, "left").join(within_patients, owner, "left")
+
+    blocks = _feature_blocks([*claim_numbers, *patient_numbers], list(dummies(levels)))
     array = f"concat({', '.join(values for _, values in blocks)}) AS {FEATURES}"
     table = FeatureTable(
         rows=totals.selectExpr(*owner, "_claims", array),
         names=tuple(name for names, _ in blocks for name in names),
         levels=levels,
     )
-    if labels is None:
+    if tables.labels is None:
         return table.with_rows(table.rows.drop("_claims"))
-    return _per_label(table, labels, owner)
+    return _per_label(table, tables.labels, owner)
 
 
 def patient_repeats(parts: Iterable[DataFrame], owner: Sequence[str]) -> DataFrame:
@@ -138,62 +132,66 @@ def patient_repeats(parts: Iterable[DataFrame], owner: Sequence[str]) -> DataFra
     return sizes.selectExpr(*owner, "grouping", "members * counted AS repeats")
 
 
+def _claim_numbers(tables: ClaimTables, batch: Sequence[str]) -> list[str]:
+    return [name for name in input_numbers(tables.claims) if name not in batch]
+
+
 def _in_hundredths(rows: DataFrame, name: str) -> str:
-    column = quoted(name)
-    exact = rows.schema[name].dataType.typeName() == "decimal"
-    return f"double({column if exact else f'double({column})'} * {_HUNDREDTHS}) AS {column}"
+    if rows.schema[name].dataType.typeName() == "decimal":
+        return f"double({quoted(name)} * {_HUNDREDTHS})"
+    return f"double({quoted(name)}) * {_HUNDREDTHS}"
 
 
-def _own_totals(claims: WeightedClaims, aged: DataFrame, levels: Levels) -> DataFrame:
-    """Per provider, the plain sums over its own claims."""
-    summed = map(quoted, (*claims.numbers, *_DURATIONS))
-    return (
-        aged.where("Provider IS NOT NULL")
-        .groupBy(*claims.owner)
-        .agg(
-            F.expr("double(count(*)) AS _claims"),
-            F.expr(f"sum({COUNTED}) AS _counted"),
-            F.expr("max(listings) AS listings"),
-            F.expr("coalesce(sum(age_tenths), 0) AS _age_tenths"),
-            F.expr("size(collect_set(year(DOB))) AS _birth_years"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in summed),
-            *(F.sum(dummy).alias(name) for name, dummy in dummies(levels).items()),
-        )
-    )
+def _claim_values(numbers: Sequence[str], levels: Levels) -> dict[str, Column]:
+    return {
+        "_claims": F.lit(1.0),
+        **{name: F.expr(quoted(name)) for name in (COUNTED, *numbers, *_DURATIONS)},
+        **dummies(levels, ["Admitted"]),
+    }
+
 
+def _patient_values(rows: DataFrame, numbers: Sequence[str], levels: Levels) -> dict[str, Column]:
+    return {
+        "age_tenths": F.expr("double(age_tenths)"),
+        **{name: F.expr(_in_hundredths(rows, name)) for name in numbers},
+        **dummies(levels, PATIENT_CATEGORIES),
+    }
 
-def _shared_totals(claims: WeightedClaims, parts: Iterable[DataFrame]) -> DataFrame:
+
+def _shared_totals(
+    inputs: DataFrame, parts: Iterable[DataFrame], batch: Sequence[str]
+) -> DataFrame:
     """Per provider, a map from each shared key to what the provider's claims draw from its groups.
 
     An entry holds how many claims fill the key and with how many different values, the summed
     sizes of their groups within the provider and over all providers, and the summed totals.
     """
-    group = [*claims.batch, *_SHARED_GROUP]
-    weighted = (COUNTED, *MEASURES)
+    owner, group = [*batch, "Provider"], [*batch, *_SHARED_GROUP]
+    measures = (COUNTED, *MEASURES)
     group_totals = (
-        memberships(claims.rows, _SHARED_GROUPINGS, [*claims.batch, "listings", *weighted])
+        memberships(inputs, _SHARED_GROUPINGS, [*batch, "persons", "listings", *measures])
         .groupBy(*group)
-        .agg(*(F.expr(f"sum(listings * {name}) AS {name}") for name in weighted))
+        .agg(*(joined_total(name).alias(name) for name in measures))
     )
-    sums = ", ".join(f"coalesce(sum(members * {name}), 0) / {_HUNDREDTHS}" for name in MEASURES)
+    sums = ", ".join(f"sum(members * {name}) / {_HUNDREDTHS}" for name in MEASURES)
     entry = f"""struct(
         sum(members) AS filled,
         count(*) AS variety,
         sum(members * counted) AS repeats,
         sum(members * {COUNTED}) AS workload,
         array({sums}) AS sums)"""
-    shares = _group_sizes(parts, claims.owner, _SHARED_GROUPINGS)
-    return _map_per_provider(lookup(shares, group_totals, group), claims.owner, entry, "_shared")
+    shares = _group_sizes(parts, owner, _SHARED_GROUPINGS)
+    return _map_per_provider(lookup(shares, group_totals, group), owner, entry, "_shared")
 
 
 def _group_sizes(
-    parts: Iterable[DataFrame], within: Sequence[str], groupings: Sequence[tuple[str, ...]]
+    parts: Iterable[DataFrame], within: Sequence[str], groupings: Sequence[Grouping]
 ) -> DataFrame:
-    """Per group, its number of claims (`members`) and of claims with an id (`counted`)."""
+    """Per group and listing, its joined claims (`members`) and those with an id (`counted`)."""
     sizes = (
-        memberships(part, groupings, [*within, COUNTED])
+        memberships(part, groupings, [*within, "persons", COUNTED])
         .groupBy(*within, *member_keys(groupings))
-        .agg(F.expr("double(count(*)) AS members"), F.expr(f"sum({COUNTED}) AS counted"))
+        .agg(F.expr("sum(persons) AS members"), F.expr(f"sum(persons * {COUNTED}) AS counted"))
         for part in parts
     )
     return reduce(DataFrame.union, sizes)
@@ -225,19 +223,19 @@ def _feature_blocks(
     overall_count, *key_counts = catalog.PROVIDER_KEY_COUNTS
     singles = {
         **{name: f"{quoted(name)} / {_HUNDREDTHS}" for name in numbers},
-        "Bene_Age": "_age_tenths / 10",
+        "Bene_Age": "age_tenths / 10",
         **{name: f"{name} / {_HUNDREDTHS}" for name in _DURATIONS},
         **{name: shared(role, "workload") for name, (role,), _ in catalog.WORKLOADS},
         catalog.TOTAL_WORKLOAD: all_roles("workload"),
         catalog.FILLED_PHYSICIAN_SLOTS: f"_claims * listings * {all_roles('filled')}",
         **{n: f"_claims * {shared(key, 'variety')}" for n, key in catalog.DISTINCT_CODES.items()},
-        catalog.DISTINCT_BIRTH_YEARS: "_claims * _birth_years",
-        catalog.AGE_SUM: "_claims * listings * _age_tenths / 10",
+        catalog.DISTINCT_BIRTH_YEARS: "_claims * birth_years",
+        catalog.AGE_SUM: "_claims * listings * age_tenths / 10",
         **{
             name: f"_claims * listings * {summed} / {_HUNDREDTHS}"
             for name, summed in catalog.PROVIDER_SUMS.items()
         },
-        overall_count.name: "_claims * listings * _counted",
+        overall_count.name: f"_claims * listings * {COUNTED}",
     }
     group_sums = each(
         range(len(SHARED_KEYS)), f"coalesce(_shared[no].sums, array_repeat(0D, {len(MEASURES)}))"

@@ -45,12 +45,12 @@ def encoded_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category levels of this batch and their dummy columns, as saved for later batches."""
-    return encoding.save_levels(with_ages(_claims(spark, data_dir)), scratch_path(spark, "levels"))
+    return encoding.save_levels(read_tables(spark, data_dir), scratch_path(spark, "levels"))
 
 
 def provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable row per provider: volume, money, days, ages and the variety of codes."""
-    return claim_level.provider_values(with_ages(_claims(spark, data_dir)))
+    return claim_level.provider_values(read_tables(spark, data_dir))
 
 
 def physician_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:

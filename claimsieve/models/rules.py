@@ -28,7 +28,7 @@ _MAX_LOGGED = 100
 _MAX_BROADCAST_RULES = 10_000
 
 
-def claim_measures() -> dict[str, Column]:
+def rule_measures() -> dict[str, Column]:
     """What one claim adds to each measure."""
     amounts = (F.col("InscClaimAmtReimbursed"), F.col("DeductibleAmtPaid"))
     values = (F.lit(1), F.col("Admitted"), *amounts, claim_days(), stay_days())
@@ -37,7 +37,7 @@ def claim_measures() -> dict[str, Column]:
 
 def provider_totals(claims: DataFrame) -> DataFrame:
     """Every measure's total per billing provider. Works on streams too."""
-    sums = (total(value).alias(name) for name, value in claim_measures().items())
+    sums = (total(value).alias(name) for name, value in rule_measures().items())
     return claims.where(F.col("Provider").isNotNull()).groupBy("Provider").agg(*sums)
 
 

@@ -5,14 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimsieve.features import claim_level, provider
 from claimsieve.features.encoding import STANDARD_LEVELS
-from claimsieve.features.enrichment import join_claims
 from claimsieve.features.files import FeatureFiles, read_labelled_features
 from claimsieve.features.table import FeatureTable
-from claimsieve.functions.columns import total
+from claimsieve.features.weighting import joined_total, weighted_claims
 from claimsieve.models.sampling import ROW_KEY
 from claimsieve.plans import feature_build
 from claimsieve.plans.full_run import fit_missing_models
@@ -75,9 +73,6 @@ def score_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     audited, work_dir = read_tables(spark, data_dir), scratch_path(spark, "scoring")
     fit_missing_models(provider.provider_features(audited, STANDARD_LEVELS), f"{work_dir}/models")
     everyone = replace(audited, labels=None)
-    volume = (
-        join_claims(everyone)
-        .groupBy("Provider")
-        .agg(F.count("*").alias("claims"), total("InscClaimAmtReimbursed").alias("reimbursed"))
-    )
+    sums = {"claims": joined_total("1"), "reimbursed": joined_total("InscClaimAmtReimbursed")}
+    volume = weighted_claims(everyone).groupBy("Provider").agg(*(sums[n].alias(n) for n in sums))
     return volume.join(score_tables(everyone, f"{work_dir}/models", work_dir), "Provider")

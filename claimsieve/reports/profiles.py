@@ -5,32 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.features.catalog import CODE_KEYS, MEASURES
-from claimsieve.functions.claims import fraud_flag, stay_days
+from claimsieve.features.catalog import CODE_KEYS, COUNTED, MEASURES
+from claimsieve.features.weighting import joined_total, weighted_claims
+from claimsieve.functions.claims import stay_days
 from claimsieve.functions.columns import literal_array, total
 from claimsieve.schema import PHYSICIAN_ROLES
+from claimsieve.sources.tables import ClaimTables
 
 _ROLE_COUNTS = dict(zip(("attending_claims", "operating_claims", "other_claims"), PHYSICIAN_ROLES))
 
 
-def physicians(joined_claims: DataFrame) -> DataFrame:
+def physicians(tables: ClaimTables) -> DataFrame:
     """Workload per role, reach across providers and patients, and ties to known fraud.
 
     A claim that names a physician in several roles counts in each role, but its money only once.
     """
-    physician, has_id = F.col("physician"), F.col("ClaimID").isNotNull()
-    named = joined_claims.withColumn(
-        "physician", F.explode(F.array_distinct(F.array(*PHYSICIAN_ROLES)))
-    ).where(physician.isNotNull())
-    return named.groupBy("physician").agg(
-        *(
-            F.count_if(has_id & (F.col(role) == physician)).alias(name)
-            for name, role in _ROLE_COUNTS.items()
-        ),
-        total("InscClaimAmtReimbursed").alias("reimbursed"),
-        F.count_distinct("Provider").alias("providers"),
-        F.count_distinct("BeneID").alias("patients"),
-        F.count_distinct(F.when(fraud_flag() == 1, F.col("Provider"))).alias("fraud_providers"),
+    physician = F.explode(F.array_distinct(F.array(*PHYSICIAN_ROLES)))
+    labelled_fraud = F.when(F.col("fraud_listings") > 0, F.col("Provider"))
+    return (
+        weighted_claims(tables)
+        .withColumn("physician", physician)
+        .where(F.col("physician").isNotNull())
+        .groupBy("physician")
+        .agg(
+            *(
+                joined_total(f"if({role} = physician, {COUNTED}, 0)").alias(name)
+                for name, role in _ROLE_COUNTS.items()
+            ),
+            joined_total("InscClaimAmtReimbursed").alias("reimbursed"),
+            F.count_distinct("Provider").alias("providers"),
+            F.count_distinct("BeneID").alias("patients"),
+            F.count_distinct(labelled_fraud).alias("fraud_providers"),
+        )
     )
 
 
@@ -65,17 +71,18 @@ def patients(claims: DataFrame) -> DataFrame:
     )
 
 
-def codes(measured_claims: DataFrame) -> DataFrame:
+def codes(tables: ClaimTables) -> DataFrame:
     """Volume, money and days for every code in every slot. Slots are never pooled."""
     return (
-        measured_claims.select("*", F.posexplode(F.array(*CODE_KEYS)).alias("slot", "code"))
+        weighted_claims(tables)
+        .select("*", F.posexplode(F.array(*CODE_KEYS)).alias("slot", "code"))
         .where(F.col("code").isNotNull())
         .groupBy("slot", "code")
         .agg(
-            F.count("*").alias("claims"),
-            F.sum(fraud_flag()).alias("fraud_claims"),
+            joined_total("1").alias("claims"),
+            F.expr("sum(persons * fraud_listings) AS fraud_claims"),
             F.count_distinct("Provider").alias("providers"),
-            *(total(measure).alias(measure) for measure in MEASURES),
+            *(joined_total(measure).alias(measure) for measure in MEASURES),
         )
         .withColumn("slot", F.get(literal_array(CODE_KEYS), F.col("slot")))
     )

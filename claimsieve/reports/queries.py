@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.features.enrichment import join_claims, measured_claims
 from claimsieve.reports import billing, profiles, quality
 from claimsieve.reports.networks import networks
 from claimsieve.sources.tables import read_claims, read_tables
@@ -27,12 +26,12 @@ def claim_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column of the joined claims, before anything is filled."""
-    return quality.null_counts(join_claims(read_tables(spark, data_dir)))
+    return quality.joined_null_counts(read_tables(spark, data_dir))
 
 
 def physician_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each physician's workload, reach and ties to providers labelled fraudulent."""
-    return profiles.physicians(join_claims(read_tables(spark, data_dir)))
+    return profiles.physicians(read_tables(spark, data_dir))
 
 
 def beneficiary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def beneficiary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table of volume, money and days for every code in every slot."""
-    return profiles.codes(measured_claims(read_tables(spark, data_dir)))
+    return profiles.codes(read_tables(spark, data_dir))
 
 
 def approx_provider_distincts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsieve.features.enrichment import measured_claims
 from claimsieve.functions.claims import fraud_flag, renal_flag, timestamp_text
 from claimsieve.functions.columns import quoted, total
-from claimsieve.models.rules import claim_measures
+from claimsieve.models.rules import rule_measures
 from claimsieve.schema import ANNUAL_AMOUNTS, CLAIM_AMOUNTS, CLAIM_IDS, LABEL
 from claimsieve.sources.keyed_table import VERSION, KeyedTable
 from claimsieve.sources.tables import ClaimTables
@@ -44,7 +44,7 @@ def append_enriched(tables: ClaimTables, folder: str, every: str | None = None)
 def keep_provider_totals(claims: DataFrame, folder: str, every: str | None = None) -> StreamingJob:
     """Running totals of claims, money and days per provider, and its distinct admitting codes."""
     billed = claims.where(F.col("Provider").isNotNull())
-    measures = claim_measures()
+    measures = rule_measures()
     amounts = billed.select("Provider", *(value.alias(name) for name, value in measures.items()))
 
     # A code counts when it is first seen. The state has a row per code, not a set per provider.

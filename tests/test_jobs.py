@@ -179,3 +179,14 @@ def test_the_command_line_builds_features_and_scores_them(spark, models_dir, tmp
     cli.main(["score", "--merged", f"{out}/merged", "--models", models_dir, "--out", out])
     counts = {read_csv(spark, f"{out}/{name}", {}).count() for name in ("labels", "predictions")}
     assert len(counts) == 1 and counts.pop() > 20
+
+
+def test_the_command_line_encodes_a_batch_with_saved_levels(spark, tiny_dir, odd_dir, tmp_path):
+    def race_dummies(*options):
+        cli.main(["features", "--parquet", odd_dir, "--out", str(tmp_path), *options])
+        merged = read_csv(spark, f"{tmp_path}/merged", {})
+        return [name for name in merged.columns if "Race" in name]
+
+    cli.main(["levels", "--parquet", tiny_dir, "--out", str(tmp_path)])
+    assert race_dummies() == ["Race_2", "Race_3", "Race_4", "Race_5"]
+    assert race_dummies("--levels", str(tmp_path)) == ["Race_2", "Race_3", "Race_5"]

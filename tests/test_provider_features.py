@@ -10,13 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsieve.features import encoding
+from claimsieve.features.claim_level import provider_values
 from claimsieve.features.encoding import STANDARD_LEVELS
-from claimsieve.features.enrichment import measured_claims, with_ages
 from claimsieve.features.files import FeatureFiles, read_labelled_features, write_feature_files
 from claimsieve.features.provider import provider_features
 from claimsieve.plans.feature_build import QUARTER, backfill_quarters, rerun_quarter
+from claimsieve.reports import profiles, quality
 from claimsieve.schema import BENEFICIARY, LABEL, MissingColumnError
-from claimsieve.sources.tables import conform
+from claimsieve.sources.tables import ClaimTables, conform
 from tests.samples import claim_tables
 from tests.support import assert_same_rows
 
@@ -146,6 +147,26 @@ def test_further_numeric_columns_of_any_input_are_summed(tables):
     assert "Note" not in found
 
 
+def test_keys_that_repeat_on_every_side_are_never_multiplied_out(tables):
+    def copies(rows, condition):
+        return rows.where(condition).selectExpr("*", "explode(sequence(1, 10000))").drop("col")
+
+    repeated = ClaimTables(
+        claims=copies(tables.claims, "ClaimID = 'C4'"),
+        beneficiary=copies(tables.beneficiary, "BeneID = 'B3'"),
+        labels=copies(tables.labels, "Provider = 'PRV2'"),
+    )
+    joined = 10_000**3
+    found = columns_of(provider_features(repeated))
+    assert found["InscClaimAmtReimbursed"] == [40 * joined]
+    assert found["Bene_Age"] == pytest.approx([79.8 * joined])
+    assert found["ClmCount_Provider_BeneID_AttendingPhysician"] == pytest.approx([joined**2])
+    assert provider_values(repeated).first().claims == joined
+    assert profiles.physicians(repeated).first().attending_claims == joined
+    assert profiles.codes(repeated).first().claims == joined
+    assert quality.joined_null_counts(repeated).first().null_count == joined
+
+
 def test_a_batch_without_claims_has_no_rows(tables):
     assert provider_features(replace(tables, claims=tables.claims.limit(0))).rows.isEmpty()
 
@@ -171,7 +192,7 @@ def test_inputs_are_brought_to_their_types(spark):
 
 
 def test_saved_levels_and_dummy_names_encode_alike(spark, tables, tmp_path):
-    encoding.save_levels(with_ages(measured_claims(tables)), str(tmp_path))
+    encoding.save_levels(tables, str(tmp_path))
     levels = encoding.load_levels(spark, str(tmp_path))
     assert levels == {**STANDARD_LEVELS, "Race": [1, 2, 3]}
     names = list(encoding.dummies(levels))

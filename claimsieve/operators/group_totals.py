@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import quoted
+from claimsieve.functions.columns import all_present, quoted
 from claimsieve.operators.skew import salted_lookup, split_hot_keys
 from claimsieve.session import map_concurrently
 from claimsieve.storage import materialize
@@ -54,7 +54,7 @@ def memberships(rows: DataFrame, groupings: Sequence[Grouping], carry: Sequence[
         rows.selectExpr(*carry, f"explode(array(array('', {', '.join(columns)}))) AS _values")
         .selectExpr("*", f"inline(array({table})) AS (grouping, {', '.join(parts)})")
         .selectExpr(*carry, "grouping", *(f"_values[{part}] AS {part}" for part in parts))
-        .where(" AND ".join(f"{part} IS NOT NULL" for part in parts))
+        .where(all_present(parts))
     )
 
 
@@ -86,7 +86,7 @@ def lookup_totals(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTo
 
     def totals_of(keys: Grouping) -> DataFrame:
         sums = (F.expr(f"sum({t.measure}) AS {t.name}") for t in wanted if t.keys == keys)
-        return materialize(stored.dropna(subset=keys).groupBy(*keys).agg(*sums))
+        return materialize(stored.where(all_present(keys)).groupBy(*keys).agg(*sums))
 
     result = stored
     for keys, totals in zip(groupings, map_concurrently(rows.sparkSession, totals_of, groupings)):
@@ -137,6 +137,6 @@ def _totals_per_row(numbered: DataFrame, family: Sequence[GroupTotal]) -> DataFr
 
     if not common:
         return fold(shuffled(numbered))
-    ordinary, hot = split_hot_keys(numbered.dropna(subset=common), common)
+    ordinary, hot = split_hot_keys(numbered.where(all_present(common)), common)
     result = fold(in_place(ordinary))
     return result if hot is None else result.union(fold(shuffled(hot)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import total
+from claimsieve.functions.columns import all_present, total
 from claimsieve.operators.skew import lookup
 
 MAIN_DIAGNOSIS = "ClmDiagnosisCode_1"
@@ -19,7 +19,7 @@ def repeat_billing(claims: DataFrame) -> DataFrame:
     """
     case = ["Provider", "BeneID", "AttendingPhysician", MAIN_DIAGNOSIS]
     return (
-        claims.dropna(subset=case)
+        claims.where(all_present(case))
         .groupBy(*case)
         .agg(
             F.count_distinct("ClaimID").alias("distinct_claims"),
@@ -35,7 +35,7 @@ def repeat_billing(claims: DataFrame) -> DataFrame:
 def top_diagnoses(claims: DataFrame, top: int = 5) -> DataFrame:
     """Each provider's most billed main diagnoses, with their share there and over all providers."""
     counts = (
-        claims.dropna(subset=["Provider", MAIN_DIAGNOSIS])
+        claims.where(all_present(["Provider", MAIN_DIAGNOSIS]))
         .groupBy("Provider", MAIN_DIAGNOSIS)
         .agg(F.count("*").alias("claims"))
     )
@@ -64,7 +64,7 @@ def peer_cost(claims: DataFrame) -> DataFrame:
     """
     kind = ["Admitted", MAIN_DIAGNOSIS]
     own = (
-        claims.dropna(subset=["Provider", MAIN_DIAGNOSIS, AMOUNT])
+        claims.where(all_present(["Provider", MAIN_DIAGNOSIS, AMOUNT]))
         .groupBy("Provider", *kind)
         .agg(F.count("*").alias("own_claims"), F.sum(AMOUNT).alias("own_paid"))
     )
@@ -95,7 +95,7 @@ def amount_quantiles(claims: DataFrame, accuracy: int = 2_000) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx(AMOUNT, list(quantiles.values()), accuracy)
     return (
-        claims.dropna(subset=[MAIN_DIAGNOSIS, AMOUNT])
+        claims.where(all_present([MAIN_DIAGNOSIS, AMOUNT]))
         .groupBy("Admitted", MAIN_DIAGNOSIS)
         .agg(
             F.count("*").alias("claims"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.features.enrichment import measured_claims
 from claimsieve.functions.claims import fraud_flag, renal_flag, timestamp_text
-from claimsieve.functions.columns import quoted, total
+from claimsieve.functions.columns import all_present, quoted, total
 from claimsieve.models.rules import rule_measures
 from claimsieve.schema import ANNUAL_AMOUNTS, CLAIM_AMOUNTS, CLAIM_IDS, LABEL
 from claimsieve.sources.keyed_table import VERSION, KeyedTable
@@ -50,10 +50,10 @@ def keep_provider_totals(claims: DataFrame, folder: str, every: str | None = Non
     # A code counts when it is first seen. The state has a row per code, not a set per provider.
     # Streams do not deduplicate before the shuffle, so a salted pass first thins out a hot code.
     pair = ["Provider", "ClmAdmitDiagnosisCode"]
-    salt = F.pmod(F.xxhash64("ClaimID", "BeneID", "ClaimStartDt"), F.lit(_SALTS))
+    salt = F.spark_partition_id() % _SALTS
     new_codes = (
-        billed.select(*pair, salt.alias("salt"))
-        .dropna()
+        billed.where(all_present(pair))
+        .select(*pair, salt.alias("salt"))
         .dropDuplicates()
         .dropDuplicates(pair)
         .select("Provider", F.lit(1).alias("admit_codes"))
@@ -73,7 +73,7 @@ def keep_monthly_billing(claims: DataFrame, folder: str, every: str | None = Non
     amount = F.col("InscClaimAmtReimbursed")
     months = (
         claims.withColumn("month_start", F.trunc("ClaimStartDt", "month"))
-        .dropna(subset=keys)
+        .where(all_present(keys))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("claims"),

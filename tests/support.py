@@ -58,7 +58,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
 def f1_of(labels: np.ndarray, predictions: np.ndarray) -> float:

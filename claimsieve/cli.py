@@ -17,6 +17,7 @@ from claimsieve.plans import feature_build, scoring
 from claimsieve.plans.feature_store import FeatureStore
 from claimsieve.plans.full_run import run_all
 from claimsieve.plans.training import train_and_save
+from claimsieve.schema import layouts_with
 from claimsieve.session import build_session
 from claimsieve.sources.csv_delivery import CsvPaths
 from claimsieve.sources.database import Database, TableNames, export_database
@@ -26,6 +27,7 @@ from claimsieve.sources.tables import read_tables
 _CREDENTIALS = {"user": "CLAIMSIEVE_DB_USER", "password": "CLAIMSIEVE_DB_PASSWORD"}
 
 _PARQUET_HELP = "folder with the four input tables as <name>.parquet"
+_NUMBERS_HELP = 'further numeric CSV columns by file kind, such as {"bene": ["Falls"]}'
 _INPUT_ORDER = "beneficiary, inpatient, outpatient and labels"
 
 
@@ -41,8 +43,10 @@ def _features(spark: SparkSession, options: Namespace) -> None:
     """Build the provider features and write them as CSV."""
     levels = load_levels(spark, options.levels) if options.levels else None
     if options.csv:
-        paths = CsvPaths(*options.csv)
-        feature_build.build_features_from_csv(spark, paths, options.out, levels, options.strict)
+        paths, layouts = CsvPaths(*options.csv), layouts_with(options.numbers)
+        feature_build.build_features_from_csv(
+            spark, paths, options.out, levels, options.strict, layouts
+        )
     else:
         feature_build.build_features(read_tables(spark, options.parquet), options.out, levels)
 
@@ -77,7 +81,8 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     if options.merged:
         scoring.score_feature_csv(spark, options.merged, models, out)
     elif options.csv:
-        scoring.score_csv_delivery(spark, CsvPaths(*options.csv), models, out)
+        paths, layouts = CsvPaths(*options.csv), layouts_with(options.numbers)
+        scoring.score_csv_delivery(spark, paths, models, out, layouts=layouts)
     elif options.jdbc:
         scoring.score_database(spark, _database(options), models, out, TableNames(*options.tables))
     else:
@@ -136,6 +141,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--csv", nargs="+", metavar="PATH", help=f"{_INPUT_ORDER} (optional)")
     source.add_argument("--jdbc", metavar="URL")
 
+    for reads_csv in (features, score):
+        reads_csv.add_argument("--numbers", type=json.loads, default={}, help=_NUMBERS_HELP)
+
     export = command("export", _export)
     export.add_argument("--jdbc", required=True, metavar="URL")
     for reads_database in (score, export):

@@ -107,9 +107,10 @@ def summarise(
         batch,
     )
 
-    parts = split_hot_keys(inputs.where("Provider IS NOT NULL"), owner).parts
-    shared = _shared_totals(inputs, parts, batch)
-    repeats = patient_repeats(parts, owner) if repeats is None else repeats
+    by_provider = split_hot_keys(inputs.where("Provider IS NOT NULL"), owner)
+    shared = _shared_totals(inputs, by_provider.parts, batch)
+    if repeats is None:
+        repeats = patient_repeats(by_provider.parts_by([*owner, "BeneID"]), owner)
     within_patients = _map_per_provider(repeats, owner, "sum(repeats)", "_patient")
     totals = plain_sums.join(shared, owner, "left").join(within_patients, owner, "left")
 
@@ -209,7 +210,11 @@ def _map_per_provider(groups: DataFrame, owner: Sequence[str], entry: str, name:
 def _feature_blocks(
     numbers: Sequence[str], dummy_names: Sequence[str]
 ) -> list[tuple[Sequence[str], str]]:
-    """Runs of feature names, each with the SQL of an array that holds their values."""
+    """Runs of feature names, each with the SQL of an array that holds their values.
+
+    The values are those of one listing. A value of the provider as a whole covers all `listings`,
+    and stands on each of that listing's `_claims`.
+    """
 
     def shared(key: str, field: str) -> str:
         return f"coalesce(_shared[{SHARED_KEYS.index(key)}].{field}, 0)"
@@ -244,12 +249,12 @@ def _feature_blocks(
         (SHARED_KEYS.index(count.keys[-1]) for count in key_counts),
         "listings * coalesce(_shared[no].repeats, 0)",
     )
-    patient_repeats = each(range(len(_PATIENT_GROUPINGS)), "listings * coalesce(_patient[no], 0)")
+    patient_counts = each(range(len(_PATIENT_GROUPINGS)), "listings * coalesce(_patient[no], 0)")
     return [
         (list(singles), f"array({', '.join(singles.values())})"),
         (catalog.names(catalog.SHARED_SUMS), f"flatten({group_sums})"),
         (catalog.names(key_counts), key_repeats),
-        (catalog.names(catalog.PATIENT_COUNTS), patient_repeats),
+        (catalog.names(catalog.PATIENT_COUNTS), patient_counts),
         (dummy_names, f"array({', '.join(map(quoted, dummy_names))})"),
     ]
 

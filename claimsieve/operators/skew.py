@@ -32,6 +32,11 @@ class HotSplit(NamedTuple):
         """The parts that exist."""
         return [part for part in self if part is not None]
 
+    def parts_by(self, finer_keys: Sequence[str]) -> list[DataFrame]:
+        """The parts, with the hot one split again by more keys, few of which are still hot."""
+        finer = [] if self.hot is None else split_hot_keys(self.hot, finer_keys).parts
+        return [self.ordinary, *finer]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of `table` to the rows with the same keys. A null key matches null.

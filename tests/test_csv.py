@@ -2,7 +2,6 @@
 
 import csv
 import io
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -14,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimsieve.functions.text import number_or_zero, split_fields
-from claimsieve.schema import BENEFICIARY, WHOLE, MissingColumnError
+from claimsieve.schema import MissingColumnError, layouts_with
 from claimsieve.sources.csv_audit import coerce_numbers
 from claimsieve.sources.csv_delivery import Delivery, RejectedLinesError, ingest_claims
 from claimsieve.sources.csv_files import read_csv, write_csv
@@ -74,9 +73,12 @@ def test_strict_mode_fails_after_storing_the_evidence(spark, delivery, tmp_path)
 
 
 def test_a_wider_layout_loads_more_columns(spark):
-    wider = replace(BENEFICIARY, columns={**BENEFICIARY.columns, "Falls": WHOLE})
-    lines = spark.createDataFrame(lines_table([("bene", ["Falls,BeneID", "3,B1"])]))
-    assert Delivery.parse(lines, [wider]).table("bene").first().Falls == 3
+    lines = spark.createDataFrame(lines_table([("bene", ["Falls,BeneID", "3.5,B1", "x,B2"])]))
+    delivery = Delivery.parse(lines, layouts_with({"bene": ["Falls"]}))
+    assert delivery.tables().beneficiary.select("BeneID", "Falls").collect() == [("B1", 3.5)]
+    assert delivery.rejected().first().reason == "bad_number"
+    with pytest.raises(ValueError, match="no file kind persons"):
+        layouts_with({"persons": ["Falls"]})
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):

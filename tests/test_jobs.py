@@ -16,6 +16,7 @@ from claimsieve.models.evaluation import evaluate
 from claimsieve.models.rules import RuleModels
 from claimsieve.models.store import NoModelError, load_models
 from claimsieve.plans import scoring
+from claimsieve.plans.feature_store import FeatureStore
 from claimsieve.plans.full_run import QUICK_MODELS, run_all
 from claimsieve.plans.queries import score_without_labels
 from claimsieve.plans.training import SAVED_AS, train_and_save
@@ -190,3 +191,12 @@ def test_the_command_line_encodes_a_batch_with_saved_levels(spark, tiny_dir, odd
     cli.main(["levels", "--parquet", tiny_dir, "--out", str(tmp_path)])
     assert race_dummies() == ["Race_2", "Race_3", "Race_4", "Race_5"]
     assert race_dummies("--levels", str(tmp_path)) == ["Race_2", "Race_3", "Race_5"]
+
+
+def test_the_command_line_runs_refreshes_and_scores_parquet(spark, odd_dir, odd_features, tmp_path):
+    folders = ["--parquet", odd_dir, "--out"]
+    cli.main(["run", *folders, f"{tmp_path}/run"])
+    cli.main(["refresh", "--delivery", "first", *folders, f"{tmp_path}/store"])
+    cli.main(["score", "--models", f"{tmp_path}/run/models", *folders, str(tmp_path)])
+    assert_same_rows(FeatureStore(spark, f"{tmp_path}/store").read().long(), odd_features.long())
+    assert read_csv(spark, f"{tmp_path}/predictions", {}).where("Provider = 'P28'").count() == 1

@@ -33,8 +33,10 @@ class Inbox:
     def deliver(self, *tables):
         self.deliveries += 1
         for layout, table in zip(CLAIM_LAYOUTS, tables):
-            (self.folder / layout.name).mkdir(parents=True, exist_ok=True)
-            pq.write_table(table, self.folder / layout.name / f"{self.deliveries}.parquet")
+            hidden = self.folder / layout.name / "_landing"
+            hidden.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(table, hidden)
+            hidden.rename(hidden.with_name(f"{self.deliveries}.parquet"))
         return self.stream()
 
     def deliver_odd_half(self, half):
@@ -109,6 +111,17 @@ def test_a_late_claim_updates_its_month(inbox, out):
     assert months(*late) == [("P1", date(2024, 1, 1), 2, 15, 1, 5)]
 
 
+def test_a_job_that_keeps_running_is_current_after_each_batch(inbox, out):
+    job = claims.keep_monthly_billing(inbox.deliver_visits(), out, every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            inbox.deliver_visits(visit("C1", "P1", 10, 3))
+            job.query.processAllAvailable()
+            assert job.read().first().claims == count
+    finally:
+        job.query.stop()
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, inbox, out):
     def current(*rows):
         return claims.keep_current_claims(inbox.deliver_visits(*rows), out).result()

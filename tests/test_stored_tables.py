@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsieve import storage
+from claimsieve.operators.skew import HOT_KEY_ROWS_SETTING
 from claimsieve.plans.feature_store import FeatureStore
 from claimsieve.sources.keyed_table import REMOVED, KeyedTable
-from tests.support import assert_same_rows
+from tests.support import NO_BROADCAST, assert_same_rows, settings
 
 
 def changes(spark, *rows):
@@ -85,7 +86,8 @@ def test_deliveries_add_up_to_a_full_build(spark, odd_tables, odd_features, tmp_
 
     assert store.apply("summer", delivery(month == 7))
     assert not store.apply("summer", delivery(month == 7))
-    assert store.apply("autumn", delivery(month == 11))
+    with settings(spark, {**NO_BROADCAST, HOT_KEY_ROWS_SETTING: "10"}):
+        assert store.apply("autumn", delivery(month == 11))
     assert store.apply("nothing", delivery(month == 1))
     assert store.deliveries() == ["spring", "summer", "autumn", "nothing"]
     assert_same_rows(store.read().long(), odd_features.long())

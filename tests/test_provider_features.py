@@ -19,7 +19,7 @@ from claimsieve.reports import profiles, quality
 from claimsieve.schema import BENEFICIARY, LABEL, MissingColumnError
 from claimsieve.sources.tables import ClaimTables, conform
 from tests.samples import claim_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def person(bene_id, born, died, gender, race, renal):
@@ -224,6 +224,19 @@ def test_features_and_labels_that_do_not_pair_up_are_refused(spark, tmp_path):
         table.rows.collect()
 
 
+def test_single_files_without_keys_pair_up_by_line(spark, tmp_path):
+    numbers = range(2_000)
+    features, labels = tmp_path / "features.csv", tmp_path / "labels.csv"
+    features.write_text("x,Admitted?_1\n" + "".join(f"{number},NA\n" for number in numbers))
+    labels.write_text(f"{LABEL}\r\n" + "".join(f"{int(n % 7 == 0)}\r\n" for n in numbers))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_labelled_features(spark, str(features), str(labels))
+    rows = table.rows.collect()
+    assert table.names == ("x", "Admitted_1")
+    assert len({row.Provider for row in rows}) == len(numbers)
+    assert all(row[LABEL] == (row.features[0] % 7 == 0) for row in rows)
+
+
 def test_rerunning_a_quarter_replaces_only_that_quarter(spark, odd_tables, tmp_path):
     def stored():
         return spark.read.parquet(f"{tmp_path}/quarters")

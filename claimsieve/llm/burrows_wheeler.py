@@ -6,7 +6,8 @@ string ends in a terminator of its own, so matches never run from one string int
 The merge (Holt and McMillan, 2014; Egidi and Manzini, 2017) never compares suffixes. It starts
 from the shards laid end to end. Each pass reads their bytes in the current interleave and deals
 them out stably, which orders all suffixes by one more byte. The pass that first separates two
-neighbours gives the length of their common prefix, and rows that stand alone take no further part.
+neighbours gives the length of their common prefix. A *block* of rows that agree so far can split
+only if the block one byte further on has just done so, and a pass reads no other rows.
 """
 
 from __future__ import annotations
@@ -81,35 +82,36 @@ def _refine(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The interleave as one shard row per merged position, and the common prefixes."""
     size = len(symbols)
-    undecided = np.arange(size + 1) < size
 
     def deal(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the rows that lead to an undecided one, by their byte, and where they lead."""
+        """Those of the rows that have a byte, in stable order of it, and where they lead."""
         targets = longer.take(rows)
-        sources = np.flatnonzero(undecided.take(targets))
-        sources = sources.take(symbols.take(rows).take(sources).argsort(kind="stable"))
+        sources = symbols.take(rows).argsort(kind="stable")
+        sources = sources[(targets < size).take(sources)]
         return sources, targets.take(sources)
 
-    # A block is a run of rows that agree so far. `places` are the positions of the rows.
+    # `rows` are those of the blocks that have just split, and `places` their merged positions.
     sources, rows = deal(np.arange(size))
     rows, places = np.concatenate([empty, rows]), np.arange(size)
     is_first = np.concatenate([np.ones(len(empty), bool), changes(symbols.take(sources))])
-    interleave, common_prefixes = np.empty(size, np.int64), np.where(is_first, 0, depth)
+    interleave, common_prefixes = rows.copy(), np.where(is_first, 0, depth)
+    block_starts = np.empty(size, np.int32)
     for agreed in range(1, depth):
-        blocks = is_first.cumsum(dtype=np.int32)
-        alone = is_first & np.append(is_first[1:], True)
-        settled = np.flatnonzero(alone)
-        interleave[places.take(settled)] = done = rows.take(settled)
-        undecided[done] = False
-        places, is_first = places[~alone], is_first[~alone]
-
+        block_starts[rows] = blocks = np.maximum.accumulate(places * is_first, dtype=np.int32)
         sources, rows = deal(rows)
-        separated = changes(blocks.take(sources))
-        common_prefixes[places[separated & ~is_first]] = agreed
-        is_first |= separated
-        if not len(rows):
-            break
-    interleave[places] = rows
+        starts = block_starts.take(rows)
+        was_first = changes(starts)
+        is_first = was_first | changes(blocks.take(sources))
+
+        firsts, cuts = np.flatnonzero(was_first), np.flatnonzero(is_first ^ was_first)
+        split = was_first.cumsum(dtype=np.int32).take(cuts) - 1
+        common_prefixes[starts.take(cuts) + cuts - firsts.take(split)] = agreed
+        split = split[changes(split)]
+        firsts, stops = firsts.take(split), np.append(firsts, len(rows)).take(split + 1)
+        kept = ranges(firsts, stops - firsts)
+        places = kept + np.repeat(starts.take(firsts) - firsts, stops - firsts)
+        rows, is_first = rows.take(kept), is_first.take(kept)
+        interleave[places] = rows
     return interleave, common_prefixes
 
 

@@ -31,7 +31,7 @@ from claimsieve.llm.anchors import find_passages
 from claimsieve.llm.arrays import flat_bytes, offsets_of, owners, portions, runs
 from claimsieve.llm.burrows_wheeler import Transforms, build, merge
 from claimsieve.llm.documents import KEY, as_bytes, key_columns
-from claimsieve.llm.tasks import text_portions
+from claimsieve.llm.tasks import short_lived_shuffles, text_portions
 from claimsieve.operators.skew import lookup, salted_lookup
 from claimsieve.storage import materialize
 
@@ -65,20 +65,8 @@ def remove_repeats(
     empty table gives no rows. `bucket_bytes` sizes the merges and does not affect the result.
     """
     texts = docs.select("doc_id", *key_columns(), as_bytes("text").alias("bytes"))
-    first_length, *longer = _anchor_lengths(min_bytes)
-    suspects = materialize(_suspect_runs(texts, min_bytes, first_length))
-    with_text = lookup(texts.drop("doc_id"), suspects, KEY)
-    passages = _earliest(with_text.mapInArrow(partial(_cut_out, window=min_bytes), _PASSAGE))
-    passages = _split_hot_anchors(passages, min_bytes, longer, bucket_bytes)
-    originals = _original_runs(passages, min_bytes, bucket_bytes)
-
-    # Originals lie within the suspects, so the runs of removed windows are bounded by the edges
-    # that occur an odd number of times among both.
-    run = F.struct("start", "windows")
-    found = originals.groupBy(*KEY).agg(F.collect_list(run).alias("originals"))
-    suspected = F.arrays_zip("runs.start", "runs.windows")
-    both = F.concat(suspected, F.coalesce("originals", F.array())).alias("runs")
-    verdicts = materialize(suspects.join(found, list(KEY), "left").select(*KEY, both))
+    with short_lived_shuffles(docs.sparkSession):
+        verdicts = _suspects_and_originals(texts.drop("doc_id"), min_bytes, bucket_bytes)
 
     def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
         return _cut_repeats(texts, edges, min_bytes)
@@ -89,6 +77,26 @@ def remove_repeats(
     return judged.select("doc_id", "n_bytes", "cut.spans", "cut.kept")
 
 
+def _suspects_and_originals(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """Per document, the `runs` of windows that may be repeats, and of those that are not.
+
+    The latter lie within the former, so the edges that occur an odd number of times among all runs
+    are those of the removed windows.
+    """
+    first_length, *longer = _anchor_lengths(window)
+    suspects = materialize(_suspect_runs(texts, window, first_length))
+    with_text = lookup(texts, suspects, KEY)
+    passages = _earliest(with_text.mapInArrow(partial(_cut_out, window=window), _PASSAGE))
+    passages = _split_hot_anchors(passages, window, longer, bucket_bytes)
+    originals = _original_runs(passages, window, bucket_bytes)
+
+    run = F.struct("start", "windows")
+    found = originals.groupBy(*KEY).agg(F.collect_list(run).alias("originals"))
+    suspected = F.arrays_zip("runs.start", "runs.windows")
+    both = F.concat(suspected, F.coalesce("originals", F.array())).alias("runs")
+    return materialize(suspects.join(found, list(KEY), "left").select(*KEY, both))
+
+
 def _anchor_lengths(window: int) -> list[int]:
     """A third of a window, and then ever closer to all of it."""
     lengths = [max(1, (window - 2) // 3)]
@@ -123,8 +131,7 @@ def _suspect_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame
     schema = f"{_RUN}, anchor long, repeated boolean, counted boolean"
     meeting = F.when(F.col("counted"), F.col("anchor")).otherwise(F.xxhash64(*KEY, "start"))
     return (
-        texts.drop("doc_id")
-        .mapInArrow(find, schema)
+        texts.mapInArrow(find, schema)
         .withColumn("meeting", meeting)
         .withColumn("met", F.expr("count(*) OVER (PARTITION BY meeting)"))
         .where(F.col("repeated") | (F.col("met") > 1))

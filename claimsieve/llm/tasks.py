@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from claimsieve.llm.arrays import portions
 
 PORTION_BYTES = 1 << 19
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Shared:
     """A broadcast object. Each Python worker unpacks it once and keeps it from task to task."""
@@ -43,3 +46,14 @@ def map_texts(text: Column, compute: Callable[[pa.Array], Any], data_type: str)
         return pa.concat_arrays([pa.array(compute(texts[part])) for part in text_portions(texts)])
 
     return F.arrow_udf(in_portions, data_type)(text)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, so that steps share their disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

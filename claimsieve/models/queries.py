@@ -15,6 +15,7 @@ from claimsieve.features.encoding import STANDARD_LEVELS
 from claimsieve.features.provider import provider_features
 from claimsieve.features.table import FeatureTable
 from claimsieve.models import classifiers, ensembles, evaluation, inspection, sampling, tuning
+from claimsieve.models.boosting import fit_leafwise_boosting
 from claimsieve.models.oversampling import APPROXIMATE, EXACT, rare_class_neighbours, synthetic_rows
 from claimsieve.models.rules import RuleModels, provider_totals
 from claimsieve.models.scaling import Standardizer
@@ -103,8 +104,8 @@ def train_boosted_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of 100 boosted trees of about 31 leaves, weighted towards fraud."""
-    return _fit_and_score(spark, data_dir, classifiers.fit_small_tree_boosting)
+    """Scores of 100 boosted trees of at most 31 leaves, weighted towards fraud."""
+    return _fit_and_score(spark, data_dir, fit_leafwise_boosting)
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from claimsieve.models.oversampling import EXACT, oversample
 from claimsieve.models.sampling import SEED, by_class
 from claimsieve.models.scaling import SCALED, Standardizer
 from claimsieve.models.training_data import WEIGHT, TrainingSet
+from claimsieve.operators.neighbours import Search
 from claimsieve.schema import LABEL
 
 Learner = Callable[[TrainingSet], PipelineModel]
@@ -57,10 +58,10 @@ def fit_scaled_logistic(train: TrainingSet, max_iterations: int = 1_000) -> Pipe
     return PipelineModel([scaler, logistic.setFeaturesCol(SCALED)])
 
 
-def fit_oversampled_logistic(train: TrainingSet, reach: float = EXACT) -> PipelineModel:
+def fit_oversampled_logistic(train: TrainingSet, search: Search = EXACT) -> PipelineModel:
     """Standardise, add synthetic rows of the rare class, then fit a logistic regression."""
     scaler = Standardizer.fit(train.table)
-    evened = oversample(replace(train, table=scaler.scale(train.table)), reach)
+    evened = oversample(replace(train, table=scaler.scale(train.table)), search)
     (logistic,) = fit_logistic(evened).stages
     return PipelineModel([scaler, logistic.setFeaturesCol(SCALED)])
 

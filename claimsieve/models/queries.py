@@ -22,6 +22,7 @@ from claimsieve.models.scaling import Standardizer
 from claimsieve.models.store import save_model
 from claimsieve.models.training_data import HoldOut, TrainingSet
 from claimsieve.models.voting import stamp
+from claimsieve.operators.neighbours import Search
 from claimsieve.sources.tables import read_claims, read_table, read_tables
 from claimsieve.storage import scratch_path
 
@@ -72,7 +73,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours per provider of the rare class, from a much shorter search."""
+    """Five near neighbours per provider of the rare class, from a search of linear cost."""
     return _neighbours(spark, data_dir, APPROXIMATE)
 
 
@@ -186,10 +187,10 @@ def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
     return provider_features(read_tables(spark, data_dir), STANDARD_LEVELS)
 
 
-def _neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+def _neighbours(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     table = _features(spark, data_dir).checkpoint()
     scaled = Standardizer.fit(table).scale(table)
-    return rare_class_neighbours(scaled.rows, sampling.ClassSizes.of(table.rows), reach=reach)
+    return rare_class_neighbours(scaled.rows, sampling.ClassSizes.of(table.rows), search=search)
 
 
 def _fit_and_score(

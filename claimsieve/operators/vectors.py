@@ -21,4 +21,15 @@ def as_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row."""
+    return np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """All distances between the rows of two matrices, by a product: fast, but rounded."""
+    squared = lengths(x)[:, None] ** 2 + lengths(y) ** 2 - 2 * x @ y.T
+    return np.sqrt(np.maximum(squared, 0))
+
+
 ship_with_tasks(__name__)

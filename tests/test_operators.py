@@ -12,7 +12,8 @@ from claimsieve.models.oversampling import APPROXIMATE
 from claimsieve.models.scaling import Standardizer
 from claimsieve.operators import skew
 from claimsieve.operators.components import connected_components
-from claimsieve.operators.neighbours import nearest_neighbours
+from claimsieve.operators.neighbours import ExactSearch, nearest_neighbours
+from claimsieve.operators.projection_forest import ForestSearch
 from claimsieve.operators.ranking import running_sums
 from tests.samples import feature_table
 from tests.support import NO_BROADCAST, executed_plan, settings
@@ -120,7 +121,7 @@ def point_sets():
 def test_neighbours_equal_brute_force(spark, name):
     values = point_sets()[name]
     rows = feature_table(spark, values, [1] * len(values)).rows
-    found = sorted(nearest_neighbours(rows, "Provider", FEATURES, 5, block_rows=16).collect())
+    found = sorted(nearest_neighbours(rows, "Provider", FEATURES, 5, ExactSearch(16)).collect())
 
     distances = distance_matrix(values)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, : min(5, len(values) - 1)]
@@ -137,3 +138,26 @@ def test_the_short_search_finds_nearly_all_true_neighbours(features):
     found = nearest_neighbours(rows, "key", FEATURES, 5, APPROXIMATE).collect()
     assert len(found) == 5 * len(keys)
     assert np.mean([row.distance <= fifth[row.key] + 1e-9 for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize("name", ["a third are copies", "fewer than k", "all zero", "a single row"])
+def test_the_forest_gives_every_row_its_share_of_neighbours(spark, name):
+    values = point_sets()[name]
+    rows = feature_table(spark, values, [1] * len(values)).rows
+    found = nearest_neighbours(rows, "Provider", FEATURES, 5, APPROXIMATE)
+    assert found.count() == len(values) * min(5, len(values) - 1)
+
+
+def test_the_forest_does_as_much_work_per_row_on_four_times_the_rows(spark):
+    draw, work = np.random.default_rng(4), []
+    for count in (1_000, 4_000):
+        values = draw.normal(size=(count, 10)) @ draw.normal(size=(10, 40))
+        rows = feature_table(spark, values, [1] * count).rows.select("Provider", FEATURES)
+        found = ForestSearch(cell_rows=500).search(rows.toDF("site", "x"), 6).toPandas()
+        work.append(found.compared[found.site == found.other].sum() / count)
+
+        fifth = np.sort(distance_matrix(values), axis=1)[:, 4]
+        pairs = found[found.site != found.other].drop_duplicates(["site", "other"])
+        true = pairs.distance <= fifth[pairs.site.str[1:].astype(int)] + 1e-9
+        assert true.sum() >= 0.9 * 5 * count
+    assert work[1] < 1.2 * work[0]

@@ -122,7 +122,7 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     texts = [" a ", "0123", 'say "hi", twice', '"', "back\\slash\\", "a\nb", "a\r\nb", "#x", "😀"]
     rows = spark.createDataFrame(pa.table({"text": texts, "number": range(len(texts))}))
     write_csv(rows, str(tmp_path))
-    read_back = read_csv(spark, str(tmp_path), dict(rows.dtypes), multi_line=True)
+    read_back = read_csv(spark, str(tmp_path), dict(rows.dtypes))
     assert sorted(read_back.collect()) == sorted(rows.collect())
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsieve import cli
-from claimsieve.features.files import FeatureFiles, write_feature_files
+from claimsieve.features.files import FeatureFiles, read_labelled_features, write_feature_files
 from claimsieve.models import classifiers
 from claimsieve.models.evaluation import evaluate
 from claimsieve.models.rules import RuleModels
@@ -49,6 +49,17 @@ def test_a_feature_file_is_scored_by_name(spark, features, models_dir, tmp_path)
     assert f1_of(rows[LABEL], rows.Fraud_Flag) >= 0.5
 
 
+def test_awkward_provider_ids_survive_files_and_scoring(spark, odd_features, models_dir, tmp_path):
+    awkward = {"P1": "P\n1", "P2": 'P "2", Inc.', "P3": "P\r\n3", "P4": '"', "P5": "P\r5"}
+    table = odd_features.with_rows(odd_features.rows.replace(awkward, subset="Provider"))
+    files = FeatureFiles(str(tmp_path))
+    write_feature_files(table, files)
+    paired = read_labelled_features(spark, files.features, files.labels)
+    assert_same_rows(paired.long(), table.long())
+    predictions = scoring.score_feature_csv(spark, files.merged, models_dir, str(tmp_path))
+    assert_same_rows(predictions.select("Provider"), table.rows.select("Provider"))
+
+
 @pytest.mark.parametrize(("header", "absent"), [("Biller,x", "Provider"), ("Provider,x", "Race_2")])
 def test_a_feature_file_must_have_all_columns(spark, models_dir, tmp_path, header, absent):
     (tmp_path / "in.csv").write_text(f"{header}\nP1,1\n")

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from claimsieve.features import encoding
 from claimsieve.features.claim_level import provider_values
 from claimsieve.features.encoding import STANDARD_LEVELS
-from claimsieve.features.files import FeatureFiles, read_labelled_features, write_feature_files
+from claimsieve.features.files import (
+    FeatureFiles,
+    read_features,
+    read_labelled_features,
+    write_feature_files,
+)
 from claimsieve.features.provider import provider_features
 from claimsieve.plans.feature_build import QUARTER, backfill_quarters, rerun_quarter
 from claimsieve.reports import profiles, quality
@@ -224,6 +229,13 @@ def test_features_and_labels_that_do_not_pair_up_are_refused(spark, tmp_path):
         table.rows.collect()
 
 
+@pytest.mark.parametrize("row", ["1,P2", "1,P2,2,3", '1,"P2,2'])
+def test_a_malformed_feature_row_is_refused(spark, tmp_path, row):
+    (tmp_path / "features.csv").write_text(f"row_id,Provider,x\n0,P1,1\n{row}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_features(spark, f"{tmp_path}/features.csv").rows.select("Provider").collect()
+
+
 def test_single_files_without_keys_pair_up_by_line(spark, tmp_path):
     numbers = range(2_000)
     features, labels = tmp_path / "features.csv", tmp_path / "labels.csv"

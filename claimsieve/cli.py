@@ -15,7 +15,7 @@ from claimsieve.features.files import FeatureFiles
 from claimsieve.models.tuning import BOOSTING_GRID, FOREST_GRID
 from claimsieve.plans import feature_build, scoring
 from claimsieve.plans.feature_store import FeatureStore
-from claimsieve.plans.full_run import run_all
+from claimsieve.plans.full_run import FULL_MODELS, QUICK_MODELS, run_all
 from claimsieve.plans.training import train_and_save
 from claimsieve.schema import layouts_with
 from claimsieve.session import build_session
@@ -95,8 +95,9 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Build features, fit quick models and score, resuming an earlier run in the same folder."""
-    run_all(read_tables(spark, options.parquet), options.out)
+    """Build features, fit three models and score, resuming an earlier run in the same folder."""
+    learners = QUICK_MODELS if options.quick else FULL_MODELS
+    run_all(read_tables(spark, options.parquet), options.out, learners)
 
 
 def _database(options: Namespace) -> Database:
@@ -149,5 +150,7 @@ def _parser() -> ArgumentParser:
     for reads_database in (score, export):
         reads_database.add_argument("--tables", nargs="+", default=(), help=_INPUT_ORDER)
 
-    command("run", _run).add_argument("--parquet", required=True, help=_PARQUET_HELP)
+    run = command("run", _run)
+    run.add_argument("--parquet", required=True, help=_PARQUET_HELP)
+    run.add_argument("--quick", action="store_true", help="fit much smaller models")
     return parser

@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 
 RULE_MEASURES = ("claims", "admissions", "reimbursed", "deductible", "claim_days", "stay_days")
 
-_MAX_LOGGED = 100
 _MAX_BROADCAST_RULES = 10_000
 
 
@@ -52,7 +51,7 @@ class RuleModels:
     def usable(cls, saved: DataFrame) -> RuleModels:
         """Log and skip the rules without a threshold or a known measure. None left is an error."""
         complete = flag(F.col("Measure").isin(*RULE_MEASURES) & F.col("Threshold").isNotNull())
-        for rule in saved.where(complete == 0).orderBy("Model").take(_MAX_LOGGED):
+        for rule in saved.where(complete == 0).toLocalIterator():
             log.warning("Skipping model %s: %s over %s", rule.Model, rule.Measure, rule.Threshold)
         rules = saved.where(complete == 1).select("Model", "Measure", "Threshold")
         count = rules.count()
@@ -65,10 +64,15 @@ class RuleModels:
         pairs = ", ".join(f"'{name}', {name}" for name in RULE_MEASURES)
         measured = totals.selectExpr("*", f"explode(map({pairs})) AS (Measure, total)")
         over = flag(F.col("total") > F.col("Threshold"))
-        rules = F.broadcast(self.rules) if self.count <= _MAX_BROADCAST_RULES else self.rules
-        return lookup(measured, rules, ["Measure"]).select(
-            "Provider", *carry, "Model", "total", over.alias("flag")
-        )
+        if self.count <= _MAX_BROADCAST_RULES:
+            judged = lookup(measured, F.broadcast(self.rules), ["Measure"])
+        else:
+            # There are only six measures, so providers are spread and the rules copied to them.
+            salts = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            copies = self.rules.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+            spread = measured.withColumn("_salt", F.pmod(F.hash("Provider"), salts))
+            judged = lookup(spread, copies, ["Measure", "_salt"])
+        return judged.select("Provider", *carry, "Model", "total", over.alias("flag"))
 
     def votes(self, totals: DataFrame, *carry: str) -> DataFrame:
         """Per provider: how many models flag it, which ones, and the majority verdict."""

@@ -17,6 +17,8 @@ from claimsieve.storage import checkpoint
 
 WEIGHT = "weight"
 
+PARTITIONS_SETTING = "spark.claimsieve.trainingPartitions"
+
 # Learners make hundreds of short passes, so partitions must be large enough to be worth a task.
 # Smaller ones are used until there are enough to keep a few cores busy.
 _ROWS_PER_PARTITION = 25_000
@@ -28,10 +30,13 @@ def lay_out(rows: DataFrame, row_count: int) -> DataFrame:
     """Store placed rows in partitions, and an order, that depend on the rows alone.
 
     Seeded learners draw per partition and in row order, so this makes them independent of how the
-    input was partitioned, of the cluster's size, and of which tasks had to run again.
+    input was partitioned, of the cluster's size, and of which tasks had to run again. The number
+    of partitions follows the number of rows, unless `spark.claimsieve.trainingPartitions` sets it.
+    Another number gives other draws, as another seed would.
     """
     small = min(_MAX_SMALL_PARTITIONS, math.ceil(row_count / _ROWS_PER_SMALL_PARTITION))
-    partitions = max(2, small, math.ceil(row_count / _ROWS_PER_PARTITION))
+    by_size = max(2, small, math.ceil(row_count / _ROWS_PER_PARTITION))
+    partitions = int(rows.sparkSession.conf.get(PARTITIONS_SETTING, str(by_size)))
     return checkpoint(rows.repartition(partitions, PLACE).sortWithinPartitions(PLACE, LABEL))
 
 

@@ -6,12 +6,17 @@ which only decides the route that rows take and never which rows there are.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.functions.columns import quoted
+
+log = logging.getLogger(__name__)
+
 HOT_KEY_ROWS_SETTING = "spark.claimsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -47,7 +52,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     when `table` is an aggregate over the same keys.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(aliases[key])}" for key in keys))
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
@@ -64,7 +69,7 @@ def salted_lookup(
     much alike. Finding the keys takes a pass over `rows`, or over `sample_from` where that has the
     same keys and is cheaper to read. It is skipped for streams and when Spark will broadcast.
     """
-    if rows.isStreaming or _will_be_broadcast(table):
+    if rows.isStreaming or will_be_broadcast(table):
         return lookup(rows, table, keys, how)
     is_hot = _hot_key_test(rows if sample_from is None else sample_from, keys)
     if is_hot is None:
@@ -87,14 +92,21 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
     """
     is_hot = _hot_key_test(rows, keys)
     if is_hot is None:
-        return HotSplit(rows.repartition(*keys), None)
-    return HotSplit(rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+        return HotSplit(rows.repartition(*map(quoted, keys)), None)
+    return HotSplit(rows.where(~is_hot).repartition(*map(quoted, keys)), rows.where(is_hot))
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table to be small enough to broadcast."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*map(quoted, keys))
     largest = (
         rows.select(digest.alias("digest"))
         .sample(fraction, seed=0)
@@ -104,10 +116,6 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
+    if len(largest) == MAX_HOT_KEYS:
+        log.warning("Only the %d largest keys of %s are spread over tasks", MAX_HOT_KEYS, keys)
     return digest.isin([row.digest for row in largest]) if largest else None
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit

@@ -14,11 +14,11 @@ from claimsieve.schema import LAYOUTS, MissingColumnError, TableLayout
 from claimsieve.sources.csv_delivery import ORIGIN, has_keys, names_by_kind
 from claimsieve.sources.csv_files import value_census
 from claimsieve.sources.csv_lines import data_lines, field_positions, fits_header, headers
+from claimsieve.storage import write_table
 
 log = logging.getLogger(__name__)
 
 _FILE = ["file_id", "file_kind"]
-_FILES_NAMED_IN_LOG = 20
 
 
 def check_headers(lines: DataFrame, layouts: Sequence[TableLayout] = LAYOUTS) -> DataFrame:
@@ -68,19 +68,18 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return census.fillna({"inferred_type": "double"}).fillna(0)
 
 
-def coerce_numbers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def coerce_numbers(lines: DataFrame, columns: Sequence[str], refused_path: str) -> DataFrame:
     """Each line's `Provider`, with the named columns read as numbers and 0 where that fails.
 
-    Files without a `Provider` column are refused and logged. If that leaves none, this raises.
+    Files without a `Provider` column are refused, and listed in a Parquet table at `refused_path`.
+    If that leaves none, this raises.
     """
     names_provider = F.array_contains("header", "Provider")
     accepted = headers(lines).where(names_provider)
-    refused = _files(lines).where(~names_provider).orderBy("file_id").take(_FILES_NAMED_IN_LOG)
-    if refused:
-        listed = ", ".join(str(file.file_id) for file in refused)
+    if refused := write_table(_files(lines).where(~names_provider), refused_path).count():
         if accepted.isEmpty():
-            raise MissingColumnError(f"No file has a column Provider; see file {listed}")
-        log.warning("Refused files without a column Provider, starting with: %s", listed)
+            raise MissingColumnError(f"No file has a column Provider; see {refused_path}")
+        log.warning("Refused %d files without a column Provider; see %s", refused, refused_path)
 
     bound = accepted.withColumns(
         {

@@ -31,7 +31,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts and codes of uploaded claims as a model would see them: numbers, or 0."""
     claims = _lines(spark, data_dir).where(F.col("file_kind").isin(INPATIENT.kind, OUTPATIENT.kind))
-    return csv_audit.coerce_numbers(claims, CLAIM_AMOUNTS + CODE_KEYS)
+    refused_path = scratch_path(spark, "refused-files")
+    return csv_audit.coerce_numbers(claims, CLAIM_AMOUNTS + CODE_KEYS, refused_path)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

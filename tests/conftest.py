@@ -12,7 +12,7 @@ from claimsieve.features.encoding import STANDARD_LEVELS
 from claimsieve.features.provider import provider_features
 from claimsieve.features.table import FeatureTable
 from claimsieve.models.training_data import HoldOut
-from claimsieve.plans.full_run import fit_missing_models
+from claimsieve.plans.full_run import QUICK_MODELS, fit_missing_models
 from claimsieve.session import build_session
 from claimsieve.sources.tables import ClaimTables, read_tables
 from tests import samples
@@ -78,5 +78,5 @@ def split(features: FeatureTable) -> HoldOut:
 @pytest.fixture(scope="session")
 def models_dir(features: FeatureTable, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("models"))
-    fit_missing_models(features, folder)
+    fit_missing_models(features, folder, QUICK_MODELS)
     return folder

@@ -110,12 +110,16 @@ def test_text_becomes_a_number_or_zero(spark):
     assert found == {**numbers, **dict.fromkeys(others, 0)}
 
 
-def test_files_without_provider_are_reported_and_refused(faulty_lines, caplog):
-    claims = faulty_lines.where("file_kind IN ('ip', 'op')")
-    assert coerce_numbers(claims, ["ClaimID"]).select("file_id").distinct().collect() == [(1,)]
-    assert "Provider, starting with: 3, 4" in caplog.text
+def test_files_without_provider_are_all_reported_and_refused(spark, caplog, tmp_path):
+    files = FAULTY_FILES + 23 * [("ip", ["ClaimID", "C1"])]
+    claims = spark.createDataFrame(lines_table(files)).where("file_kind IN ('ip', 'op')")
+    coerced = coerce_numbers(claims, ["ClaimID"], str(tmp_path))
+    assert coerced.select("file_id").distinct().collect() == [(1,)]
+    assert "Refused 25 files" in caplog.text
+    refused = spark.read.parquet(str(tmp_path)).collect()
+    assert sorted(row.file_id for row in refused) == [3, 4, *range(8, 31)]
     with pytest.raises(MissingColumnError, match="Provider"):
-        coerce_numbers(claims.where("file_kind = 'ip'"), ["ClaimID"])
+        coerce_numbers(claims.where("file_kind = 'ip'"), ["ClaimID"], str(tmp_path))
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):

@@ -13,7 +13,7 @@ from claimsieve import cli
 from claimsieve.features.files import FeatureFiles, read_labelled_features, write_feature_files
 from claimsieve.models import classifiers
 from claimsieve.models.evaluation import evaluate
-from claimsieve.models.rules import RuleModels
+from claimsieve.models.rules import RuleModels, provider_totals
 from claimsieve.models.store import NoModelError, load_models
 from claimsieve.plans import scoring
 from claimsieve.plans.feature_store import FeatureStore
@@ -91,6 +91,20 @@ def test_scoring_needs_a_model(spark, odd_dir, tmp_path, caplog):
     assert "no_measure" in caplog.text and "no_threshold" in caplog.text
 
 
+def test_every_skipped_rule_is_logged(spark, caplog):
+    saved = spark.range(151).selectExpr(
+        "concat('rule', id) AS Model", "if(id = 0, 'claims', 'typo') AS Measure", "id AS Threshold"
+    )
+    assert RuleModels.usable(saved).count == 1
+    assert caplog.text.count("Skipping model rule") == 150
+
+
+def test_too_many_rules_to_broadcast_flag_alike(spark, odd_dir, odd_tables):
+    rules = RuleModels.usable(read_table(spark, odd_dir, "rule_models"))
+    totals = provider_totals(odd_tables.claims)
+    assert_same_rows(replace(rules, count=10**6).flags(totals), rules.flags(totals))
+
+
 def test_a_failed_run_keeps_the_earlier_predictions(odd_tables, models_dir, tmp_path, caplog):
     scoring.score_tables(odd_tables, models_dir, str(tmp_path))
     before = sorted((tmp_path / "predictions").iterdir())
@@ -135,7 +149,7 @@ def test_a_restart_redoes_only_what_was_incomplete(odd_tables, tmp_path):
 
     no_claims = replace(odd_tables, claims=odd_tables.claims.limit(0))
     resumed = run_all(no_claims, str(work), {**QUICK_MODELS, "model1": stop, "model3": stop})
-    uninterrupted = run_all(odd_tables, f"{tmp_path}/whole")
+    uninterrupted = run_all(odd_tables, f"{tmp_path}/whole", QUICK_MODELS)
     assert_same_rows(resumed.drop("Run_Timestamp"), uninterrupted.drop("Run_Timestamp"))
     assert_same_rows(run_all(no_claims, str(work), dict.fromkeys(QUICK_MODELS, stop)), resumed)
 
@@ -206,7 +220,7 @@ def test_the_command_line_encodes_a_batch_with_saved_levels(spark, tiny_dir, odd
 
 def test_the_command_line_runs_refreshes_and_scores_parquet(spark, odd_dir, odd_features, tmp_path):
     folders = ["--parquet", odd_dir, "--out"]
-    cli.main(["run", *folders, f"{tmp_path}/run"])
+    cli.main(["run", "--quick", *folders, f"{tmp_path}/run"])
     cli.main(["refresh", "--delivery", "first", *folders, f"{tmp_path}/store"])
     cli.main(["score", "--models", f"{tmp_path}/run/models", *folders, str(tmp_path)])
     assert_same_rows(FeatureStore(spark, f"{tmp_path}/store").read().long(), odd_features.long())

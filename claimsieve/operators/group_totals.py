@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import all_present, quoted
-from claimsieve.operators.skew import salted_lookup, split_hot_keys
+from claimsieve.operators.skew import lookup, salted_lookup, split_hot_keys, will_be_broadcast
 from claimsieve.session import map_concurrently
 from claimsieve.storage import materialize
 
@@ -22,7 +22,7 @@ Grouping = tuple[str, ...]
 
 
 class GroupTotal(NamedTuple):
-    """A column `name` with the sum of `measure` over all rows that share the text `keys`."""
+    """A column `name` with the sum of `measure` over all rows that share the `keys`."""
 
     name: str
     keys: Grouping
@@ -31,13 +31,13 @@ class GroupTotal(NamedTuple):
 
 def member_keys(groupings: Sequence[Grouping]) -> list[str]:
     """The columns of `memberships` that identify a group."""
-    return ["grouping", *(f"key_{part}" for part in range(max(map(len, groupings))))]
+    return ["grouping", *(f"key_{part}" for part in range(max(1, *map(len, groupings))))]
 
 
 def memberships(rows: DataFrame, groupings: Sequence[Grouping], carry: Sequence[str]) -> DataFrame:
     """One row per input row and grouping whose keys are all present on that row.
 
-    Returns the `carry` columns, the grouping's position and its key values (`member_keys`).
+    Returns the `carry` columns, the grouping's position and its keys as text (`member_keys`).
     """
     columns = list(dict.fromkeys(name for keys in groupings for name in keys))
     _, *parts = member_keys(groupings)
@@ -50,8 +50,10 @@ def memberships(rows: DataFrame, groupings: Sequence[Grouping], carry: Sequence[
         return ", ".join(map(str, found + [0] * (len(parts) - len(keys))))
 
     table = ", ".join(f"struct({no}, {positions(keys)})" for no, keys in enumerate(groupings))
+    texts = ", ".join(["''", *(f"string({quoted(name)})" for name in columns)])
+    carry = [quoted(name) for name in carry]
     return (
-        rows.selectExpr(*carry, f"explode(array(array('', {', '.join(columns)}))) AS _values")
+        rows.selectExpr(*carry, f"explode(array(array({texts}))) AS _values")
         .selectExpr("*", f"inline(array({table})) AS (grouping, {', '.join(parts)})")
         .selectExpr(*carry, "grouping", *(f"_values[{part}] AS {part}" for part in parts))
         .where(all_present(parts))
@@ -63,12 +65,12 @@ def attach_totals(
 ) -> DataFrame:
     """The `keep` columns of every row, with the totals of its groups; 0 where it has no group.
 
-    The totals of one family are computed together, so they should use the same measures.
+    The totals of one family are computed together, so they should use the same measures. Totals of
+    a measure that the rows do not have are skipped.
     """
+    families = [present for family in families if (present := _present(rows, family))]
     wanted = [total for family in families for total in family]
-    # Row ids are stored before use, so that a recomputed task cannot number its rows differently.
-    row_id = "monotonically_increasing_id() AS _row"
-    numbered = materialize(rows.selectExpr(*_needed(keep, wanted), row_id))
+    numbered = _numbered(rows, keep, wanted)
     result = numbered.selectExpr(*map(quoted, keep), "_row")
     for family in families:
         result = result.join(_totals_per_row(numbered, family), "_row", "left")
@@ -79,28 +81,42 @@ def lookup_totals(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTo
     """The same result as `attach_totals`, by one join per grouping. This suits a few groupings.
 
     The totals are stored first, so Spark knows their sizes and broadcasts the small ones. For
-    codes that is all of them, and the rows are not shuffled at all.
+    codes that is all of them, and the rows are not shuffled at all. A large table meets only the
+    ids and keys of the rows that have its keys, so whole rows are shuffled once at most.
     """
+    wanted = _present(rows, wanted)
     groupings = list(dict.fromkeys(total.keys for total in wanted))
-    stored = materialize(rows.selectExpr(*_needed(keep, wanted)))
+    stored = _numbered(rows, keep, wanted)
 
     def totals_of(keys: Grouping) -> DataFrame:
-        sums = (F.expr(f"sum({t.measure}) AS {t.name}") for t in wanted if t.keys == keys)
-        return materialize(stored.where(all_present(keys)).groupBy(*keys).agg(*sums))
+        sums = (F.sum(quoted(t.measure)).alias(t.name) for t in wanted if t.keys == keys)
+        return materialize(stored.where(all_present(keys)).groupBy(*map(quoted, keys)).agg(*sums))
 
+    tables = dict(zip(groupings, map_concurrently(rows.sparkSession, totals_of, groupings)))
+    small = [keys for keys in groupings if will_be_broadcast(tables[keys])]
     result = stored
-    for keys, totals in zip(groupings, map_concurrently(rows.sparkSession, totals_of, groupings)):
-        result = salted_lookup(result, totals, keys, "left", sample_from=stored)
+    for keys in (keys for keys in groupings if keys not in small):
+        members = stored.where(all_present(keys)).select("_row", *map(quoted, keys))
+        found = salted_lookup(members, tables[keys], keys).drop(*keys)
+        result = result.join(found, "_row", "left")
+    for keys in small:
+        result = lookup(result, tables[keys], keys, "left")
     return _zero_filled(result, keep, wanted)
 
 
-def _needed(keep: Sequence[str], wanted: Sequence[GroupTotal]) -> list[str]:
+def _present(rows: DataFrame, wanted: Sequence[GroupTotal]) -> list[GroupTotal]:
+    return [total for total in wanted if total.measure in rows.columns]
+
+
+def _numbered(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTotal]) -> DataFrame:
+    """Row ids are stored before use, so that a recomputed task cannot number rows differently."""
     inputs = (name for total in wanted for name in (*total.keys, total.measure))
-    return [quoted(name) for name in dict.fromkeys([*keep, *inputs])]
+    needed = map(quoted, dict.fromkeys([*keep, *inputs]))
+    return materialize(rows.selectExpr(*needed, "monotonically_increasing_id() AS _row"))
 
 
 def _zero_filled(rows: DataFrame, keep: Sequence[str], wanted: Sequence[GroupTotal]) -> DataFrame:
-    values = (f"coalesce({total.name}, 0) AS {total.name}" for total in wanted)
+    values = (f"coalesce({quoted(total.name)}, 0) AS {quoted(total.name)}" for total in wanted)
     return rows.selectExpr(*map(quoted, keep), *values)
 
 
@@ -116,24 +132,27 @@ def _totals_per_row(numbered: DataFrame, family: Sequence[GroupTotal]) -> DataFr
     common = [key for key in groupings[0] if all(key in keys for keys in groupings)]
     further = [tuple(key for key in keys if key not in common) for keys in groupings]
     group = [*common, *member_keys(further)]
+    by_group = [quoted(name) for name in group]
+    sums = {name: F.sum(quoted(name)) for name in measures}
 
     def in_place(rows: DataFrame) -> DataFrame:
         # With the hash in front, sorting compares numbers and hardly ever text.
-        same_group = Window.partitionBy(F.xxhash64(*group), *group)
+        same_group = Window.partitionBy(F.xxhash64(*by_group), *by_group)
         members = memberships(rows, further, [*common, "_row", *measures])
-        return members.withColumns({name: F.sum(name).over(same_group) for name in measures})
+        return members.withColumns({name: sums[name].over(same_group) for name in measures})
 
     def shuffled(rows: DataFrame) -> DataFrame:
         members = memberships(rows, further, [*common, "_row", *measures])
-        totals = members.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
+        totals = members.groupBy(*by_group).agg(*(sums[name].alias(name) for name in measures))
         return salted_lookup(members.drop(*measures), totals, group).repartition("_row")
 
     def fold(members: DataFrame) -> DataFrame:
         columns = (
-            F.expr(f"max(if(grouping = {groupings.index(keys)}, {measure}, NULL)) AS {name}")
-            for name, keys, measure in family
+            f"max(if(grouping = {groupings.index(keys)}, {quoted(value)}, NULL)) AS {quoted(name)}"
+            for name, keys, value in family
         )
-        return members.groupBy("_row", *common).agg(*columns).drop(*common)
+        per_row = members.groupBy("_row", *map(quoted, common))
+        return per_row.agg(*map(F.expr, columns)).drop(*common)
 
     if not common:
         return fold(shuffled(numbered))

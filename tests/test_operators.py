@@ -12,6 +12,7 @@ from claimsieve.models.oversampling import APPROXIMATE
 from claimsieve.models.scaling import Standardizer
 from claimsieve.operators import skew
 from claimsieve.operators.components import connected_components
+from claimsieve.operators.group_totals import GroupTotal, attach_totals, lookup_totals
 from claimsieve.operators.neighbours import ExactSearch, nearest_neighbours
 from claimsieve.operators.projection_forest import ForestSearch
 from claimsieve.operators.ranking import running_sums
@@ -66,6 +67,21 @@ def test_only_hot_keys_are_set_apart(spark):
     assert ordinary.count() == 60_000
 
 
+@pytest.mark.parametrize("with_totals", [attach_totals, lookup_totals])
+def test_totals_take_numeric_keys_and_any_names_and_skip_absent_measures(spark, with_totals):
+    values = [(1, 7, 0.5, 10), (2, 7, 0.5, 20), (3, 7, 2.0, 40), (4, None, 2.0, 80)]
+    rows = spark.createDataFrame(values, "id int, `area no.` int, `dose?` double, `paid $` int")
+    wanted = [
+        GroupTotal("by area", ("area no.",), "paid $"),
+        GroupTotal("by both", ("area no.", "dose?"), "paid $"),
+        GroupTotal("never", ("dose?",), "absent"),
+    ]
+    with settings(spark, NO_BROADCAST):
+        found = with_totals(rows, ["id"], wanted)
+        assert found.columns == ["id", "by area", "by both"]
+        assert sorted(found.collect()) == [(1, 70, 30), (2, 70, 30), (3, 70, 40), (4, 0, 0)]
+
+
 def test_running_sums_continue_across_ranges(spark):
     draw = random.Random(1)
     rows = sorted((draw.choice("aaab"), number, draw.randint(-9, 9)) for number in range(500))

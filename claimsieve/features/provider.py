@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +41,61 @@ from claimsieve.functions.claims import fraud_flag, renal_flag
 from claimsieve.functions.columns import quoted, total
 from claimsieve.operators.group_totals import Grouping, member_keys, memberships
 from claimsieve.operators.skew import lookup, split_hot_keys
-from claimsieve.schema import ANNUAL_AMOUNTS, LABEL, PHYSICIAN_ROLES
+from claimsieve.schema import ANNUAL_AMOUNTS, BENEFICIARY, INPATIENT, LABEL, LABELS, PHYSICIAN_ROLES
 from claimsieve.sources.tables import ClaimTables
-from claimsieve.storage import checkpoint
+from claimsieve.storage import materialize
 
 # Numbers are added as whole hundredths held in doubles. That cannot overflow, and it is exact,
 # cents included, and so independent of row order, up to some 90 trillion.
 _HUNDREDTHS = 100
 
+# Group totals times group sizes outgrow that, so their high and low parts are added separately.
+_LOW_PART = 2**26
+
+# Further input columns go by this prefix and their name in hex, which no other column can have.
+_FURTHER = "_further_"
+
 _DURATIONS = ("Claim_Duration", "Admitted_Duration")
 _SHARED_GROUPINGS = [(key,) for key in SHARED_KEYS]
 _PATIENT_GROUPINGS = [count.keys[len(PATIENT) :] for count in catalog.PATIENT_COUNTS]
 _SHARED_GROUP = member_keys(_SHARED_GROUPINGS)
 
 
+class GroupSums(NamedTuple):
+    """What a set of claims adds to its groups.
+
+    `shares` has each provider's claims in each group of a shared key, `totals` the measures of
+    those groups over all providers, and `repeats` the providers' `patient_repeats`.
+    """
+
+    shares: DataFrame
+    totals: DataFrame
+    repeats: DataFrame
+
+    @classmethod
+    def of(cls, inputs: DataFrame, batch: Sequence[str] = ()) -> GroupSums:
+        """Unfold stored `feature_inputs`. Each of the three reads only the columns it needs."""
+        owner, measures = [*batch, "Provider"], (COUNTED, *MEASURES)
+        by_provider = split_hot_keys(inputs.where("Provider IS NOT NULL"), owner)
+        totals = (
+            memberships(inputs, _SHARED_GROUPINGS, [*batch, "persons", "listings", *measures])
+            .groupBy(*batch, *_SHARED_GROUP)
+            .agg(*(joined_total(name).alias(name) for name in measures))
+        )
+        shares = _group_sizes(by_provider.parts, owner, _SHARED_GROUPINGS)
+        return cls(shares, totals, patient_repeats(by_provider.parts_by([*owner, "BeneID"]), owner))
+
+    def merged(self) -> GroupSums:
+        """The sums of one batch whose tables hold the rows of several sets of claims."""
+
+        def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            summed = (name for name in rows.columns if name not in keys)
+            return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
+
+        shares = add_up(self.shares, ["Provider", *_SHARED_GROUP])
+        return self._replace(shares=shares, totals=add_up(self.totals, _SHARED_GROUP))
+
+
 def provider_features(
     tables: ClaimTables, levels: Levels | None = None, batch: Sequence[str] = ()
 ) -> FeatureTable:
@@ -63,11 +105,13 @@ def provider_features(
     are learned from the claims unless `levels` supplies them. `batch` names claim columns that
     divide the claims into independent batches, which are all computed in the same pass.
     """
-    return summarise(checkpoint(feature_inputs(tables, batch)), tables, levels, batch)
+    inputs = materialize(feature_inputs(tables, batch))
+    return summarise(inputs, GroupSums.of(inputs, batch), tables, levels, batch)
 
 
 def feature_inputs(tables: ClaimTables, batch: Sequence[str] = ()) -> DataFrame:
     """Weighted claims, reduced to what the features need. No row depends on another claim."""
+    tables = _with_reserved_names(tables, batch)
     claims = weighted_claims(tables)
     numbers = (*_claim_numbers(tables, batch), *_DURATIONS, *ANNUAL_AMOUNTS)
     return claims.selectExpr(
@@ -84,16 +128,13 @@ def feature_inputs(tables: ClaimTables, batch: Sequence[str] = ()) -> DataFrame:
 
 def summarise(
     inputs: DataFrame,
+    sums: GroupSums,
     tables: ClaimTables,
     levels: Levels | None,
     batch: Sequence[str] = (),
-    repeats: DataFrame | None = None,
 ) -> FeatureTable:
-    """Provider features from stored `feature_inputs`, with the persons and verdicts of `tables`.
-
-    `repeats` may supply rows that add up to the claims' `patient_repeats`, the costliest part.
-    """
-    owner = [*batch, "Provider"]
+    """Provider features from stored `feature_inputs`, with the persons and verdicts of `tables`."""
+    owner, tables = [*batch, "Provider"], _with_reserved_names(tables, batch)
     claim_numbers = _claim_numbers(tables, batch)
     patient_numbers = input_numbers(tables.beneficiary)
     patients = aged_patients(inputs, tables.beneficiary, batch)
@@ -107,11 +148,8 @@ def summarise(
         batch,
     )
 
-    by_provider = split_hot_keys(inputs.where("Provider IS NOT NULL"), owner)
-    shared = _shared_totals(inputs, by_provider.parts, batch)
-    if repeats is None:
-        repeats = patient_repeats(by_provider.parts_by([*owner, "BeneID"]), owner)
-    within_patients = _map_per_provider(repeats, owner, "sum(repeats)", "_patient")
+    shared = _shared_totals(sums, batch)
+    within_patients = _map_per_provider(sums.repeats, owner, "sum(repeats)", "_patient")
     totals = plain_sums.join(shared, owner, "left").join(within_patients, owner, "left")
 
     blocks = _feature_blocks([*claim_numbers, *patient_numbers], list(dummies(levels)))
@@ -122,15 +160,38 @@ def summarise(
         levels=levels,
     )
     if tables.labels is None:
-        return table.with_rows(table.rows.drop("_claims"))
-    return _per_label(table, tables.labels, owner)
+        table = table.with_rows(table.rows.drop("_claims"))
+    else:
+        table = _per_label(table, tables.labels, owner)
+    names = tuple(map(_given_name, table.names))
+    return replace(table, names=names).select(list(dict.fromkeys(names)))
 
 
 def patient_repeats(parts: Iterable[DataFrame], owner: Sequence[str]) -> DataFrame:
-    """For every group within one provider's patient, the group sizes of its claims added up."""
+    """For each kind of group within one provider's patient, the claims' group sizes added up."""
     with_patient = [part.where("BeneID IS NOT NULL") for part in parts]
     sizes = _group_sizes(with_patient, [*owner, "BeneID"], _PATIENT_GROUPINGS)
-    return sizes.selectExpr(*owner, "grouping", "members * counted AS repeats")
+    return sizes.groupBy(*owner, "grouping").agg(F.expr("sum(members * counted) AS repeats"))
+
+
+def _with_reserved_names(tables: ClaimTables, batch: Sequence[str]) -> ClaimTables:
+    """The tables with their further numbers renamed, and without any other further columns."""
+
+    def renamed(rows: DataFrame, kind: str, known: Iterable[str]) -> DataFrame:
+        kept = [name for name in rows.columns if name in known]
+        further = (name for name in input_numbers(rows) if name not in known)
+        aliases = (f"{quoted(name)} AS {_FURTHER}{kind}_{name.encode().hex()}" for name in further)
+        return rows.selectExpr(*kept, *aliases)
+
+    return ClaimTables(
+        renamed(tables.claims, INPATIENT.kind, [*INPATIENT.columns, "Admitted", *batch]),
+        renamed(tables.beneficiary, BENEFICIARY.kind, BENEFICIARY.columns),
+        None if tables.labels is None else renamed(tables.labels, LABELS.kind, LABELS.columns),
+    )
+
+
+def _given_name(name: str) -> str:
+    return bytes.fromhex(name.rpartition("_")[2]).decode() if name.startswith(_FURTHER) else name
 
 
 def _claim_numbers(tables: ClaimTables, batch: Sequence[str]) -> list[str]:
@@ -159,30 +220,25 @@ def _patient_values(rows: DataFrame, numbers: Sequence[str], levels: Levels) ->
     }
 
 
-def _shared_totals(
-    inputs: DataFrame, parts: Iterable[DataFrame], batch: Sequence[str]
-) -> DataFrame:
+def _shared_totals(sums: GroupSums, batch: Sequence[str]) -> DataFrame:
     """Per provider, a map from each shared key to what the provider's claims draw from its groups.
 
     An entry holds how many claims fill the key and with how many different values, the summed
     sizes of their groups within the provider and over all providers, and the summed totals.
     """
     owner, group = [*batch, "Provider"], [*batch, *_SHARED_GROUP]
-    measures = (COUNTED, *MEASURES)
-    group_totals = (
-        memberships(inputs, _SHARED_GROUPINGS, [*batch, "persons", "listings", *measures])
-        .groupBy(*group)
-        .agg(*(joined_total(name).alias(name) for name in measures))
+    highs = {name: f"rint({name} / {_LOW_PART}) * {_LOW_PART}" for name in MEASURES}
+    drawn = ", ".join(
+        f"(sum(members * {high}) + sum(members * ({name} - {high}))) / {_HUNDREDTHS}"
+        for name, high in highs.items()
     )
-    sums = ", ".join(f"sum(members * {name}) / {_HUNDREDTHS}" for name in MEASURES)
     entry = f"""struct(
         sum(members) AS filled,
         count(*) AS variety,
         sum(members * counted) AS repeats,
         sum(members * {COUNTED}) AS workload,
-        array({sums}) AS sums)"""
-    shares = _group_sizes(parts, owner, _SHARED_GROUPINGS)
-    return _map_per_provider(lookup(shares, group_totals, group), owner, entry, "_shared")
+        array({drawn}) AS sums)"""
+    return _map_per_provider(lookup(sums.shares, sums.totals, group), owner, entry, "_shared")
 
 
 def _group_sizes(

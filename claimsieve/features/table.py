@@ -53,6 +53,17 @@ class FeatureTable:
             raise MissingColumnError(f"The feature table has no column {', '.join(absent)}")
         return [known[name] for name in names]
 
+    def select(self, names: Sequence[str]) -> FeatureTable:
+        """Only the named features, in that order. Features that share a name are added up."""
+        if tuple(names) == self.names:
+            return self
+        self.positions(names)
+        places = ([str(no) for no, own in enumerate(self.names) if own == name] for name in names)
+        lists = ", ".join(f"array({', '.join(numbers)})" for numbers in places)
+        added = f"places -> aggregate(places, 0D, (total, no) -> total + {FEATURES}[no])"
+        rows = self.rows.withColumn(FEATURES, F.expr(f"transform(array({lists}), {added})"))
+        return replace(self, rows=rows, names=tuple(names))
+
     def wide(self) -> DataFrame:
         """One column per feature."""
         columns = (f"{FEATURES}[{no}] AS {quoted(name)}" for no, name in enumerate(self.names))

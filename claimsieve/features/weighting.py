@@ -26,17 +26,18 @@ def weighted_claims(tables: ClaimTables) -> DataFrame:
     The annual amounts are those of all matched persons added up. Without verdicts, every provider
     counts as listed once.
     """
+    claims = tables.claims.drop("persons", "listings", "fraud_listings")
     persons = tables.beneficiary.groupBy("BeneID").agg(
         F.count("*").alias("persons"), *(F.sum(name).alias(name) for name in ANNUAL_AMOUNTS)
     )
     if tables.labels is None:
-        joined = join_claims(ClaimTables(tables.claims, persons))
+        joined = join_claims(ClaimTables(claims, persons))
         joined = joined.selectExpr("*", "1L AS listings", "0L AS fraud_listings")
     else:
         listed = tables.labels.groupBy("Provider").agg(
             F.count("*").alias("listings"), F.sum(fraud_flag()).alias("fraud_listings")
         )
-        joined = join_claims(ClaimTables(tables.claims, persons, listed))
+        joined = join_claims(ClaimTables(claims, persons, listed))
     return joined.withColumns(claim_measures())
 
 
@@ -54,7 +55,8 @@ def aged_patients(
         F.expr("bigint(sum(listings)) AS joined_claims"),
         F.expr("bigint(sum(listings * Admitted)) AS joined_stays"),
     )
-    return with_ages(salted_lookup(beneficiary, billed, ["BeneID"]), batch)
+    persons = beneficiary.drop("joined_claims", "joined_stays")
+    return with_ages(salted_lookup(persons, billed, ["BeneID"]), batch)
 
 
 def sums_per_listing(

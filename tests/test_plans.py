@@ -3,7 +3,7 @@
 import re
 
 from claimsieve.features.encoding import STANDARD_LEVELS
-from claimsieve.features.provider import provider_features
+from claimsieve.features.provider import feature_inputs, provider_features
 from claimsieve.features.queries import patient_physician_counts, procedure_sums
 from claimsieve.reports.queries import top_provider_diagnoses
 from tests.support import NO_BROADCAST, executed_plan, settings
@@ -22,6 +22,14 @@ def test_provider_features_need_no_window_and_shuffle_no_patient_group(spark, od
     assert not any("key_1" in keys for keys in shuffle_keys(plan))
 
 
+def test_no_pass_over_the_stored_claims_reads_all_their_columns(spark, odd_tables):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        plan = executed_plan(provider_features(odd_tables, STANDARD_LEVELS).rows)
+    schemas = re.findall(r"/table-.*ReadSchema: struct<(.*)>", plan)
+    widths = [len(schema.split(",")) for schema in schemas]
+    assert min(widths) <= 3 and max(widths) < len(feature_inputs(odd_tables).columns)
+
+
 def test_42_counts_per_claim_take_three_shuffles(spark, odd_dir):
     with settings(spark, NO_BROADCAST):
         keys = shuffle_keys(executed_plan(patient_physician_counts(spark, odd_dir)))

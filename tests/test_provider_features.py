@@ -3,13 +3,14 @@
 import csv
 from dataclasses import replace
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimsieve.features import encoding
+from claimsieve.features import catalog, encoding
 from claimsieve.features.claim_level import provider_values
 from claimsieve.features.encoding import STANDARD_LEVELS
 from claimsieve.features.files import (
@@ -152,6 +153,46 @@ def test_further_numeric_columns_of_any_input_are_summed(tables):
     assert "Note" not in found
 
 
+def test_further_columns_may_have_any_name_and_occur_in_several_inputs(tables):
+    names = ["persons", "listings", "grouping", "members", "age_tenths", "features", "birth_years"]
+    inputs = (tables.claims, tables.beneficiary, tables.labels)
+    extended = ClaimTables(
+        *(rows.withColumns(dict.fromkeys(names, F.lit(10**no))) for no, rows in enumerate(inputs))
+    )
+    found = columns_of(provider_features(extended))
+    assert found == columns_of(provider_features(tables)) | dict.fromkeys(names, [333, 111])
+    assert sorted(row.claims for row in provider_values(extended).collect()) == [1, 3]
+
+
+def test_the_groupings_are_those_that_the_feature_names_state():
+    roles = ["AttendingPhysician", "OtherPhysician", "OperatingPhysician"]
+    diagnoses = [f"ClmDiagnosisCode_{slot}" for slot in range(1, 11)]
+    procedures = [f"ClmProcedureCode_{slot}" for slot in (1, 2, 3)]
+    codes = diagnoses + procedures
+    splits = [[], *([key] for key in ["BeneID", *roles, "ClmAdmitDiagnosisCode", *codes])]
+    splits += [["BeneID", key] for key in roles + codes]
+    splits += [*product(["BeneID"], roles, codes), *product(["BeneID"], diagnoses, procedures)]
+    counts = {("_".join(["ClmCount", "Provider", *s]), ("Provider", *s)) for s in splits}
+    assert {total[:2] for total in catalog.PROVIDER_KEY_COUNTS + catalog.PATIENT_COUNTS} == counts
+
+    keys = dict(zip(["ATT_PHY", "OTH_PHY", "OPT_PHY"], roles), BENE="BeneID")
+    keys |= {"Claim_Admit_Diag_Code": "ClmAdmitDiagnosisCode", "Diag_GCode": "DiagnosisGroupCode"}
+    keys |= {f"Claim_DiagCode{slot}": key for slot, key in enumerate(diagnoses, 1)}
+    keys |= {f"Claim_ProcCode{slot}": key for slot, key in enumerate(procedures, 1)}
+    measures = """InscClaimAmtReimbursed DeductibleAmtPaid Admitted_Duration Claim_Duration
+        IPAnnualReimbursementAmt IPAnnualDeductibleAmt OPAnnualReimbursementAmt
+        OPAnnualDeductibleAmt""".split()
+    sums = {(f"{prefix}_{m}", (key,), m) for prefix, key in keys.items() for m in measures}
+    assert set(catalog.SHARED_SUMS) == sums
+
+
+def test_products_beyond_the_precision_of_doubles_are_rounded_only_once(spark):
+    paid = [10**11 + 7919 * number**2 for number in range(60)]
+    visits = [claim("C", "B1", "PRV1", 0, amount, 0, f"PHY{amount}") for amount in paid]
+    found = columns_of(provider_features(claim_tables(spark, PERSONS, [], 501 * visits, VERDICTS)))
+    assert found["ATT_PHY_InscClaimAmtReimbursed"] == [float(100 * 501**2 * sum(paid)) / 100]
+
+
 def test_keys_that_repeat_on_every_side_are_never_multiplied_out(tables):
     def copies(rows, condition):
         return rows.where(condition).selectExpr("*", "explode(sequence(1, 10000))").drop("col")

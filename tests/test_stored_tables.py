@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsieve import storage
+from claimsieve.features.provider import GroupSums, provider_features
 from claimsieve.operators.skew import HOT_KEY_ROWS_SETTING
-from claimsieve.plans.feature_store import FeatureStore
+from claimsieve.plans.feature_store import ChangedInputsError, FeatureStore
 from claimsieve.sources.keyed_table import REMOVED, KeyedTable
 from tests.support import NO_BROADCAST, assert_same_rows, settings
 
@@ -91,3 +92,20 @@ def test_deliveries_add_up_to_a_full_build(spark, odd_tables, odd_features, tmp_
     assert store.apply("nothing", delivery(month == 1))
     assert store.deliveries() == ["spring", "summer", "autumn", "nothing"]
     assert_same_rows(store.read().long(), odd_features.long())
+
+
+def test_a_changed_verdict_leaves_no_stale_row(spark, odd_tables, tmp_path, monkeypatch):
+    is_early = F.month("ReceivedAt") < 11
+    store = FeatureStore(spark, str(tmp_path))
+    store.apply("early", replace(odd_tables, claims=odd_tables.claims.where(is_early)))
+    overturned = replace(odd_tables, labels=odd_tables.labels.replace("No", "Yes"))
+    late = replace(overturned, claims=odd_tables.claims.where(~is_early))
+    with pytest.raises(ChangedInputsError):
+        store.apply("late", replace(late, beneficiary=late.beneficiary.distinct()))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(GroupSums, "of", unfold := Mock(wraps=GroupSums.of))
+        store.apply("late", late)
+    (unfolded,) = (call.args[0] for call in unfold.call_args_list)
+    assert unfolded.count() <= late.claims.count()
+    assert_same_rows(store.read().long(), provider_features(overturned, store.levels).long())

@@ -37,7 +37,7 @@ def claim_measures() -> dict[str, Column]:
 
 
 def measured_claims(tables: ClaimTables) -> DataFrame:
-    """Joined claims with the values that depend on no other claim. Works on streams too."""
+    """Joined claims with the values that depend on no other claim."""
     return join_claims(tables).withColumns({"DOB_Year": F.year("DOB"), **claim_measures()})
 
 

@@ -67,9 +67,9 @@ def salted_lookup(
 
     Adaptive execution judges skew in compressed bytes, and so overlooks a hot key whose rows are
     much alike. Finding the keys takes a pass over `rows`, or over `sample_from` where that has the
-    same keys and is cheaper to read. It is skipped for streams and when Spark will broadcast.
+    same keys and is cheaper to read. It is skipped when Spark will broadcast.
     """
-    if rows.isStreaming or will_be_broadcast(table):
+    if will_be_broadcast(table):
         return lookup(rows, table, keys, how)
     is_hot = _hot_key_test(rows if sample_from is None else sample_from, keys)
     if is_hot is None:

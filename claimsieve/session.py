@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,8 +44,12 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply `action` to every item from several threads, so that their Spark jobs overlap.
 
-    The threads inherit the caller's job group and tags: cancelling those cancels these jobs too.
+    The threads inherit the caller's scratch scope, job group and tags: cancelling those cancels
+    these jobs too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -8,11 +8,15 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex
+_SCOPE: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +39,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not file_system.exists(path):
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or run_folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths that a block makes as soon as it ends, for jobs that never exit."""
+    folder = scratch_path(spark, "scope")
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        remove_own(spark, folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -65,6 +81,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder. The caller must have made it itself, in this run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its file system spelt out, as Spark would resolve it."""
     file_system, path = _resolve(spark, location)

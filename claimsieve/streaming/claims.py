@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from claimsieve.schema import ANNUAL_AMOUNTS, CLAIM_AMOUNTS, CLAIM_IDS, LABEL
 from claimsieve.sources.keyed_table import VERSION, KeyedTable
 from claimsieve.sources.tables import ClaimTables
 from claimsieve.storage import write_table
-from claimsieve.streaming.runner import StreamingJob, append_rows, keep_current, writer
+from claimsieve.streaming.runner import StreamingJob, for_each_batch, keep_current
 
 LATE_AFTER_DAYS = 60
 
@@ -26,19 +27,18 @@ _SALTS = 64
 
 
 def append_enriched(tables: ClaimTables, folder: str, every: str | None = None) -> StreamingJob:
-    """Join streaming claims to fixed persons and verdicts, and append them to a Parquet table."""
-    enriched = measured_claims(tables).select(
-        *CLAIM_IDS,
-        "Admitted",
-        fraud_flag().alias(LABEL),
-        renal_flag().alias("RenalDiseaseIndicator"),
-        "DOB_Year",
-        *CLAIM_AMOUNTS,
-        *ANNUAL_AMOUNTS,
-        "Claim_Duration",
-        "Admitted_Duration",
-    )
-    return append_rows(enriched, folder, every)
+    """Join streaming claims to fixed persons and verdicts, and append them to `<folder>/rows`.
+
+    Each batch is joined as a table of its own, so that its hot providers can be found and spread.
+    It has its own partition, so a batch that is run again replaces its rows.
+    """
+    spark, path = tables.claims.sparkSession, f"{folder}/rows"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(_enriched(replace(tables, claims=batch)), f"{path}/batch={batch_id}")
+
+    query = for_each_batch(tables.claims, folder, every, store)
+    return StreamingJob(query, lambda: spark.read.parquet(path).drop("batch"))
 
 
 def keep_provider_totals(claims: DataFrame, folder: str, every: str | None = None) -> StreamingJob:
@@ -99,7 +99,7 @@ def keep_current_claims(claims: DataFrame, folder: str, every: str | None = None
         delivered = batch.where(has_id).withColumn("deliveries", F.lit(1))
         table.upsert(_current_versions(delivered, table.keys), batch_id)
 
-    return StreamingJob(writer(claims, folder, every).foreachBatch(store).start(), table.read)
+    return StreamingJob(for_each_batch(claims, folder, every, store), table.read)
 
 
 def version_summary(current_claims: DataFrame) -> DataFrame:
@@ -115,6 +115,20 @@ def version_summary(current_claims: DataFrame) -> DataFrame:
     )
 
 
+def _enriched(tables: ClaimTables) -> DataFrame:
+    return measured_claims(tables).select(
+        *CLAIM_IDS,
+        "Admitted",
+        fraud_flag().alias(LABEL),
+        renal_flag().alias("RenalDiseaseIndicator"),
+        "DOB_Year",
+        *CLAIM_AMOUNTS,
+        *ANNUAL_AMOUNTS,
+        "Claim_Duration",
+        "Admitted_Duration",
+    )
+
+
 def _current_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     handled = (*keys, *VERSION_ORDER, "deliveries", VERSION)
     others = (quoted(name) for name in rows.columns if name not in handled)

@@ -12,7 +12,7 @@ from claimsieve.schema import LAYOUTS
 from claimsieve.session import map_concurrently
 from claimsieve.sources.csv_delivery import CsvPaths, Delivery
 from claimsieve.sources.csv_lines import number_lines, scan_lines
-from claimsieve.streaming.runner import StreamingJob, file_reader, writer
+from claimsieve.streaming.runner import StreamingJob, file_reader, for_each_batch
 
 QUARANTINE = "rejected_lines"
 
@@ -41,7 +41,7 @@ def load_uploads(
         map_concurrently(batch.sparkSession, write, outputs)
 
     lines = scan_lines(file_reader(spark, files_per_batch), inboxes.by_kind())
-    query = writer(lines, folder, every).foreachBatch(store).start()
+    query = for_each_batch(lines, folder, every, store)
     return StreamingJob(query, lambda: upload_summary(spark, folder))
 
 

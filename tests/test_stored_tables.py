@@ -55,6 +55,18 @@ def test_rows_are_inserted_updated_and_removed_by_key(spark, tmp_path, max_versi
     assert dict(table.read().collect()) == {"b": 2, "c": 2}
 
 
+def test_small_changes_spare_the_large_version_and_superseded_ones_expire(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions=3, kept_commits=2)
+    large = spark.range(30_000).selectExpr("md5(string(id)) key", "0 value", f"false {REMOVED}")
+    table.upsert(large.union(changes(spark, ("gone", 0, False))), 0)
+    for version in range(1, 8):
+        change = ("gone", 0, True) if version == 1 else ("a", version, False)
+        table.upsert(changes(spark, change).coalesce(1), version)
+    assert table.read().where("length(key) < 32").collect() == [("a", 7)]
+    assert storage.list_names(spark, f"{tmp_path}/rows") == [f"_version={n}" for n in (0, 5, 6, 7)]
+    assert len(storage.list_names(spark, f"{tmp_path}/commits")) == 2
+
+
 def test_a_failed_update_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(FileNotFoundError):

@@ -10,16 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from claimsieve import storage
 from claimsieve.features.enrichment import join_claims
 from claimsieve.models.rules import provider_totals
 from claimsieve.models.store import load_models
 from claimsieve.models.voting import vote
+from claimsieve.operators.skew import HOT_KEY_ROWS_SETTING
 from claimsieve.schema import CLAIM_IDS, INPATIENT, OUTPATIENT
 from claimsieve.sources.keyed_table import KeyedTable
 from claimsieve.streaming import claims, uploads, verdicts
 from claimsieve.streaming.runner import claim_stream, parquet_stream
 from tests import samples
-from tests.support import assert_same_rows, settings
+from tests.support import NO_BROADCAST, assert_same_rows, settings
 
 CLAIM_LAYOUTS = (INPATIENT, OUTPATIENT)
 
@@ -102,6 +104,17 @@ def test_enrichment_appends_each_joined_claim_once(inbox, out, odd_tables):
     assert_same_rows(enriched.select(*CLAIM_IDS), join_claims(odd_tables).select(*CLAIM_IDS))
 
 
+def test_enrichment_spreads_a_hot_provider_without_broadcasts(spark, inbox, out):
+    persons = [{"BeneID": f"B{number}"} for number in range(600)]
+    fixed = samples.claim_tables(spark, persons, [], [], [{"Provider": "P1"}])
+    stream = inbox.deliver_visits(*(visit("C1", "P1", 1, 3) | person for person in persons))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, {**NO_BROADCAST, **unaided, HOT_KEY_ROWS_SETTING: "100"}):
+        enriched = claims.append_enriched(replace(fixed, claims=stream), out).result()
+    per_task = [rows for _, rows in enriched.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 600 and max(per_task) < 200
+
+
 def test_a_late_claim_updates_its_month(inbox, out):
     def months(*rows):
         return claims.keep_monthly_billing(inbox.deliver_visits(*rows), out).result().collect()
@@ -162,7 +175,7 @@ def test_streamed_features_score_like_a_batch(spark, features, models_dir, tmp_p
     assert_same_rows(predictions, vote(features, load_models(spark, models_dir)))
 
 
-def test_each_uploaded_file_is_loaded_once(spark, tmp_path, out, monkeypatch):
+def test_each_uploaded_file_is_loaded_once_and_leaves_no_scratch(spark, tmp_path, out, monkeypatch):
     write_all = uploads.map_concurrently
 
     def store_then_stop(*arguments):
@@ -170,6 +183,8 @@ def test_each_uploaded_file_is_loaded_once(spark, tmp_path, out, monkeypatch):
         raise RuntimeError("stopped")
 
     inboxes = samples.write_csv_delivery(tmp_path / "inbox")
+    scratch = storage.scratch_path(spark, "unused").rpartition("/")[0]
+    scratch_before = storage.list_names(spark, scratch)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(uploads, "map_concurrently", store_then_stop)
         uploads.load_uploads(spark, inboxes, out).result()
@@ -181,3 +196,4 @@ def test_each_uploaded_file_is_loaded_once(spark, tmp_path, out, monkeypatch):
     files = {row.file_id.split("inbox/")[1]: row[2:] for row in summary}
     assert files.pop("op/b.csv") == (2, 1, 2, Decimal("2.02"))
     assert [files[name][0] for name in sorted(files)] == list(map(len, samples.odd_rows()))
+    assert storage.list_names(spark, scratch) == scratch_before

@@ -7,21 +7,27 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from claimsieve.features.encoding import load_levels, save_levels
-from claimsieve.features.files import FeatureFiles
+from claimsieve.features.files import FeatureFiles, read_features
+from claimsieve.models.explanations import explain_scores
+from claimsieve.models.oversampling import APPROXIMATE, EXACT
+from claimsieve.models.store import import_model
 from claimsieve.models.tuning import BOOSTING_GRID, FOREST_GRID
 from claimsieve.plans import feature_build, scoring
+from claimsieve.plans.backtest import backtest
 from claimsieve.plans.feature_store import FeatureStore
 from claimsieve.plans.full_run import FULL_MODELS, QUICK_MODELS, run_all
-from claimsieve.plans.training import train_and_save
+from claimsieve.plans.training import MODELS, Lineup, train_and_save
 from claimsieve.schema import layouts_with
 from claimsieve.session import build_session
 from claimsieve.sources.csv_delivery import CsvPaths
 from claimsieve.sources.database import Database, TableNames, export_database
 from claimsieve.sources.tables import read_tables
+from claimsieve.storage import write_table
 
 # Credentials come from the environment, which keeps them out of process lists and shell history.
 _CREDENTIALS = {"user": "CLAIMSIEVE_DB_USER", "password": "CLAIMSIEVE_DB_PASSWORD"}
@@ -45,7 +51,7 @@ def _features(spark: SparkSession, options: Namespace) -> None:
     if options.csv:
         paths, layouts = CsvPaths(*options.csv), layouts_with(options.numbers)
         feature_build.build_features_from_csv(
-            spark, paths, options.out, levels, options.strict, layouts
+            spark, paths, options.out, levels, options.strict, layouts, options.discover
         )
     else:
         feature_build.build_features(read_tables(spark, options.parquet), options.out, levels)
@@ -62,17 +68,32 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
-    """Fit, tune and rank nine models, and save three."""
+    """Fit, tune and rank nine models and save three, or fit and save the chosen ones."""
     files, out = FeatureFiles(options.features), options.out
-    train_and_save(
-        spark,
-        files.features,
-        files.labels,
-        f"{out}/models",
-        f"{out}/reports",
-        forest_grid=options.forest_grid,
-        boosting_grid=options.boosting_grid,
-    ).orderBy("f1_rank").show(truncate=False)
+    paths = options.csv or (files.features, files.labels)
+    lineup = Lineup(
+        options.only,
+        options.forest_grid,
+        options.boosting_grid,
+        neighbours=APPROXIMATE if options.approximate_neighbours else EXACT,
+    )
+    trained = train_and_save(spark, *paths, f"{out}/models", f"{out}/reports", lineup)
+    trained.leaderboard.orderBy("f1_rank").show(truncate=False)
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Add a model that MLlib saved elsewhere to a folder of models, so that it votes with them."""
+    import_model(spark, options.model, options.name, options.features, options.out)
+
+
+def _explain(spark: SparkSession, options: Namespace) -> None:
+    """Divide every provider's scores among the features, and write that as Parquet."""
+    write_table(explain_scores(read_features(spark, options.merged), options.models), options.out)
+
+
+def _backtest(spark: SparkSession, options: Namespace) -> None:
+    """Replay features, training and scoring on the claims that were known at past dates."""
+    backtest(read_tables(spark, options.parquet), options.cutoffs, options.out)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -122,6 +143,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--csv", nargs=4, metavar="PATH", help=_INPUT_ORDER)
     features.add_argument("--levels", help="output folder of the levels command")
     features.add_argument("--strict", action="store_true", help="fail on any faulty CSV line")
+    features.add_argument("--discover", action="store_true", help="follow the CSV files' headers")
 
     command("levels", _levels).add_argument("--parquet", required=True, help=_PARQUET_HELP)
 
@@ -130,10 +152,27 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--delivery", required=True, help="its id; a known one is ignored")
 
     train = command("train", _train)
-    train.add_argument("--features", required=True, help="output folder of the features command")
+    source = train.add_mutually_exclusive_group(required=True)
+    source.add_argument("--features", help="output folder of the features command")
+    source.add_argument("--csv", nargs=2, metavar="PATH", help="a feature file and a label file")
+    train.add_argument("--only", nargs="+", choices=MODELS, default=(), help="the models to fit")
+    train.add_argument("--approximate-neighbours", action="store_true", help="when oversampling")
     train.add_argument("--forest-grid", type=json.loads, default=FOREST_GRID, metavar="JSON")
     train.add_argument("--boosting-grid", type=json.loads, default=BOOSTING_GRID, metavar="JSON")
 
+    added = command("import", _import)
+    added.add_argument("--model", required=True, help="a saved MLlib classifier or pipeline")
+    added.add_argument("--name", required=True, help="its name in the folder of models")
+    added.add_argument("--features", nargs="+", required=True, help="its features, in order")
+
+    explain = command("explain", _explain)
+    explain.add_argument("--merged", required=True, help="merged feature CSV")
+    explain.add_argument("--models", required=True, help="folder of saved models")
+
+    replay = command("backtest", _backtest)
+    replay.add_argument("--parquet", required=True, help=_PARQUET_HELP)
+    replay.add_argument("--cutoffs", nargs="+", required=True, type=date.fromisoformat)
+
     score = command("score", _score)
     score.add_argument("--models", required=True, help="folder of saved models")
     source = score.add_mutually_exclusive_group(required=True)

@@ -113,3 +113,16 @@ BLOCKS = {
     "patient_physician_counts": PATIENT_PHYSICIAN_COUNTS,
     "patient_code_counts": PATIENT_CODE_COUNTS,
 }
+
+GROUP_FEATURES = (
+    *names(WORKLOADS),
+    TOTAL_WORKLOAD,
+    *PROVIDER_VALUES,
+    *(name for block in BLOCKS.values() for name in names(block)),
+)
+
+
+def built_on(measure: str) -> list[str]:
+    """The features that add up a measure: itself, its provider sum and its group totals."""
+    provider_sums = (name for name, summed in PROVIDER_SUMS.items() if summed == measure)
+    return [measure, *provider_sums, *names(t for t in SHARED_SUMS if t.measure == measure)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.features.encoding import Levels
@@ -53,6 +53,10 @@ class FeatureTable:
             raise MissingColumnError(f"The feature table has no column {', '.join(absent)}")
         return [known[name] for name in names]
 
+    def column(self, name: str) -> Column:
+        """The value of one feature."""
+        return F.col(FEATURES)[self.positions([name])[0]]
+
     def select(self, names: Sequence[str]) -> FeatureTable:
         """Only the named features, in that order. Features that share a name are added up."""
         if tuple(names) == self.names:

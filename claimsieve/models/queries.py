@@ -20,6 +20,7 @@ from claimsieve.models.oversampling import APPROXIMATE, EXACT, rare_class_neighb
 from claimsieve.models.rules import RuleModels, provider_totals
 from claimsieve.models.scaling import Standardizer
 from claimsieve.models.store import save_model
+from claimsieve.models.thresholds import choose_threshold
 from claimsieve.models.training_data import HoldOut, TrainingSet
 from claimsieve.models.voting import stamp
 from claimsieve.operators.neighbours import Search
@@ -131,6 +132,12 @@ def forest_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_reports(evaluation.evaluate(forest, split.test))
 
 
+def choose_fraud_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider's out-of-fold forest score, and what it would do as a threshold."""
+    train = TrainingSet.of(_features(spark, data_dir))
+    return choose_threshold(train, classifiers.fit_forest, tuning.FOLDS)
+
+
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold F1 of eight forest settings. The best is refitted, saved and tested."""
     return _search(spark, data_dir, tuning.tune_forest)

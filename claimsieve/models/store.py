@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasOutputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve import storage
 from claimsieve.features.encoding import CATEGORIES, Levels, levels_of_dummies
-from claimsieve.features.table import FeatureTable
+from claimsieve.features.table import FEATURES, FeatureTable
 from claimsieve.session import map_concurrently
 
 log = logging.getLogger(__name__)
@@ -32,12 +35,43 @@ class SavedModel:
     levels: Levels
 
 
+class SpreadFeatures(Transformer, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Turn the feature vector back into named columns, for a pipeline that assembles its own."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        values = vector_to_array(dataset[FEATURES])
+        spread = {name: values[position] for position, name in enumerate(self.getOutputCols())}
+        return dataset.withColumns(spread).drop(FEATURES)
+
+
 def save_model(folder: str, name: str, pipeline: PipelineModel, fitted_on: FeatureTable) -> None:
     """Save a model, replacing one of that name. Its manifest comes last and marks it complete."""
-    pipeline.write().overwrite().save(f"{folder}/{name}")
     levels = fitted_on.levels or levels_of_dummies(fitted_on.names)
-    manifest = {"feature_names": fitted_on.names, "levels": dict(levels)}
-    storage.publish_json(fitted_on.rows.sparkSession, f"{folder}/{name}/{_MANIFEST}", manifest)
+    model = SavedModel(pipeline, fitted_on.names, levels)
+    _save(fitted_on.rows.sparkSession, f"{folder}/{name}", model)
+
+
+def import_model(
+    spark: SparkSession, source: str, name: str, feature_names: Sequence[str], folder: str
+) -> None:
+    """Add a classifier or pipeline that MLlib saved elsewhere to a folder, under a new name.
+
+    It may read its features as one vector in the order of `feature_names`, or as columns of those
+    names. Nothing is refitted, and no model in the folder is replaced.
+    """
+    if storage.exists(spark, f"{folder}/{name}"):
+        raise FileExistsError(f"{folder} already has a model {name}")
+    stock = DefaultParamsReader.loadParamsInstance(source, spark)
+    first, *rest = stock.stages if isinstance(stock, PipelineModel) else [stock]
+    if first.hasParam("featuresCol"):
+        stages = [first.setFeaturesCol(FEATURES), *rest]
+    elif first.hasParam("inputCols"):
+        stages = [SpreadFeatures()._set(outputCols=list(feature_names)), first, *rest]
+    else:
+        stages = [first.setInputCol(FEATURES), *rest]
+    names = tuple(feature_names)
+    model = SavedModel(PipelineModel(stages), names, levels_of_dummies(names))
+    _save(spark, f"{folder}/{name}", model)
 
 
 def is_saved(spark: SparkSession, folder: str, name: str) -> bool:
@@ -74,3 +108,9 @@ def needed_levels(models: Mapping[str, SavedModel]) -> Levels:
         category: sorted({level for model in models.values() for level in model.levels[category]})
         for category in CATEGORIES
     }
+
+
+def _save(spark: SparkSession, path: str, model: SavedModel) -> None:
+    model.pipeline.write().overwrite().save(path)
+    manifest = {"feature_names": model.feature_names, "levels": dict(model.levels)}
+    storage.publish_json(spark, f"{path}/{_MANIFEST}", manifest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.features.table import FEATURES, FeatureTable
 from claimsieve.functions.columns import flag, literal_array, quoted
+from claimsieve.models.classifiers import fraud_probability
 from claimsieve.models.store import SavedModel
 
 
@@ -25,10 +26,13 @@ def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return rows.withColumn("Run_Timestamp", F.lit(f"{moment:%Y-%m-%d %H:%M:%S}"))
 
 
-def vote(table: FeatureTable, models: Mapping[str, SavedModel]) -> DataFrame:
+def vote(
+    table: FeatureTable, models: Mapping[str, SavedModel], probabilities: Collection[str] = ()
+) -> DataFrame:
     """A table's keys with one `<name>_flag` per model and their `majority`.
 
-    Each model picks its own features by name. Nothing is shuffled, and streams work as well.
+    Each model picks its own features by name. Those named in `probabilities` also give their
+    `<name>_probability`. Nothing is shuffled, and streams work as well.
     """
     rows = table.rows.withColumnRenamed(FEATURES, "_values")
     for name, model in models.items():
@@ -38,6 +42,7 @@ def vote(table: FeatureTable, models: Mapping[str, SavedModel]) -> DataFrame:
             values = F.transform(positions, lambda position: F.col("_values")[position])
         scored = model.pipeline.transform(rows.withColumn(FEATURES, array_to_vector(values)))
         verdict = F.col("prediction").cast("int").alias(f"{name}_flag")
-        rows = scored.select(*map(quoted, rows.columns), verdict)
+        shown = [fraud_probability().alias(f"{name}_probability")] if name in probabilities else []
+        rows = scored.select(*map(quoted, rows.columns), *shown, verdict)
     votes = sum(F.col(quoted(f"{name}_flag")) for name in models)
     return rows.drop("_values").withColumns(majority(votes, len(models)))

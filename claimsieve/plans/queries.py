@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,15 @@ from claimsieve.features.table import FeatureTable
 from claimsieve.features.weighting import joined_total, weighted_claims
 from claimsieve.models.sampling import ROW_KEY
 from claimsieve.plans import feature_build
+from claimsieve.plans.backtest import backtest
 from claimsieve.plans.full_run import fit_missing_models
 from claimsieve.plans.scoring import score_tables
 from claimsieve.plans.training import train_and_save
 from claimsieve.sources.tables import read_tables
 from claimsieve.storage import scratch_path
 
+BACKTEST_CUTOFFS = (date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
+
 
 def provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the wide provider feature table, and return it in long form."""
@@ -65,7 +69,12 @@ def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feature_build.build_features(read_tables(spark, data_dir), work_dir, STANDARD_LEVELS)
     return train_and_save(
         spark, files.features, files.labels, f"{work_dir}/models", f"{work_dir}/reports"
-    )
+    ).leaderboard
+
+
+def early_detection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early a forest would have flagged each provider, quarter by quarter."""
+    return backtest(read_tables(spark, data_dir), BACKTEST_CUTOFFS, scratch_path(spark, "backtest"))
 
 
 def score_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.features.encoding import STANDARD_LEVELS
+from claimsieve.features.provider import provider_features
 from claimsieve.reports import billing, profiles, quality
+from claimsieve.reports.drift import feature_drift
 from claimsieve.reports.networks import networks
-from claimsieve.sources.tables import read_claims, read_tables
+from claimsieve.reports.stays import conflicting_claims
+from claimsieve.sources.csv_delivery import Delivery
+from claimsieve.sources.tables import read_claims, read_table, read_tables
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +78,15 @@ def provider_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of providers linked by shared physicians, with their money and known fraud."""
     tables = read_tables(spark, data_dir)
     return networks(tables.claims, tables.labels)
+
+
+def claims_during_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that began while their patient lay in another provider's hospital."""
+    return conflicting_claims(read_claims(spark, data_dir))
+
+
+def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the uploaded delivery lies from that of the stored tables."""
+    uploaded = Delivery.parse(read_table(spark, data_dir, "upload_lines")).tables()
+    batches = (read_tables(spark, data_dir), uploaded)
+    return feature_drift(*(provider_features(batch, STANDARD_LEVELS) for batch in batches))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from claimsieve.features.catalog import CODE_KEYS, MEASURES
-from claimsieve.features.sql import ALL_CLAIMS, JOINED_CLAIMS, MEASURED_CLAIMS
+from claimsieve.features.sql import ALL_CLAIMS, JOINED_CLAIMS, MEASURED_CLAIMS, PROVIDER_FEATURES
+from claimsieve.sources.sql import UPLOADED_TABLES
 
 _REIMBURSED = "coalesce(sum(InscClaimAmtReimbursed), 0)::BIGINT"
 
@@ -178,3 +179,35 @@ PROVIDER_NETWORKS = f"""
         SELECT network,
             count(DISTINCT Provider) FILTER (PotentialFraud = 'Yes') AS network_fraud_providers
         FROM members LEFT JOIN provider_labels USING (Provider) GROUP BY ALL) USING (network)"""
+
+CLAIMS_DURING_STAYS = f"""
+    SELECT Admitted, ClaimID, c.BeneID, c.Provider, ClaimStartDt, InscClaimAmtReimbursed,
+        count(*) OVER (PARTITION BY claim) AS stays, s.Provider AS stay_provider,
+        s.AdmissionDt AS stay_admission, s.DischargeDt AS stay_discharge
+    FROM (SELECT *, row_number() OVER () AS claim FROM ({ALL_CLAIMS})) c
+    JOIN (SELECT DISTINCT BeneID, Provider, AdmissionDt, DischargeDt FROM inpatient) s
+        ON c.BeneID = s.BeneID AND c.Provider <> s.Provider
+        AND ClaimStartDt > s.AdmissionDt AND ClaimStartDt < s.DischargeDt
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY claim ORDER BY s.AdmissionDt, s.DischargeDt DESC, s.Provider)"""
+
+FEATURE_DRIFT = f"""
+    WITH cells AS (
+        SELECT feature, feature_value AS x, false AS is_new FROM ({PROVIDER_FEATURES})
+        UNION ALL
+        SELECT feature, feature_value, true FROM (WITH {UPLOADED_TABLES} {PROVIDER_FEATURES})),
+    compared AS (
+        SELECT *,
+            x < min(x) FILTER (NOT is_new) OVER whole AS is_below,
+            x > max(x) FILTER (NOT is_new) OVER whole AS is_above,
+            count_if(is_new) OVER so_far / count_if(is_new) OVER whole
+                - count_if(NOT is_new) OVER so_far / count_if(NOT is_new) OVER whole AS gap
+        FROM cells
+        WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x))
+    SELECT feature,
+        count_if(NOT is_new)::BIGINT AS train_rows, count_if(is_new)::BIGINT AS upload_rows,
+        avg(x) FILTER (NOT is_new) AS train_mean, avg(x) FILTER (is_new) AS upload_mean,
+        stddev_pop(x) FILTER (NOT is_new) AS train_std_dev,
+        count_if(is_below)::BIGINT AS below_range, count_if(is_above)::BIGINT AS above_range,
+        max(abs(gap)) AS ks_distance
+    FROM compared GROUP BY feature"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -83,15 +83,17 @@ LABELS = TableLayout(
 LAYOUTS = (BENEFICIARY, INPATIENT, OUTPATIENT, LABELS)
 
 
-def layouts_with(numbers: Mapping[str, Iterable[str]]) -> tuple[TableLayout, ...]:
+def layouts_with(
+    numbers: Mapping[str, Iterable[str]], layouts: Sequence[TableLayout] = LAYOUTS
+) -> tuple[TableLayout, ...]:
     """The layouts with further numeric columns, given by file kind."""
-    unknown = set(numbers) - {layout.kind for layout in LAYOUTS}
+    unknown = set(numbers) - {layout.kind for layout in layouts}
     if unknown:
         raise ValueError(f"There is no file kind {', '.join(sorted(unknown))}")
     added = {kind: dict.fromkeys(names, "double") for kind, names in numbers.items()}
     return tuple(
         replace(layout, columns={**added.get(layout.kind, {}), **layout.columns})
-        for layout in LAYOUTS
+        for layout in layouts
     )
 
 

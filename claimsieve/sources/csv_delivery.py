@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -30,6 +31,8 @@ from claimsieve.sources.csv_lines import (
 from claimsieve.sources.tables import ClaimTables, union_claims
 from claimsieve.storage import materialize, write_table
 
+log = logging.getLogger(__name__)
+
 ORIGIN = ("file_id", "line_no")
 
 
@@ -137,8 +140,16 @@ def load_csv_tables(
     strict: bool = False,
     layouts: Sequence[TableLayout] = LAYOUTS,
 ) -> ClaimTables:
-    """Read a delivery's files as one batch, and store its rejected lines."""
-    delivery = Delivery.parse(read_lines(spark, paths.by_kind()), layouts)
+    """Read a delivery's files as one batch, and store its rejected lines.
+
+    Columns that the layouts do not have are left out, with a warning.
+    """
+    lines = read_lines(spark, paths.by_kind())
+    expected = names_by_kind(layouts, lambda layout: list(layout.columns))
+    unknown = headers(lines).select("file_kind", F.explode(F.array_except("header", expected)))
+    for kind, name in sorted(unknown.distinct().collect()):
+        log.warning("Ignoring column %s of the %s files", name, kind)
+    delivery = Delivery.parse(lines, layouts)
     delivery.quarantine(quarantine_path, strict)
     tables = delivery.tables()
     return replace(tables, labels=None) if paths.labels is None else tables

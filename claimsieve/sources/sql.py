@@ -138,3 +138,10 @@ COERCED_NUMBERS = f"""
         {", ".join(map(_coerced, CLAIM_AMOUNTS + CODE_KEYS))}
     FROM ({DATA_LINES})
     WHERE file_kind IN ('ip', 'op') AND 'Provider' IN header AND len(fields) <= len(header)"""
+
+# Common table expressions that put the loaded lines in the place of the four stored tables.
+UPLOADED_TABLES = ", ".join(
+    f"""{layout.name} AS MATERIALIZED (
+        SELECT {", ".join(layout.columns)} FROM ({checked_lines(layout)}) WHERE reason IS NULL)"""
+    for layout in LAYOUTS
+)

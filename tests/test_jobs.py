@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsieve import cli
 from claimsieve.features.files import FeatureFiles, read_labelled_features, write_feature_files
+from claimsieve.features.sql import ALL_CLAIMS
 from claimsieve.models import classifiers
 from claimsieve.models.evaluation import evaluate
 from claimsieve.models.rules import RuleModels, provider_totals
@@ -19,13 +20,13 @@ from claimsieve.plans import scoring
 from claimsieve.plans.feature_store import FeatureStore
 from claimsieve.plans.full_run import QUICK_MODELS, run_all
 from claimsieve.plans.queries import score_without_labels
-from claimsieve.plans.training import SAVED_AS, train_and_save
+from claimsieve.plans.training import SAVED_AS, Lineup, train_and_save
 from claimsieve.schema import LABEL, MissingColumnError
 from claimsieve.sources.csv_delivery import RejectedLinesError
 from claimsieve.sources.csv_files import read_csv, write_csv
 from claimsieve.sources.tables import read_table
 from tests.samples import write_csv_delivery
-from tests.support import assert_same_rows, f1_of
+from tests.support import assert_same_rows, f1_of, run_sql
 
 NOON = datetime(2025, 1, 2, 12, 0, 5)
 
@@ -133,6 +134,12 @@ def test_unaudited_providers_are_scored_too(spark, small_dir):
     assert not predictions.join(labels, "Provider", "left_anti").isEmpty()
     audited = predictions.join(labels, "Provider").toPandas()
     assert f1_of(audited[LABEL] == "Yes", audited.Fraud_Flag) >= 0.4
+    volume = f"""
+        SELECT Provider, count(*) AS claims,
+            coalesce(sum(InscClaimAmtReimbursed), 0)::BIGINT AS reimbursed
+        FROM ({ALL_CLAIMS}) c JOIN beneficiary b ON c.BeneID IS NOT DISTINCT FROM b.BeneID
+        WHERE Provider IS NOT NULL GROUP BY Provider"""
+    assert_same_rows(predictions.select(predictions.columns[:3]), run_sql(small_dir, volume))
 
 
 def test_a_restart_redoes_only_what_was_incomplete(odd_tables, tmp_path):
@@ -157,12 +164,7 @@ def test_a_restart_redoes_only_what_was_incomplete(odd_tables, tmp_path):
 def test_training_ranks_nine_models_and_saves_three(spark, features, split, tmp_path):
     files = FeatureFiles(str(tmp_path))
     write_feature_files(features, files)
-    board = train_and_save(
-        spark,
-        files.features,
-        files.labels,
-        f"{tmp_path}/models",
-        f"{tmp_path}/reports",
+    lineup = Lineup(
         forest_grid={"trees": (10,), "max_depth": (3, 6)},
         boosting_grid={"rounds": (10, 30)},
         members={
@@ -171,6 +173,8 @@ def test_training_ranks_nine_models_and_saves_three(spark, features, split, tmp_
             "p_forest": partial(classifiers.fit_forest, trees=10),
         },
     )
+    folders = (f"{tmp_path}/models", f"{tmp_path}/reports")
+    board = train_and_save(spark, files.features, files.labels, *folders, lineup).leaderboard
     rows = board.orderBy("f1_rank").collect()
     assert [row.f1_rank for row in rows] == list(range(1, 10))
     assert rows == sorted(rows, key=lambda row: (-row.F1_Score, row.Model))

@@ -60,11 +60,14 @@ def loss_slopes(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 def find_leaves(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The node in which each row of a matrix ends."""
-    leaves, members = np.zeros(len(values), np.intp), [np.arange(len(values))]
-    for node, (rows, (feature, threshold, left, _, _)) in enumerate(zip(members, tree.tolist())):
+    leaves, nodes = np.zeros(len(values), np.intp), tree.tolist()
+    waiting = [(0, np.arange(len(values)))]
+    while waiting:
+        node, rows = waiting.pop()
+        feature, threshold, left, _, _ = nodes[node]
         if left:
             goes_left = values[:, feature][rows] <= threshold
-            members += [rows[goes_left], rows[~goes_left]]
+            waiting += [(left, rows[goes_left]), (left + 1, rows[~goes_left])]
         else:
             leaves[rows] = node
     return leaves

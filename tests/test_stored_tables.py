@@ -63,7 +63,7 @@ def test_small_changes_spare_the_large_version_and_superseded_ones_expire(spark,
         change = ("gone", 0, True) if version == 1 else ("a", version, False)
         table.upsert(changes(spark, change).coalesce(1), version)
     assert table.read().where("length(key) < 32").collect() == [("a", 7)]
-    assert storage.list_names(spark, f"{tmp_path}/rows") == [f"_version={n}" for n in (0, 5, 6, 7)]
+    assert sorted(int(path.name[-1]) for path in (tmp_path / "rows").iterdir()) == [0, 5, 6, 7]
     assert len(storage.list_names(spark, f"{tmp_path}/commits")) == 2
 
 

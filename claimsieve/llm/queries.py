@@ -43,9 +43,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the copies of benchmark items that it holds."""
+    """Whether every document holds benchmark items, how many, and which one most closely."""
     docs = read_table(spark, data_dir, "documents")
-    return find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return find_leaks(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "contaminated",
+        "similarity",
+        "size(leaks) AS n_items",
+        "get(leaks, 0).item_id AS item_id",
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from claimsieve.functions.columns import total
 from claimsieve.llm.anchors import find_passages
 from claimsieve.llm.arrays import flat_bytes, offsets_of, owners, portions, runs
 from claimsieve.llm.burrows_wheeler import Transforms, build, merge
-from claimsieve.llm.documents import KEY, as_bytes, key_columns
+from claimsieve.llm.documents import KEY, as_bytes, as_text, key_columns
 from claimsieve.llm.tasks import short_lived_shuffles, text_portions
 from claimsieve.operators.skew import lookup, salted_lookup
 from claimsieve.storage import materialize
@@ -54,11 +54,12 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_bytes`, the removed `spans` of its UTF-8 bytes, and the bytes `kept`.
+    """Per row: `doc_id`, `n_bytes`, the removed `spans`, and the bytes `kept`, also as `text`.
 
     A byte is removed if it lies in a string of `min_bytes` bytes that also starts earlier: in a
     document with a smaller id, or before it in the same one. Strings may overlap and are judged on
-    the input. Spans are maximal, with `end` exclusive, and may cut a character in two.
+    the input. Spans count UTF-8 bytes and are maximal, with `end` exclusive. Where one cuts a
+    character in two, `text` has the replacement character.
 
     Null texts are empty. Null ids come last, and different texts with one id are ordered by a hash.
     Repeated rows are one document, and each gets its result. Other columns are ignored, and an
@@ -74,7 +75,8 @@ def remove_repeats(
     size = F.octet_length("bytes").cast("long").alias("n_bytes")
     result = F.arrow_udf(cut, _CUT)("bytes", "runs").alias("cut")
     judged = lookup(texts, verdicts, KEY, "left").select("doc_id", size, result)
-    return judged.select("doc_id", "n_bytes", "cut.spans", "cut.kept")
+    text = as_text(F.col("cut.kept").cast("string")).alias("text")
+    return judged.select("doc_id", "n_bytes", "cut.spans", "cut.kept", text)
 
 
 def _suspects_and_originals(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:

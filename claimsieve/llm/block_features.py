@@ -13,15 +13,16 @@ from claimsieve.llm.html_blocks import HEADINGS, Block, Element
 
 # The features, with the log-odds of content that each adds before a classifier is fitted.
 PRIOR_WEIGHTS = {
-    "constant": -4.5,
+    "constant": -5.2,
     "log_words": 0.6,
     "link_share": -8.0,
     "ends_sentence": 0.8,
     "has_stock_phrase": -2.5,
     "is_paragraph": 0.7,
     "is_heading": 1.0,
-    "is_headline": 3.5,
-    "in_main_region": 4.0,
+    "is_headline": 4.2,
+    "in_main_region": 4.7,
+    "beside_marked_content": -2.0,
 }
 
 # The tags, and the words in classes, ids and roles, with which pages commonly mark boilerplate.
@@ -37,6 +38,7 @@ _BOILERPLATE_NAMES = set(
 # Names of headers, which belong to the page unless they lie in the article.
 _HEADER_NAMES = {"header", "head"}
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_MAIN_NAMES = {"content", "main"}
 
 _STOCK_PHRASE = re.compile(
     r"©| [|·»] |all rights reserved|advertisement|sponsored|cookies|privacy policy|subscribe",
@@ -46,20 +48,18 @@ _LONGEST_STOCK_BLOCK = 200
 _SENTENCE_ENDS = tuple(".!?:…。！？\"”»)")
 _CHARACTERS_PER_WORD = 6
 
-# How much more a region's text counts if it is marked as an article, and if it holds a headline or
+# How much more a region's text counts if it is marked as content, and if it holds a headline or
 # the first long block after one.
-_ARTICLE_BONUS, _HEADLINE_BONUS = 3.0, 3.0
+_CONTENT_BONUS, _HEADLINE_BONUS = 3.0, 3.0
 _SHORTEST_LEAD = 100
 
 
 def describe(blocks: list[Block], elements: list[Element]) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per block, and what the markup calls it: 1 article, -1 boilerplate or 0."""
-    in_article = _within(elements, _is_article)
-    boilerplate = _boilerplate(blocks, elements, in_article)
+    boilerplate, in_content = _boilerplate(blocks, elements), _within(elements, _is_content)
     candidates = [block for block in blocks if block.element not in boilerplate]
-    region = _main_region(candidates, elements, in_article)
-    in_region = _within(elements, lambda element: element is region)
-    headline = _headline(candidates, in_region)
+    in_region = _within(elements, _main_region(candidates, elements, in_content).__contains__)
+    headline, content = _headline(candidates, in_region), in_region & in_content
 
     features = [
         (
@@ -72,10 +72,10 @@ def describe(blocks: list[Block], elements: list[Element]) -> tuple[np.ndarray,
             block.element.container.tag in HEADINGS,
             block is headline,
             block.element in in_region,
+            bool(content) and block.element not in content and block is not headline,
         )
         for block in blocks
     ]
-    content = in_region & in_article
     marks = [-1 if block.element in boilerplate else block.element in content for block in blocks]
     return np.array(features, float).reshape(-1, len(PRIOR_WEIGHTS)), np.array(marks, int)
 
@@ -85,6 +85,11 @@ def _is_article(element: Element) -> bool:
     return element.tag == "article" or bool(named)
 
 
+def _is_content(element: Element) -> bool:
+    named = element.tag not in ("html", "body") and element.names & _MAIN_NAMES
+    return element.tag == "main" or bool(named) or _is_article(element)
+
+
 def _within(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
     """The elements that pass the test, and all inside them."""
     found: set[Element] = set()
@@ -108,19 +113,25 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _boilerplate(
-    blocks: list[Block], elements: list[Element], in_article: set[Element]
-) -> set[Element]:
+def _totals(
+    blocks: list[Block], elements: list[Element], measure: Callable[[Block], float]
+) -> Counter[Element | None]:
+    """A measure of the blocks, added up over all in each element, and under None over the page."""
+    totals: Counter[Element | None] = Counter()
+    for block in blocks:
+        totals[block.element] += measure(block)
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _boilerplate(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements that markup rules out.
 
     A form or a name like `with-sidebar` may also wrap the page's main part. That is assumed if it
     holds most of the text, along with the first of `main`, a headline or an article that there is.
     """
-    prose: Counter[Element | None] = Counter()
-    for block in blocks:
-        prose[block.element] += _prose(block)
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
+    prose, in_article = _totals(blocks, elements, _prose), _within(elements, _is_article)
     landmarks = ([e for e in elements if e.tag == tag] for tag in ("main", "h1", "article"))
     core = _around(next(filter(None, landmarks), []))
 
@@ -138,33 +149,42 @@ def _boilerplate(
 
 
 def _main_region(
-    blocks: list[Block], elements: list[Element], in_article: set[Element]
-) -> Element | None:
-    """The element with the most prose right under it, widened to the article that it is part of."""
+    blocks: list[Block], elements: list[Element], in_content: set[Element]
+) -> set[Element]:
+    """The element with the most prose right under it, with its siblings of the same kind.
+
+    Wrappers around a single thing do not count as levels. If the element is part of something that
+    is marked as content, all of that is taken.
+    """
+    sizes = _totals(blocks, elements, lambda _: 1)
+    above = {elements[0]: elements[0]}
+    for element in elements[1:]:
+        is_level = sizes[element.parent] > sizes[element] or _is_content(element.parent)
+        above[element] = element.parent if is_level else above[element.parent]
+
     scores: Counter[Element] = Counter()
     headed, awaits_lead = set(), False
     for block in blocks:
         holder = block.element.container
-        parent = holder.parent or holder
-        above = (parent, parent.parent or parent)
-        if holder.tag in ("div", "td", "section", "article", "main", "body"):
-            above = (holder, parent)
-        scores[above[0]] += _prose(block)
-        scores[above[1]] += _prose(block) / 2
+        parent = holder if sizes[holder] > 1 or _is_content(holder) else above[holder]
+        scores[parent] += _prose(block)
+        scores[above[parent]] += _prose(block) / 3
         is_headline = holder.tag == "h1" and block.link_share < 1
         if is_headline or (awaits_lead and _prose(block) >= _SHORTEST_LEAD):
-            headed.update(above)
+            headed.add(parent)
             awaits_lead = is_headline
 
     def weight(element: Element) -> float:
-        bonus = _ARTICLE_BONUS if element in in_article else 1
+        bonus = _CONTENT_BONUS if element in in_content else 1
         return scores[element] * bonus * (_HEADLINE_BONUS if element in headed else 1)
 
-    region = max(scores, key=weight, default=None)
-    enclosing = _around([region])
-    articles = [element for element in elements if element in enclosing and _is_article(element)]
-    tagged = [element for element in articles if element.tag == "article"]
-    return (tagged or articles or [region])[-1]
+    best = max(scores, key=weight, default=elements[0])
+    marked = [element for element in _around([best]) if _is_content(element)]
+    best = max(marked or [best], key=lambda e: (e.tag == "article", _is_article(e), e.depth))
+    if best.tag == "article" or not (best.names or best.tag == "section"):
+        return {best}
+    kind = (best.parent, best.tag, best.names)
+    return {element for element in elements if (element.parent, element.tag, element.names) == kind}
 
 
 def _headline(blocks: list[Block], in_region: set[Element]) -> Block | None:

@@ -96,15 +96,16 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Minimise the mean log loss plus the squared distance from the prior weights.
+    """Minimise the class-balanced log loss plus the squared distance from the prior weights.
 
     The curvature is bounded from above instead of measured, so no step can overshoot.
     """
-    prior, rows = np.array(list(PRIOR_WEIGHTS.values())), max(len(labels), 1)
-    curvature = features.T @ features / (4 * rows) + _PRIOR_STRENGTH * np.eye(len(prior))
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    weighted = features.T / (2 * np.where(labels == 1, labels.sum(), (1 - labels).sum()))
+    curvature = weighted @ features / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
     weights = prior.copy()
     for _ in range(_NEWTON_STEPS):
         errors = (1 + np.tanh(features @ weights / 2)) / 2 - labels
-        gradient = features.T @ errors / rows + _PRIOR_STRENGTH * (weights - prior)
+        gradient = weighted @ errors + _PRIOR_STRENGTH * (weights - prior)
         weights -= np.linalg.solve(curvature, gradient)
     return weights

@@ -111,7 +111,8 @@ def _suspect_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame
     """Per document, the `runs` of windows whose anchor occurs more than once.
 
     A task knows that of the anchors that it sees twice. It sends only one of these to where the
-    anchor is counted, so even an anchor that most documents have does not pile up there.
+    anchor is counted, so even an anchor that most documents have does not pile up there. Its texts
+    are sorted, so that it picks the same one if it has to run again.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +134,8 @@ def _suspect_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame
     schema = f"{_RUN}, anchor long, repeated boolean, counted boolean"
     meeting = F.when(F.col("counted"), F.col("anchor")).otherwise(F.xxhash64(*KEY, "start"))
     return (
-        texts.mapInArrow(find, schema)
+        texts.sortWithinPartitions(*KEY)
+        .mapInArrow(find, schema)
         .withColumn("meeting", meeting)
         .withColumn("met", F.expr("count(*) OVER (PARTITION BY meeting)"))
         .where(F.col("repeated") | (F.col("met") > 1))

@@ -90,7 +90,8 @@ def linked_fingerprints(points: DataFrame, max_distance: int, shard_points: int)
                 yield pa.record_batch({"node": found.view(np.int64), "shard": shards})
 
     def search(shard: pa.Table) -> pa.Table:
-        forest = Forest(len(shard))
+        # In a fixed order, a task that has to run again names its groups as it did before.
+        shard, forest = shard.sort_by("node"), Forest(len(shard))
         for left, right in close_pairs(_unsigned(shard), max_distance):
             forest.link(left, right)
         nodes, roots = shard["node"].to_numpy(), forest.roots()

@@ -78,7 +78,8 @@ def write_token_files(
     Every row is written, repeated ones too. A null or empty text is just `end_id`. A file is closed
     once it has `file_tokens` tokens, but no document is ever split. Other columns are ignored, and
     an empty table gives an empty manifest. `folder` must be one that PyArrow can reach from all
-    executors: a shared mount, HDFS, S3, GCS or Azure.
+    executors: a shared mount, HDFS, S3, GCS or Azure. Writing there again replaces the manifest,
+    but removes no earlier token file.
     """
     folder = qualified(docs.sparkSession, folder)
     encoder = share_encoder(docs, tokenizer_path, tiers, keep_ids=True)

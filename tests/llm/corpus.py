@@ -9,6 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.storage import materialize
+
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va wé zi ßa ño".split()
 
 # Names that the operators use for columns of their own.
@@ -57,10 +59,10 @@ def odd_rows(long_words: int = 150_000) -> list[tuple[int | None, str | None]]:
 
 
 def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """The rows, with further columns that have clashing and awkward names."""
+    """The rows as a stored table, with further columns that have clashing and awkward names."""
     plain = spark.createDataFrame(rows, schema).coalesce(3)
     extras = [name for name in [*CLASHING_NAMES, "a.b c"] if name not in plain.columns]
-    return plain.select("*", *(F.lit("extra").alias(name) for name in extras))
+    return materialize(plain.select("*", *(F.lit("extra").alias(name) for name in extras)))
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

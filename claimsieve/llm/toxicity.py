@@ -34,18 +34,22 @@ THRESHOLD = 0.5
 # The G statistic that an irrelevant subword exceeds by chance once in a thousand.
 _CHANCE_LEVEL = 10.83
 
+# With many examples, common subwords pass that level on tiny effects, such as that of text length.
+_SMALLEST_LOG_ODDS_RATIO = 1.0
+
 
 @dataclass(frozen=True)
 class Training:
     """How to fit a model.
 
-    At most `max_rows` labelled documents are used, drawn by a seeded hash of their id. The at most
-    `max_subwords` subwords whose presence tells most about the label get vectors of `dimensions`
-    numbers. These two bounds limit the memory of the fit and the size of the model.
+    At most `max_rows` labelled documents are used, drawn by a seeded hash of their id. The subwords
+    whose presence tells most about the label get vectors of `dimensions` numbers: as many as keep
+    the model within `max_subwords`, and the examples' bags within `max_entries` of 8 bytes each.
     """
 
     max_rows: int = 20_000
-    max_subwords: int = 4_096
+    max_subwords: int = 20_000
+    max_entries: int = 4_000_000
     dimensions: int = 8
     steps: int = 100
     weight_decay: float = 0.01
@@ -75,7 +79,7 @@ def fit_toxicity(
         .groupBy(as_text("text").alias("text"))
         .agg(F.max("toxic").alias("toxic"))
     )
-    vocabulary = _telling_subwords(examples, training.max_subwords)
+    vocabulary = _telling_subwords(examples, training)
     settings = (training.dimensions, training.steps, training.weight_decay, training.seed)
     return train(vocabulary, *_collect_bags(examples, vocabulary), *settings)
 
@@ -99,7 +103,7 @@ def _score(docs: DataFrame, model: SubwordModel) -> Column:
     return map_texts(as_text("text"), lambda texts: shared.value.score(texts), "double")
 
 
-def _telling_subwords(examples: DataFrame, limit: int) -> Vocabulary:
+def _telling_subwords(examples: DataFrame, training: Training) -> Vocabulary:
     """The subwords whose presence differs most between the classes, by a likelihood-ratio test."""
     shared = Shared(examples.sparkSession, alphabet())
 
@@ -115,21 +119,26 @@ def _telling_subwords(examples: DataFrame, limit: int) -> Vocabulary:
     def log_likelihood(having: Column, texts: int) -> Column:
         return sum(or_zero(part * F.log(part / max(texts, 1))) for part in (having, texts - having))
 
+    def log_odds(having: Column, texts: int) -> Column:
+        return F.log((having + 0.5) / (texts - having + 0.5))
+
     sizes = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)")
     clean_texts, toxic_texts = sizes.first()
     clean, toxic = F.sum("clean"), F.sum("toxic")
     apart = log_likelihood(clean, clean_texts) + log_likelihood(toxic, toxic_texts)
     pooled = log_likelihood(clean + toxic, clean_texts + toxic_texts)
-    best = (
+    effect = F.abs(log_odds(toxic, toxic_texts) - log_odds(clean, clean_texts))
+    evidence = F.when(effect >= _SMALLEST_LOG_ODDS_RATIO, 2 * (apart - pooled) - _CHANCE_LEVEL)
+    ranked = (
         examples.mapInArrow(tally, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg((2 * (apart - pooled) - _CHANCE_LEVEL).alias("evidence"))
+        .agg(evidence.alias("evidence"), (clean + toxic).alias("entries"))
         .where(F.col("evidence") > 0)
         .orderBy(F.desc("evidence"), "bucket")
-        .limit(limit)
+        .limit(training.max_subwords)
         .toArrow()
-        .sort_by("bucket")
     )
+    best = ranked.filter(np.cumsum(ranked["entries"]) <= training.max_entries).sort_by("bucket")
     return Vocabulary(alphabet(), best["bucket"].to_numpy(), best["evidence"].to_numpy())
 
 

@@ -28,9 +28,10 @@ SHARD_POINTS = 32_768
 _HASH_SEED = 42
 _SPACE = re.compile(rb"\s|\Z")
 
-# The sample only shapes the shards. Every point is routed, and no pair depends on it.
-_TREE_SAMPLE = 1_000_000
-_FEWEST_SAMPLED_PER_SHARD = 32
+# A sample shapes the shards, with fewer points for each once it reaches its bound. Every point is
+# routed, and no pair depends on the sample.
+_SAMPLED_PER_SHARD, _FEWEST_SAMPLED_PER_SHARD = 128, 16
+_LARGEST_SAMPLE = 500_000
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -79,7 +80,7 @@ def drop_near_duplicates(
 def linked_fingerprints(points: DataFrame, max_distance: int, shard_points: int) -> DataFrame:
     """For fingerprints in `node`, the memberships of the linked ones in their shards' groups."""
     points = materialize(points.select("node").distinct())
-    fraction = min(1.0, _TREE_SAMPLE / max(points.count(), 1))
+    fraction = min(0.5, _SAMPLED_PER_SHARD / shard_points, _LARGEST_SAMPLE / max(points.count(), 1))
     sample = _unsigned(points.sample(fraction, seed=0).toArrow())
     leaf_points = max(shard_points * fraction, _FEWEST_SAMPLED_PER_SHARD)
     tree = Shared(points.sparkSession, ShardTree.fit(sample, max_distance, leaf_points))

@@ -31,6 +31,7 @@ TILE_ROWS = 4_096
 
 _BLOCK_ROWS = 256
 _FAMILY = ["label", "width"]
+_DIGEST = ["digest_low", "digest_high"]
 
 # After these shares of the dimensions, hopeless vectors are dropped.
 _CHECKS = (0.3, 0.5, 0.75)
@@ -100,10 +101,10 @@ def similar_vector_groups(
     meetings = _tile_pairs(distinct, axes, threshold, tile_rows).groupBy(*_FAMILY, "low", "high")
     found = materialize(meetings.applyInArrow(compare, "node long, group long, links long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = with_components(distinct.join(links, "node", "left"), found.drop("links"))
-    n_links = (or_zero("links") + F.col("copies") - 1).alias("n_links")
-    nodes = nodes.select("label", "embedding", n_links, "component")
-    linked = salted_lookup(usable, nodes, ["label", "embedding"])
+    nodes = distinct.select(*_digest(), "node", "copies").join(links, "node", "left")
+    nodes = nodes.withColumn("n_links", or_zero("links") + F.col("copies") - 1)
+    nodes = with_components(nodes, found.drop("links"))
+    linked = salted_lookup(materialize(usable.select("vec_id", *_digest())), nodes, _DIGEST)
 
     grouped = with_smallest_id(linked.select("vec_id", "n_links", "component"), "vec_id")
     apart = rows.where(~F.col("comparable")).select("vec_id", F.lit(0), "vec_id")
@@ -111,6 +112,11 @@ def similar_vector_groups(
     return grouped.union(apart).withColumn("kept", kept)
 
 
+def _digest() -> list[Column]:
+    """128 bits that stand for a label and vector, so that results find their rows without them."""
+    return [F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in _DIGEST]
+
+
 def _is_comparable() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_direction = F.exists("embedding", lambda value: value != 0)

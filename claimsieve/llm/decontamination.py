@@ -14,15 +14,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import or_zero, total
-from claimsieve.llm.documents import KEY, as_text, key_columns, keyed_rows
+from claimsieve.llm.documents import KEY, as_text, key_columns
 from claimsieve.llm.seed_index import Matching, SeedIndex
-from claimsieve.llm.tasks import Shared, map_texts, text_portions
+from claimsieve.llm.tasks import Shared, in_few_tasks, map_texts, text_portions
 from claimsieve.llm.words import alphabet
-from claimsieve.operators.skew import salted_lookup
 from claimsieve.storage import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -47,7 +46,9 @@ def find_leaks(
     columns are ignored, and either table may be empty. Each block of about `block_bytes` of items
     takes some ten times as much memory in every worker, and its own two passes.
     """
-    searched = _search(docs, items, matching, block_bytes).groupBy("doc_id", *KEY)
+    blocks = _leaks_per_block(docs, items, matching, block_bytes)
+    passes = (docs.select("doc_id", *key_columns(), leaks.alias("leaks")) for leaks in blocks)
+    searched = reduce(DataFrame.union, passes).groupBy("doc_id", *KEY)
     leaks = F.sort_array(F.flatten(F.collect_set("leaks")), asc=False)
     return searched.agg(leaks.alias("leaks")).select(
         "doc_id",
@@ -64,30 +65,32 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns and repeats."""
-    searched = _search(docs, items, matching, block_bytes)
-    leaked = materialize(searched.where(F.size("leaks") > 0).select(*KEY).distinct())
-    return salted_lookup(keyed_rows(docs), leaked, KEY, "left_anti").select("row.*")
-
-
-def _search(docs: DataFrame, items: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
-    """Every row once per block of items, with its `leaks` of that block."""
-    items = materialize(
-        items.groupBy(as_text("text").alias("text")).agg(
-            F.min(F.col("item_id").cast("long")).alias("item_id")
-        )
-    )
+    first, *further = _leaks_per_block(docs, items, matching, block_bytes)
+    clean = docs.where(F.size(first) == 0)
+    for leaks in further:
+        # Storing what is left keeps Spark from loading all blocks into the same tasks.
+        clean = materialize(clean).where(F.size(leaks) == 0)
+    return clean
+
+
+def _leaks_per_block(
+    docs: DataFrame, items: DataFrame, matching: Matching, block_bytes: int
+) -> list[Column]:
+    """For each block of the items, a column with the copies of them in `text`."""
+    first_id = F.min(F.col("item_id").cast("long")).alias("item_id")
+    distinct = items.groupBy(as_text("text").alias("text")).agg(first_id)
+    items = materialize(in_few_tasks(distinct, items.count()))
     count = max(1, math.ceil(items.agg(total(F.octet_length("text"))).first()[0] / block_bytes))
     blocks = (items.where(F.pmod(F.xxhash64("text"), count) == number) for number in range(count))
-    return reduce(DataFrame.union, (_search_block(docs, block, matching) for block in blocks))
+    return [_leaks(docs, block, matching) for block in blocks]
 
 
-def _search_block(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> Column:
     index = SeedIndex(items.toArrow(), alphabet(), matching)
     uses = _word_uses(docs, index)
     index.choose_seeds(uses[:-1], uses.sum())
     shared = Shared(docs.sparkSession, index)
-    leaks = map_texts(as_text("text"), lambda texts: shared.value.search(texts), _COPIES)
-    return docs.select("doc_id", *key_columns(), leaks.alias("leaks"))
+    return map_texts(as_text("text"), lambda texts: shared.value.search(texts), _COPIES)
 
 
 def _word_uses(docs: DataFrame, index: SeedIndex) -> np.ndarray:
@@ -104,5 +107,5 @@ def _word_uses(docs: DataFrame, index: SeedIndex) -> np.ndarray:
         yield pa.record_batch({"word": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     tallies = docs.select(as_text("text").alias("text")).mapInArrow(tally, "word long, uses long")
-    sums = tallies.groupBy("word").agg(F.sum("uses").alias("uses")).toArrow()
+    sums = in_few_tasks(tallies.groupBy("word").agg(F.sum("uses").alias("uses")), size).toArrow()
     return np.bincount(sums["word"].to_numpy(), sums["uses"].to_numpy(), size)

@@ -4,7 +4,7 @@ Targets come from capped water-filling: sources that would exceed their maximum
 are clamped there, and the excess is shared among the others by weight, until none is above. Every
 document of a source is then taken once per whole epoch, and a seeded sample of them once more.
 
-Texts are never shuffled. The plan is made on sizes alone and comes down to one row per source.
+Documents are never sorted. The plan is made on sums of sizes, and comes down to one row per source.
 """
 
 from __future__ import annotations
@@ -12,16 +12,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import flag, literal_array, or_zero, ratio, total
+from claimsieve.llm.tasks import in_few_tasks
 from claimsieve.operators.ranking import running_sums
 from claimsieve.operators.skew import lookup, salted_lookup
 from claimsieve.storage import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# The search for a source's cutoff first ignores this many low bits of the draws, and then none.
+_IGNORED_BITS = (48, 0)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -92,7 +96,7 @@ def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _copies() -> Column:
     draw = F.col("draw")
-    return F.col("epochs") + flag((draw <= F.col("last_draw")) | (draw == F.col("closing_draw")))
+    return F.col("epochs") + flag((draw < F.col("cutoff")) | (draw == F.col("closing_draw")))
 
 
 def _weighted(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
@@ -108,34 +112,46 @@ def _weighted(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFra
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source, its whole `epochs` and which draws are taken once more.
 
-    Those are all draws up to the `last_draw` that still fits the target, and the `closing_draw`
-    whose size comes nearest to the gap that is then left.
+    Those are all draws below the `cutoff`, the first that no longer fits the target, and the
+    `closing_draw` whose size comes nearest to the gap that is then left.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = materialize(_weighted(sources, recipe.weights))
+    count = sized.agg(F.approx_count_distinct("source")).first()[0]
+
+    def store(per_source: DataFrame) -> DataFrame:
+        return materialize(in_few_tasks(per_source, count))
+
+    sources = store(_weighted(store(sources), recipe.weights))
     epochs = F.floor(ratio("target", "source_size"))
-    sources = fill_targets(sources, recipe.share, recipe.max_epochs).withColumns(
-        {"epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")}
-    )
+    sources = fill_targets(sources, recipe.share, recipe.max_epochs).withColumn("epochs", epochs)
+    whole_range = [f"{-(2**63)}L AS cutoff", f"{2**63 - 1}L AS limit"]
+    gaps = sources.selectExpr("source", "target - epochs * source_size AS gap", *whole_range)
+    gaps = gaps.where(F.col("gap") > 0)
+    for ignored_bits in _IGNORED_BITS:
+        gaps = store(_narrow(sized, gaps, ignored_bits))
 
-    draws = sized.groupBy("source", "draw").agg(F.sum("size").alias("size"))
-    draws = materialize(running_sums(draws, ["source"], ["draw"], {"so_far": F.col("size")}))
-    unfinished = sources.where(F.col("rest") > 0).select("source", "rest")
-    fits = F.col("so_far") <= F.col("rest")
-    cutoffs = materialize(
-        salted_lookup(draws, unfinished, ["source"])
-        .groupBy("source", "rest")
-        .agg(
-            F.max(F.when(fits, F.col("draw"))).alias("last_draw"),
-            (F.col("rest") - total(F.when(fits, F.col("size")))).alias("gap"),
-        )
-    )
     miss = F.abs(F.col("gap") - F.col("size"))
-    closers = (
-        salted_lookup(draws, cutoffs, ["source"])
-        .where(~fits & (miss < F.col("gap")))
-        .groupBy("source")
-        .agg(F.min(F.struct(miss, "draw"))["draw"].alias("closing_draw"))
+    helps = (F.col("draw") >= F.col("cutoff")) & (miss < F.col("gap"))
+    closing = F.min(F.when(helps, F.struct(miss, "draw")))["draw"].alias("closing_draw")
+    draws = salted_lookup(sized, gaps, ["source"]).groupBy("source", "cutoff", "gap").agg(closing)
+
+    # Repeated rows share their draw, and together they may be too much for the gap.
+    size = total(F.when(F.col("draw") == F.col("closing_draw"), F.col("size")))
+    confirmed = F.when(size < 2 * F.max("gap"), F.max("closing_draw")).alias("closing_draw")
+    draws = salted_lookup(sized, store(draws), ["source"]).groupBy("source", "cutoff")
+    return store(lookup(sources, store(draws.agg(confirmed)), ["source"], "left"))
+
+
+def _narrow(sized: DataFrame, gaps: DataFrame, ignored_bits: int) -> DataFrame:
+    """Narrow each source's draws from `cutoff` to `limit` down to the cell that overfills `gap`."""
+    cell = F.shiftleft(F.shiftright("draw", ignored_bits), ignored_bits).alias("cell")
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("cell"))
+    return (
+        salted_lookup(sized, gaps, ["source"])
+        .where(F.col("draw").between(F.col("cutoff"), F.col("limit")))
+        .groupBy("source", "gap", cell)
+        .agg(F.sum("size").alias("size"))
+        .withColumn("gap", F.col("gap") - (so_far - F.col("size")))
+        .where((F.col("gap") >= 0) & (F.col("gap") < F.col("size")))
+        .selectExpr("source", "gap", "cell AS cutoff", f"cell + {2**ignored_bits - 1} AS limit")
     )
-    plan = lookup(sources, cutoffs.select("source", "last_draw"), ["source"], "left")
-    return materialize(lookup(plan, closers, ["source"], "left").drop("weight", "rest"))

@@ -26,6 +26,7 @@ from claimsieve.storage import materialize
 SHARD_POINTS = 32_768
 
 _HASH_SEED = 42
+_POINTS_PER_ROUTING = 1 << 16
 _SPACE = re.compile(rb"\s|\Z")
 
 # A sample shapes the shards, with fewer points for each once it reaches its bound. Every point is
@@ -78,24 +79,29 @@ def drop_near_duplicates(
 
 
 def linked_fingerprints(points: DataFrame, max_distance: int, shard_points: int) -> DataFrame:
-    """For fingerprints in `node`, the memberships of the linked ones in their shards' groups."""
-    points = materialize(points.select("node").distinct())
+    """For stored fingerprints in `node`, the memberships of linked ones in their shards' groups.
+
+    Copies are dropped by each task before it routes its points, and again by each shard.
+    """
+    points = points.select("node")
     fraction = min(0.5, _SAMPLED_PER_SHARD / shard_points, _LARGEST_SAMPLE / max(points.count(), 1))
-    sample = _unsigned(points.sample(fraction, seed=0).toArrow())
+    sample = _distinct(points.sample(fraction, seed=0).toArrow())
     leaf_points = max(shard_points * fraction, _FEWEST_SAMPLED_PER_SHARD)
     tree = Shared(points.sparkSession, ShardTree.fit(sample, max_distance, leaf_points))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found, shards in tree.value.route(_unsigned(batch)):
+        own = np.concatenate([np.empty(0, np.uint64), *map(_distinct, batches)])
+        for part in np.array_split(np.unique(own), len(own) // _POINTS_PER_ROUTING + 1):
+            for found, shards in tree.value.route(part):
                 yield pa.record_batch({"node": found.view(np.int64), "shard": shards})
 
     def search(shard: pa.Table) -> pa.Table:
-        # In a fixed order, a task that has to run again names its groups as it did before.
-        shard, forest = shard.sort_by("node"), Forest(len(shard))
-        for left, right in close_pairs(_unsigned(shard), max_distance):
+        # In sorted order, a task that has to run again names its groups as it did before.
+        distinct = _distinct(shard)
+        forest = Forest(len(distinct))
+        for left, right in close_pairs(distinct, max_distance):
             forest.link(left, right)
-        nodes, roots = shard["node"].to_numpy(), forest.roots()
+        nodes, roots = distinct.view(np.int64), forest.roots()
         linked = np.bincount(roots)[roots] > 1
         return pa.table({"node": nodes[linked], "group": nodes[roots[linked]]})
 
@@ -108,8 +114,8 @@ def _grouped(prints: DataFrame, max_distance: int, shard_points: int) -> DataFra
     return with_components(prints, linked_fingerprints(prints, max_distance, shard_points))
 
 
-def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return rows["node"].to_numpy().view(np.uint64)
+def _distinct(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.unique(rows["node"].to_numpy().view(np.uint64))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> np.int64:

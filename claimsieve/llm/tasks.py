@@ -9,13 +9,14 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm.arrays import portions
 
 PORTION_BYTES = 1 << 19
 
+_ROWS_PER_TASK = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +49,15 @@ def map_texts(text: Column, compute: Callable[[pa.Array], Any], data_type: str)
     return F.arrow_udf(in_portions, data_type)(text)
 
 
+def in_few_tasks(summary: DataFrame, rows: int) -> DataFrame:
+    """A result of at most `rows` rows, in no more tasks than those and the cluster's cores need.
+
+    Shuffles are sized for the corpus, which is far too fine for tables that do not grow with it.
+    """
+    cores = summary.sparkSession.sparkContext.defaultParallelism
+    return summary.coalesce(max(cores, rows // _ROWS_PER_TASK))
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, so that steps share their disk."""

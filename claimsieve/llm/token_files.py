@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsieve.llm.addressable_codes import AddressableCodes, encode
@@ -28,7 +28,6 @@ from claimsieve.llm.arrays import offsets_of, portions
 from claimsieve.llm.documents import as_text
 from claimsieve.llm.tasks import text_portions
 from claimsieve.llm.tokenizer import Tiers, TwoTierEncoder, share_encoder
-from claimsieve.operators.ranking import running_sums
 from claimsieve.operators.skew import salted_lookup
 from claimsieve.storage import materialize, qualified, write_table
 
@@ -85,10 +84,12 @@ def write_token_files(
     encoder = share_encoder(docs, tokenizer_path, tiers, keep_ids=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
+        task, attempt, start = TaskContext.get().partitionId(), uuid.uuid4().hex, 0
         for number, parts in enumerate(_fill_files(batches, encoder.value, end_id, file_tokens)):
             name = f"tokens-{task:08d}-{number:06d}-{attempt}.dac"
-            yield pa.RecordBatch.from_pylist([{"file": name, **_save(f"{folder}/{name}", parts)}])
+            entry = {"task": task, "file": name, **_save(f"{folder}/{name}", parts), "start": start}
+            start += entry["n_tokens"]
+            yield pa.RecordBatch.from_pylist([entry])
 
     # The input split is the last sort key, so that even identical rows can go to several tasks.
     order = [F.asc_nulls_last("doc_id"), "digest", "split"]
@@ -99,11 +100,15 @@ def write_token_files(
         F.spark_partition_id().alias("split"),
     )
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "file string, n_documents long, n_tokens long, n_bytes long"
+    schema = "task long, file string, n_documents long, n_tokens long, n_bytes long, start long"
     files = materialize(ordered.select("doc_id", "text").mapInArrow(write, schema))
-    summed = running_sums(files, [], ["file"], {"end": F.col("n_tokens")})
-    manifest = summed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
-    return write_table(manifest, f"{folder}/manifest")
+
+    # So far each task has counted from 0. This window holds one row per task.
+    earlier = F.sum("tokens").over(Window.orderBy("task")) - F.col("tokens")
+    per_task = files.groupBy("task").agg(F.sum("n_tokens").alias("tokens"))
+    shifted = files.join(materialize(per_task.select("task", earlier.alias("earlier"))), "task")
+    manifest = shifted.withColumn("start", F.col("start") + F.col("earlier"))
+    return write_table(manifest.drop("task", "earlier"), f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from claimsieve.llm.subword_bag import (
     distinct_subwords,
     train,
 )
-from claimsieve.llm.tasks import Shared, map_texts, text_portions
+from claimsieve.llm.tasks import Shared, in_few_tasks, map_texts, text_portions
 from claimsieve.llm.words import alphabet
 from claimsieve.storage import materialize
 
@@ -73,12 +73,13 @@ def fit_toxicity(
         .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"))
         .limit(training.max_rows)
     )
-    examples = materialize(
+    labelled = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .groupBy(as_text("text").alias("text"))
         .agg(F.max("toxic").alias("toxic"))
     )
+    examples = materialize(in_few_tasks(labelled, training.max_rows))
     vocabulary = _telling_subwords(examples, training)
     settings = (training.dimensions, training.steps, training.weight_decay, training.seed)
     return train(vocabulary, *_collect_bags(examples, vocabulary), *settings)
@@ -129,11 +130,10 @@ def _telling_subwords(examples: DataFrame, training: Training) -> Vocabulary:
     pooled = log_likelihood(clean + toxic, clean_texts + toxic_texts)
     effect = F.abs(log_odds(toxic, toxic_texts) - log_odds(clean, clean_texts))
     evidence = F.when(effect >= _SMALLEST_LOG_ODDS_RATIO, 2 * (apart - pooled) - _CHANCE_LEVEL)
+    tallies = examples.mapInArrow(tally, "bucket long, clean int, toxic int").groupBy("bucket")
+    weighed = tallies.agg(evidence.alias("evidence"), (clean + toxic).alias("entries"))
     ranked = (
-        examples.mapInArrow(tally, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(evidence.alias("evidence"), (clean + toxic).alias("entries"))
-        .where(F.col("evidence") > 0)
+        weighed.where(F.col("evidence") > 0)
         .orderBy(F.desc("evidence"), "bucket")
         .limit(training.max_subwords)
         .toArrow()

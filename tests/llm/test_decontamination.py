@@ -101,11 +101,12 @@ def test_planted_copies_are_found_and_nothing_else(spark, planted, block_bytes):
             assert row.similarity == smith_waterman(item, words_of(text)) / (2 * len(item))
 
 
-def test_an_item_in_most_documents_is_still_dropped(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_an_item_in_most_documents_is_still_dropped(spark, block_bytes):
     clean = odd_rows(100)
     leaked = [(number, f"{prose(number, 5)} {ITEMS[1]}") for number in range(100, 900)]
     docs = documents(spark, [*clean, *leaked, (None, ITEMS[1]), (50, ITEMS[1]), (50, ITEMS[1])])
-    kept = drop_contaminated(docs, items_of(spark, [(1, ITEMS[1])]))
+    kept = drop_contaminated(docs, items_of(spark, [(1, ITEMS[1])]), block_bytes=block_bytes)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(clean)
 

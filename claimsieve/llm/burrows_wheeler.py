@@ -7,7 +7,7 @@ The merge (Holt and McMillan, 2014; Egidi and Manzini, 2017) never compares suff
 from the shards laid end to end. Each pass reads their bytes in the current interleave and deals
 them out stably, which orders all suffixes by one more byte. The pass that first separates two
 neighbours gives the length of their common prefix. A *block* of rows that agree so far can split
-only if the block one byte further on has just done so, and a pass reads no other rows.
+only if the block one byte further on has just done so, and later passes read no other rows.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ MAX_ROWS_PER_BUILD = 1 << 21
 
 _SYMBOL_BITS = 9
 
+# In the first passes nearly every block splits, so it does not pay to find out which.
+_WHOLE_PASSES = 5
+
 
 class Transforms(NamedTuple):
     """The transforms of several shards, laid end to end.
@@ -70,8 +73,8 @@ def merge(shards: Transforms, depth: int) -> Merged:
     """
     shard_starts = offsets_of(shards.rows_per_shard)[:-1]
     heads = shards.heads + np.repeat(shard_starts, shards.strings_per_shard)
-    longer = _longer_suffixes(shards, heads)
     empty = ranges(shard_starts, shards.strings_per_shard)
+    longer = _longer_suffixes(shards, heads, empty)
     interleave, common_prefixes = _refine(shards.symbols, longer, empty, depth)
     strings, lengths = _locate(longer, empty)
     return Merged(strings.take(interleave), lengths.take(interleave), common_prefixes)
@@ -82,22 +85,32 @@ def _refine(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The interleave as one shard row per merged position, and the common prefixes."""
     size = len(symbols)
+    steps = (longer << 8 | symbols).astype(np.min_scalar_type((size + 1) << 8))
 
     def deal(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the rows that have a byte, in stable order of it, and where they lead."""
-        targets = longer.take(rows)
-        sources = symbols.take(rows).argsort(kind="stable")
-        sources = sources[(targets < size).take(sources)]
-        return sources, targets.take(sources)
-
-    # `rows` are those of the blocks that have just split, and `places` their merged positions.
-    sources, rows = deal(np.arange(size))
-    rows, places = np.concatenate([empty, rows]), np.arange(size)
-    is_first = np.concatenate([np.ones(len(empty), bool), changes(symbols.take(sources))])
-    interleave, common_prefixes = rows.copy(), np.where(is_first, 0, depth)
-    block_starts = np.empty(size, np.int32)
-    for agreed in range(1, depth):
-        block_starts[rows] = blocks = np.maximum.accumulate(places * is_first, dtype=np.int32)
+        read = steps.take(rows)
+        sources = read.astype(np.uint8).argsort(kind="stable")
+        targets = read.take(sources)
+        targets >>= 8
+        has_byte = targets < size
+        return sources[has_byte], targets[has_byte]
+
+    rows = places = np.arange(size, dtype=np.int32)
+    is_first, common_prefixes = places < len(empty), np.zeros(size, np.int32)
+    for agreed in range(min(depth, _WHOLE_PASSES)):
+        blocks = is_first.cumsum(dtype=np.int32) if agreed else symbols
+        sources, rows = deal(rows)
+        rows = np.concatenate([empty, rows], dtype=np.int32)
+        is_first[len(empty) :] |= changes(blocks.take(sources))
+        common_prefixes += ~is_first
+    common_prefixes[~is_first] = depth
+
+    # From here on, `rows` are those of the blocks that have just split, at the merged `places`.
+    interleave, block_starts = rows.copy(), np.empty(size, np.int32)
+    for agreed in range(_WHOLE_PASSES, depth):
+        blocks = np.maximum.accumulate(places.astype(np.int32) * is_first)
+        block_starts[rows] = blocks
         sources, rows = deal(rows)
         starts = block_starts.take(rows)
         was_first = changes(starts)
@@ -115,17 +128,18 @@ def _refine(
     return interleave, common_prefixes
 
 
-def _longer_suffixes(shards: Transforms, heads: np.ndarray) -> np.ndarray:
+def _longer_suffixes(shards: Transforms, heads: np.ndarray, empty: np.ndarray) -> np.ndarray:
     """The last-to-first mapping: the row of each suffix with its preceding byte put in front.
 
     Whole strings lead to the row after the last.
     """
-    keys = shards.symbols.astype(np.int64) + 1
-    keys[heads] = 0
-    keys += owners(shards.rows_per_shard) << _SYMBOL_BITS
-    longer = np.empty(len(keys), np.int64)
-    longer[_sorted(keys)[1]] = np.arange(len(keys))
-    longer[heads] = len(keys)
+    size = len(shards.symbols)
+    shard_of = owners(shards.rows_per_shard).astype(np.min_scalar_type(len(shards.rows_per_shard)))
+    sources = np.delete(np.arange(size), heads)
+    for keys in (shards.symbols, shard_of):
+        sources = sources.take(keys.take(sources).argsort(kind="stable"))
+    longer = np.full(size, size)
+    longer[sources] = np.delete(np.arange(size), empty)
     return longer
 
 

@@ -27,50 +27,68 @@ from claimsieve.operators.skew import salted_lookup
 from claimsieve.operators.vectors import as_matrix
 from claimsieve.storage import materialize
 
-TILE_ROWS = 4_096
+TILE_ROWS = 16_384
 
-_BLOCK_ROWS = 256
+# Wide vectors get shorter tiles, so that a task's memory does not grow with the width.
+_TILE_NUMBERS = 1 << 22
+_BLOCK_ROWS = 512
 _FAMILY = ["label", "width"]
 _DIGEST = ["digest_low", "digest_high"]
 
 # After these shares of the dimensions, hopeless vectors are dropped.
 _CHECKS = (0.3, 0.5, 0.75)
 
-# Bounds are loosened by far more than rounding can amount to.
-_SLACK = 1e-7
+# Bounds are loosened by far more than rounding can amount to: in double precision once, and in
+# single precision for each term of a sum.
+_SLACK, _SLACK_PER_TERM = 1e-7, 1e-6
 
 
 class _Block:
-    """A few vectors, also as stages of principal coordinates with the norms of what follows."""
+    """A few vectors, and the stages in which their products with other vectors are bounded.
+
+    A stage has some principal coordinates, the norm of those that follow, and that norm as of the
+    stage before. With the last negated on one side, a single matrix product adds the coordinates'
+    share to a bound and swaps the earlier allowance for the rest for the new, smaller one. Bounds
+    are kept in single precision; links are decided in double.
+    """
 
     def __init__(self, rows: np.ndarray, vectors: np.ndarray, axes: np.ndarray) -> None:
         self.rows, self.vectors = rows, vectors[rows]
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         turned = _principal(self.vectors, axes)
         stops = sorted({math.ceil(share * turned.shape[1]) for share in _CHECKS})
-        self.stages = [
-            (turned[:, start:stop].copy(), np.linalg.norm(turned[:, stop:], axis=1))
-            for start, stop in pairwise([0, *stops])
-        ]
+        self.stages, allowed = [], np.zeros((len(rows), 1))
+        for start, stop in pairwise([0, *stops]):
+            rest = np.linalg.norm(turned[:, stop:], axis=1, keepdims=True)
+            self.stages.append(np.hstack([turned[:, start:stop], rest, allowed], dtype=np.float32))
+            allowed = rest
+        self.slack = _SLACK_PER_TERM * sum(stage.shape[1] for stage in self.stages)
 
     def links(self, other: _Block, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows of the two blocks whose cosine reaches the threshold."""
-        left, right = np.arange(len(self.rows)), np.arange(len(other.rows))
-        sums = 0.0
-        for (own, own_rest), (theirs, their_rest) in zip(self.stages, other.stages):
-            sums = sums + own[left] @ theirs[right].T
-            hopeful = sums + np.outer(own_rest[left], their_rest[right]) >= threshold - _SLACK
-            if self is other:
-                hopeful &= left[:, None] < right
-            rows, columns = np.flatnonzero(hopeful.any(axis=1)), np.flatnonzero(hopeful.any(axis=0))
-            left, right, sums = left[rows], right[columns], sums[rows][:, columns]
-            if not len(left):
-                break
+        left, right = self._hopeful(other, threshold - self.slack)
         norms = np.sqrt(np.outer(self.squares[left], other.squares[right]))
         linked = self.vectors[left] @ other.vectors[right].T / norms >= threshold
         rows, columns = np.nonzero(linked & (left[:, None] < right) if self is other else linked)
         return self.rows[left[rows]], other.rows[right[columns]]
 
+    def _hopeful(self, other: _Block, needed: float) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of each block whose bound with some partner survives all stages."""
+        left, right, bounds = np.arange(len(self.rows)), np.arange(len(other.rows)), None
+        for own, theirs in zip(self.stages, other.stages):
+            factors = own[left]
+            factors[:, -1] *= -1
+            change = factors @ theirs[right].T
+            bounds = change if bounds is None else bounds + change
+            if self is other:
+                bounds[left[:, None] >= right] = -np.inf
+            rows = bounds.max(axis=1) >= needed
+            columns = (bounds[rows] >= needed).any(axis=0)
+            left, right, bounds = left[rows], right[columns], bounds[rows][:, columns]
+            if not len(left):
+                break
+        return left, right
+
 
 def similar_vector_groups(
     embeddings: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
@@ -156,7 +174,8 @@ def _tile_pairs(vectors: DataFrame, axes: Shared, threshold: float, tile_rows: i
 
     placed = vectors.withColumn("lead", F.arrow_udf(first_coordinate, "double")("embedding"))
     numbered = running_sums(placed, _FAMILY, ["lead", "node"], {"number": F.lit(1)})
-    tiled = materialize(numbered.withColumn("tile", F.expr(f"(number - 1) DIV {tile_rows}")))
+    height = f"least({tile_rows}, ceil({_TILE_NUMBERS} / width))"
+    tiled = materialize(numbered.withColumn("tile", F.expr(f"(number - 1) DIV {height}")))
 
     # Linked directions are at most this far apart, on any axis. Going up the axis, the last tile
     # that has begun when a tile's reach ends is its last partner.

@@ -21,10 +21,10 @@ from claimsieve.llm.arrays import changes, offsets_of, owners, ranges
 # Two ranks and a row number must fit one 64-bit sort key.
 MAX_ROWS_PER_BUILD = 1 << 21
 
-_SYMBOL_BITS = 9
+_SYMBOL_BITS, _LAST_BYTE = 9, 255
 
 # In the first passes nearly every block splits, so it does not pay to find out which.
-_WHOLE_PASSES = 5
+_WHOLE_PASSES = 8
 
 
 class Transforms(NamedTuple):
@@ -85,26 +85,32 @@ def _refine(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The interleave as one shard row per merged position, and the common prefixes."""
     size = len(symbols)
-    steps = (longer << 8 | symbols).astype(np.min_scalar_type((size + 1) << 8))
+    steps = longer << 8 | np.where(longer < size, symbols, _LAST_BYTE)
+    steps = steps.astype(np.min_scalar_type((size + 1) << 8))
 
     def deal(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the rows that have a byte, in stable order of it, and where they lead."""
+        """Those of the rows that have a byte, in stable order of it, and where they lead.
+
+        The others land on the last pile, which text leaves empty, and are picked out of that.
+        """
         read = steps.take(rows)
-        sources = read.astype(np.uint8).argsort(kind="stable")
-        targets = read.take(sources)
-        targets >>= 8
-        has_byte = targets < size
-        return sources[has_byte], targets[has_byte]
-
-    rows = places = np.arange(size, dtype=np.int32)
-    is_first, common_prefixes = places < len(empty), np.zeros(size, np.int32)
+        piles = read.astype(np.uint8)
+        sources = piles.argsort(kind="stable")
+        last = len(rows) - np.count_nonzero(piles == _LAST_BYTE)
+        with_byte = sources[last:][read.take(sources[last:]) < size << 8]
+        sources = sources[: last + len(with_byte)]
+        sources[last:] = with_byte
+        return sources, read.take(sources) >> 8
+
+    rows = places = np.arange(size)
+    is_first, agreements = places < len(empty), np.zeros(size, np.uint8)
     for agreed in range(min(depth, _WHOLE_PASSES)):
         blocks = is_first.cumsum(dtype=np.int32) if agreed else symbols
         sources, rows = deal(rows)
-        rows = np.concatenate([empty, rows], dtype=np.int32)
+        rows = np.concatenate([empty, rows], dtype=np.intp)
         is_first[len(empty) :] |= changes(blocks.take(sources))
-        common_prefixes += ~is_first
-    common_prefixes[~is_first] = depth
+        agreements += ~is_first
+    common_prefixes = np.where(is_first, agreements, np.int32(depth))
 
     # From here on, `rows` are those of the blocks that have just split, at the merged `places`.
     interleave, block_starts = rows.copy(), np.empty(size, np.int32)
@@ -116,14 +122,18 @@ def _refine(
         was_first = changes(starts)
         is_first = was_first | changes(blocks.take(sources))
 
-        firsts, cuts = np.flatnonzero(was_first), np.flatnonzero(is_first ^ was_first)
-        split = was_first.cumsum(dtype=np.int32).take(cuts) - 1
-        common_prefixes[starts.take(cuts) + cuts - firsts.take(split)] = agreed
+        # Dealt rows are in merged order, so a search in `starts` finds the block around a cut.
+        cuts = np.flatnonzero(is_first ^ was_first)
+        if not len(cuts):
+            break
+        split = starts.take(cuts)
         split = split[changes(split)]
-        firsts, stops = firsts.take(split), np.append(firsts, len(rows)).take(split + 1)
-        kept = ranges(firsts, stops - firsts)
-        places = kept + np.repeat(starts.take(firsts) - firsts, stops - firsts)
-        rows, is_first = rows.take(kept), is_first.take(kept)
+        firsts = starts.searchsorted(split)
+        counts = starts.searchsorted(split, "right") - firsts
+        kept = ranges(firsts, counts)
+        places = kept + np.repeat(split - firsts, counts)
+        rows, is_first = rows.take(kept).astype(np.intp), is_first.take(kept)
+        common_prefixes[places[is_first ^ was_first.take(kept)]] = agreed
         interleave[places] = rows
     return interleave, common_prefixes
 

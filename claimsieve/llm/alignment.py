@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from claimsieve.llm.arrays import offsets_of, owners, ranges
 
@@ -43,3 +44,20 @@ def align(
     tops = np.maximum.reduceat(best, firsts)
     ends = np.minimum.reduceat(np.where(best == tops[pair_of], unbegun, len(words)), firsts)
     return tops // _POINT, tops % _POINT, ends
+
+
+def score_bounds(
+    patterns: np.ndarray, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """Scores that `align` cannot exceed, from a single pass over the stretches.
+
+    A word counts as equal if its pattern has it anywhere. Any other must be replaced or inserted.
+    """
+    lengths = stops - starts
+    firsts, pair_of = offsets_of(lengths)[:-1], owners(lengths)
+    wanted = patterns + _POINT * np.arange(len(patterns))[:, None]
+    is_wanted = pd.Index(words[ranges(starts, lengths)] + _POINT * pair_of).isin(wanted.ravel())
+    points = np.where(is_wanted, MATCH, -min(MISMATCH, GAP))
+    totals = points.cumsum() - _POINT * pair_of
+    bounds = np.maximum.reduceat(totals - np.minimum.accumulate(totals - points), firsts)
+    return np.maximum(bounds, 0)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from claimsieve.llm.alignment import GAP, MATCH, align
+from claimsieve.llm.alignment import GAP, MATCH, align, score_bounds
 from claimsieve.llm.arrays import changes, offsets_of, owners, portions, ranges, runs, scramble
 from claimsieve.llm.words import Alphabet, Words
 
 _PADDING = -2
 _CELLS_PER_ALIGNMENT = 1 << 15
+_HITS_PER_JOIN = 1 << 16
 
 # In a smaller corpus every word looks frequent, although searching for all of them is cheap.
 _FEWEST_CORPUS_WORDS = 1_000_000
@@ -24,8 +26,8 @@ class Matching:
     """When a text counts as a copy of a test item.
 
     Seeds are n-grams of `seed_words` words. One is rare if the corpus's word frequencies predict it
-    at most at the rate `seed_rate`, and at most `seed_sharers` item parts have it. Every part also
-    keeps its `spare_seeds` rarest n-grams, so that items of common words are found too.
+    at most at the rate `seed_rate`, however many items have it. Every part also keeps its
+    `spare_seeds` rarest n-grams, so that items of common words are found too.
 
     An item longer than `part_words` words is matched in overlapping parts of that length. A copy
     must reach `min_similarity`, its alignment score as a share of that of an exact copy: 0.5 is
@@ -35,7 +37,6 @@ class Matching:
 
     seed_words: int = 3
     seed_rate: float = 1e-7
-    seed_sharers: int = 16
     spare_seeds: int = 3
     part_words: int = 64
     min_similarity: float = 0.5
@@ -74,33 +75,30 @@ class SeedIndex:
         grams = [self._parts[parts, places + at] for at in range(rules.seed_words)]
         shares = (uses + 1) / max(corpus_words, _FEWEST_CORPUS_WORDS)
         keys, rates = _gram_keys(grams), np.prod([shares[words] for words in grams], axis=0)
-        _, gram_of, sharers = np.unique(keys, return_inverse=True, return_counts=True)
-        sharers = np.maximum(sharers[gram_of], rules.seed_sharers)
-
-        is_seed = (rates <= rules.seed_rate) & (sharers == rules.seed_sharers)
-        is_seed[np.lexsort((rates, sharers, parts))[places < rules.spare_seeds]] = True
-        seeds = np.flatnonzero(is_seed)[keys[is_seed].argsort()]
-        firsts, lengths = runs(keys[seeds])
-        self._seeds, self._seed_offsets = pd.Index(keys[seeds[firsts]]), offsets_of(lengths)
-        self._seed_parts, self._seed_places = parts[seeds], places[seeds]
+        is_seed = rates <= rules.seed_rate
+        is_seed[np.lexsort((rates, parts))[places < rules.spare_seeds]] = True
+        self._index_seeds(keys[is_seed], parts[is_seed], places[is_seed])
+
+    def _index_seeds(self, keys: np.ndarray, parts: np.ndarray, places: np.ndarray) -> None:
+        """List for each seed the parts that have it, with its first and last place in them."""
+        order = np.lexsort((places, parts, keys))
+        keys, parts, places = keys[order], parts[order], places[order]
+        entries, repeats = runs(keys, parts)
+        firsts, lengths = runs(keys[entries])
+        self._seeds, self._seed_offsets = pd.Index(keys[entries[firsts]]), offsets_of(lengths)
+        self._seed_parts = parts[entries]
+        self._first_places, self._last_places = places[entries], places[entries + repeats - 1]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text, the best copy of each item in it: `similarity`, `item_id`, `start`, `end`."""
         words = self._alphabet.words(texts)
         numbers = self.number_words(words)
-        text_of, parts, starts, stops = self._candidates(numbers, words.offsets)
-        scores = np.zeros(len(parts), np.int64)
-        for some in portions(stops - starts, _CELLS_PER_ALIGNMENT):
-            patterns = self._parts[parts[some], : self._sizes[parts[some]].max()]
-            aligned = align(patterns, numbers, starts[some], stops[some])
-            scores[some], starts[some], stops[some] = aligned
-
-        rules, sizes, items = self._matching, self._sizes[parts], self._items[parts]
-        similarities = scores / (MATCH * sizes)
-        is_copy = similarities >= rules.min_similarity
-        is_copy &= scores >= MATCH * np.minimum(sizes, rules.min_words)
+        candidates = self._candidates(numbers, words.offsets)
+        accepted = [self._copies(numbers, some) for some in candidates]
+        text_of, parts, scores, starts, stops = np.hstack([np.empty((5, 0), np.int64), *accepted])
+
+        items, similarities = self._items[parts], scores / (MATCH * self._sizes[parts])
         found = np.lexsort((starts, -similarities, items, text_of))
-        found = found[is_copy[found]]
         found = found[changes(text_of[found], items[found])]
         copies = {
             "similarity": similarities[found],
@@ -111,29 +109,69 @@ class SeedIndex:
         offsets = text_of[found].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.record_batch(copies).to_struct_array())
 
-    def _candidates(self, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Join n-grams to seeds: the text, item part and stretch of words of each candidate."""
+    def _copies(self, numbers: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The text, item part, score, start and stop of the candidates that are copies."""
+        _, parts, starts, stops = candidates
+        bounds = score_bounds(self._parts[parts], numbers, starts, stops)
+        texts, parts, starts, stops = candidates[:, bounds >= self._least_scores(parts)]
+        if len(parts) == 0:
+            return np.empty((5, 0), np.int64)
+        patterns = self._parts[parts, : self._sizes[parts].max()]
+        scores, *spans = align(patterns, numbers, starts, stops)
+        is_copy = scores >= self._least_scores(parts)
+        return np.array([texts, parts, scores, *spans])[:, is_copy]
+
+    def _least_scores(self, parts: np.ndarray) -> np.ndarray:
+        """The score under which nothing is a copy of each part."""
+        rules, sizes = self._matching, self._sizes[parts]
+        return MATCH * np.maximum(sizes * rules.min_similarity, np.minimum(sizes, rules.min_words))
+
+    def _candidates(self, numbers: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Join n-grams to seeds: the text, item part and stretch of words of each candidate.
+
+        Parts are joined a few at a time, so memory stays flat however many of them share a seed.
+        """
         width = self._matching.seed_words
         count = max(len(numbers) - width + 1, 0)
         keys = _gram_keys([numbers[at : at + count] for at in range(width)])
         seeds = self._seeds.get_indexer(keys)
         hits = np.flatnonzero(seeds >= 0)
         hits = hits[hits + width <= offsets[offsets.searchsorted(hits, "right")]]
-        firsts = self._seed_offsets[seeds[hits]]
-        counts = self._seed_offsets[seeds[hits] + 1] - firsts
-        entries, hits = ranges(firsts, counts), np.repeat(hits, counts)
-        parts, origins = self._seed_parts[entries], hits - self._seed_places[entries]
-        texts = offsets.searchsorted(hits, "right") - 1
+        hits = hits[seeds[hits].argsort()]
+        firsts, counts = runs(seeds[hits])
+        met = seeds[hits[firsts]]
+
+        sharers = self._seed_offsets[met + 1] - self._seed_offsets[met]
+        entries = ranges(self._seed_offsets[met], sharers)
+        order = self._seed_parts[entries].argsort()
+        entries, seed_of = entries[order], owners(sharers)[order]
+        firsts, counts = firsts[seed_of], counts[seed_of]
+        part_starts, part_lengths = runs(self._seed_parts[entries])
+        for few in portions(np.add.reduceat(counts, part_starts), _HITS_PER_JOIN):
+            own = ranges(part_starts[few], part_lengths[few])
+            own_hits = hits[ranges(firsts[own], counts[own])]
+            stretches = self._stretches(entries[own].repeat(counts[own]), own_hits, offsets)
+            _, _, starts, stops = stretches
+            for some in portions(stops - starts, _CELLS_PER_ALIGNMENT):
+                yield stretches[:, some]
+
+    def _stretches(self, entries: np.ndarray, hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The text, item part, start and stop around the hits, merged where they overlap."""
+        parts, texts = self._seed_parts[entries], offsets.searchsorted(hits, "right") - 1
 
         # A stretch leaves room for as many inserted words as a copy can afford.
         sizes = self._sizes[parts]
-        room = np.ceil(sizes * MATCH * (1 - self._matching.min_similarity) / GAP).astype(np.int64)
-        starts = np.maximum(origins - room, offsets[texts])
-        stops = np.minimum(origins + sizes + room, offsets[texts + 1])
-        order = np.lexsort((origins, parts, texts))
+        room = np.ceil((MATCH * sizes - self._least_scores(parts)) / GAP).astype(np.int64)
+        starts = np.maximum(hits - self._last_places[entries] - room, offsets[texts])
+        stops = np.minimum(hits - self._first_places[entries] + sizes + room, offsets[texts + 1])
+        order = np.lexsort((stops, starts, parts, texts))
         texts, parts, starts, stops = texts[order], parts[order], starts[order], stops[order]
-        apart = np.flatnonzero(changes(texts, parts) | (starts > np.roll(stops, 1)))
-        return texts[apart], parts[apart], starts[apart], np.maximum.reduceat(stops, apart)
+        is_new = changes(texts, parts)
+        lift = is_new.cumsum() * offsets[-1]
+        reach = np.maximum.accumulate(stops + lift) - lift
+        apart = np.flatnonzero(is_new | (starts > np.roll(reach, 1)))
+        stops = np.maximum.reduceat(stops, apart)
+        return np.array([texts[apart], parts[apart], starts[apart], stops])
 
 
 def _gram_keys(columns: list[np.ndarray]) -> np.ndarray:

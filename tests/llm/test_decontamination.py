@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimsieve.llm import queries
-from claimsieve.llm.alignment import align
+from claimsieve.llm.alignment import align, score_bounds
 from claimsieve.llm.decontamination import drop_contaminated, find_leaks
 from claimsieve.llm.words import alphabet
 from claimsieve.sources.tables import read_table
@@ -74,6 +74,8 @@ def test_alignments_match_the_plain_recurrence(pairs):
     for (pattern, text), (score, start, stop) in zip(pairs, found):
         assert score == smith_waterman(pattern, text)
         assert score == smith_waterman(pattern, words[start:stop])
+    for pair, bound in zip(pairs, score_bounds(patterns, words, bounds[:-1], bounds[1:])):
+        assert bound >= smith_waterman(*pair)
 
 
 def test_words_ignore_case_and_punctuation_and_split_ideographs():
@@ -126,3 +128,24 @@ def test_sample_documents_are_flagged_exactly_where_they_quote_an_item(spark, sm
     quoting = {key for key, text in plain("documents").items() if any(i in text for i in items)}
     flagged = queries.benchmark_leaks(spark, small_dir).where("contaminated").collect()
     assert quoting and {row.doc_id for row in flagged} == quoting
+
+
+def similarities(spark, texts, items, **options):
+    """What `find_leaks` reports, by the positions of text and item."""
+    docs, known = documents(spark, list(enumerate(texts))), items_of(spark, list(enumerate(items)))
+    rows = find_leaks(docs, known, **options).collect()
+    return {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
+
+
+def true_similarity(item, text):
+    return smith_waterman(words_of(item), words_of(text)) / (2 * len(words_of(item)))
+
+
+@pytest.mark.parametrize("count", [16, 17, 3_000])
+def test_items_that_differ_in_one_word_are_all_found(spark, count):
+    # A templated benchmark and an edited copy of it, made up for the test.
+    words = [f"word{place}" for place in range(40)]
+    *items, copy = (" ".join([*words[:20], str(n), *words[21:]]) for n in range(count + 1))
+    found, wanted = similarities(spark, [embedded(copy)], items), true_similarity(items[0], copy)
+    assert len(found) == count
+    assert found == {(0, item): wanted for item in range(count)}

@@ -177,3 +177,15 @@ def test_the_forest_does_as_much_work_per_row_on_four_times_the_rows(spark):
         true = pairs.distance <= fifth[pairs.site.str[1:].astype(int)] + 1e-9
         assert true.sum() >= 0.9 * 5 * count
     assert work[1] < 1.2 * work[0]
+
+
+def test_the_forest_keeps_its_recall_over_many_cells(spark):
+    draw = np.random.default_rng(6)
+    values = draw.normal(size=(3_000, 20)) @ draw.normal(size=(20, 40))
+    rows = feature_table(spark, values, [1] * len(values)).rows
+    search = ForestSearch(cell_rows=100)
+    found = nearest_neighbours(rows, "Provider", FEATURES, 5, search).toPandas()
+    fifth = np.sort(distance_matrix(values), axis=1)[:, 4]
+    recall = (found.distance <= fifth[found.Provider.str[1:].astype(int)] + 1e-9).mean()
+    assert len(found.drop_duplicates(["Provider", "neighbour"])) == 5 * len(values)
+    assert recall >= 0.9

@@ -1,26 +1,22 @@
 """Find test items in training documents, even edited or reworded, by seeds and alignment.
 
-One pass over the corpus counts the words of the items, which tells which of their n-grams are rare.
-A second joins every passage to the items that it shares a rare n-gram with, and scores each such
-candidate by Smith-Waterman alignment. The join is on the map side, so no text or n-gram is
+One pass over the corpus joins every passage to the items that it shares an n-gram with, and scores
+each such candidate by Smith-Waterman alignment. The join is on the map side, so no document is
 shuffled. The items are measured first, and broadcast in as many blocks as their size calls for.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import or_zero, total
 from claimsieve.llm.documents import KEY, as_text, key_columns
 from claimsieve.llm.seed_index import Matching, SeedIndex
-from claimsieve.llm.tasks import Shared, in_few_tasks, map_texts, text_portions
+from claimsieve.llm.tasks import Shared, in_few_tasks, map_texts
 from claimsieve.llm.words import alphabet
 from claimsieve.storage import materialize
 
@@ -44,7 +40,7 @@ def find_leaks(
     seed match nothing, and items with one text go by their smallest id. Repeated rows are one
     document and get one row; different texts under one id, or under null, are judged apart. Other
     columns are ignored, and either table may be empty. Each block of about `block_bytes` of items
-    takes some ten times as much memory in every worker, and its own two passes.
+    takes some ten times as much memory in every worker, and its own pass.
     """
     blocks = _leaks_per_block(docs, items, matching, block_bytes)
     passes = (docs.select("doc_id", *key_columns(), leaks.alias("leaks")) for leaks in blocks)
@@ -87,25 +83,5 @@ def _leaks_per_block(
 
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> Column:
     index = SeedIndex(items.toArrow(), alphabet(), matching)
-    uses = _word_uses(docs, index)
-    index.choose_seeds(uses[:-1], uses.sum())
     shared = Shared(docs.sparkSession, index)
     return map_texts(as_text("text"), lambda texts: shared.value.search(texts), _COPIES)
-
-
-def _word_uses(docs: DataFrame, index: SeedIndex) -> np.ndarray:
-    """How often the whole corpus uses each word of the items and, last, all other words."""
-    size = len(index.vocabulary) + 1
-    shared = Shared(docs.sparkSession, (alphabet(), index))
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, items = shared.value
-        uses = np.zeros(size, np.int64)
-        for texts in (batch["text"] for batch in batches):
-            for part in text_portions(texts):
-                np.add.at(uses, items.number_words(letters.words(texts[part])), 1)
-        yield pa.record_batch({"word": np.flatnonzero(uses), "uses": uses[uses > 0]})
-
-    tallies = docs.select(as_text("text").alias("text")).mapInArrow(tally, "word long, uses long")
-    sums = in_few_tasks(tallies.groupBy("word").agg(F.sum("uses").alias("uses")), size).toArrow()
-    return np.bincount(sums["word"].to_numpy(), sums["uses"].to_numpy(), size)

@@ -1,4 +1,4 @@
-"""Test items, indexed by their rare word n-grams, and the search for their copies in texts."""
+"""Test items, indexed by their word n-grams, and the search for their copies in texts."""
 
 from __future__ import annotations
 
@@ -17,17 +17,13 @@ _PADDING = -2
 _CELLS_PER_ALIGNMENT = 1 << 15
 _HITS_PER_JOIN = 1 << 16
 
-# In a smaller corpus every word looks frequent, although searching for all of them is cheap.
-_FEWEST_CORPUS_WORDS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Matching:
     """When a text counts as a copy of a test item.
 
-    Seeds are n-grams of `seed_words` words. One is rare if the corpus's word frequencies predict it
-    at most at the rate `seed_rate`, however many items have it. Every part also keeps its
-    `spare_seeds` rarest n-grams, so that items of common words are found too.
+    Every n-gram of `seed_words` words in an item is a seed, however common it is in the corpus or
+    among the items. A copy must have one of them intact.
 
     An item longer than `part_words` words is matched in overlapping parts of that length. A copy
     must reach `min_similarity`, its alignment score as a share of that of an exact copy: 0.5 is
@@ -36,22 +32,20 @@ class Matching:
     """
 
     seed_words: int = 3
-    seed_rate: float = 1e-7
-    spare_seeds: int = 3
     part_words: int = 64
     min_similarity: float = 0.5
     min_words: int = 8
 
 
 class SeedIndex:
-    """A bounded set of test items. It can search texts once it has been told to `choose_seeds`."""
+    """A bounded set of test items that can search texts."""
 
     def __init__(self, items: pa.Table, alphabet: Alphabet, matching: Matching) -> None:
         self._alphabet, self._matching = alphabet, matching
         self._item_ids = items["item_id"].combine_chunks()
         words = alphabet.words(items["text"].combine_chunks())
         numbers, vocabulary = pd.factorize(words.hashes)
-        self.vocabulary = pd.Index(vocabulary)
+        self._vocabulary = pd.Index(vocabulary)
 
         sizes, width = np.diff(words.offsets), matching.part_words
         stride, surplus = -(-width // 2), np.maximum(sizes - width, 0)
@@ -62,25 +56,14 @@ class SeedIndex:
         self._parts = np.full((len(self._items), width), _PADDING, np.int32)
         content = numbers[ranges(words.offsets[self._items] + inside, self._sizes)]
         self._parts[np.arange(width) < self._sizes[:, None]] = content
+        self._index_seeds()
 
-    def number_words(self, words: Words) -> np.ndarray:
-        """Each word's position in the `vocabulary` of the items, or -1."""
-        return self.vocabulary.get_indexer(words.hashes)
-
-    def choose_seeds(self, uses: np.ndarray, corpus_words: int) -> None:
-        """Index the rare n-grams, given how often the corpus uses each word of the vocabulary."""
-        rules = self._matching
-        counts = self._sizes - rules.seed_words + 1
-        parts, places = owners(counts), ranges(0, counts)
-        grams = [self._parts[parts, places + at] for at in range(rules.seed_words)]
-        shares = (uses + 1) / max(corpus_words, _FEWEST_CORPUS_WORDS)
-        keys, rates = _gram_keys(grams), np.prod([shares[words] for words in grams], axis=0)
-        is_seed = rates <= rules.seed_rate
-        is_seed[np.lexsort((rates, parts))[places < rules.spare_seeds]] = True
-        self._index_seeds(keys[is_seed], parts[is_seed], places[is_seed])
-
-    def _index_seeds(self, keys: np.ndarray, parts: np.ndarray, places: np.ndarray) -> None:
+    def _index_seeds(self) -> None:
         """List for each seed the parts that have it, with its first and last place in them."""
+        width = self._matching.seed_words
+        counts = self._sizes - width + 1
+        parts, places = owners(counts), ranges(0, counts)
+        keys = _gram_keys([self._parts[parts, places + at] for at in range(width)])
         order = np.lexsort((places, parts, keys))
         keys, parts, places = keys[order], parts[order], places[order]
         entries, repeats = runs(keys, parts)
@@ -92,7 +75,7 @@ class SeedIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text, the best copy of each item in it: `similarity`, `item_id`, `start`, `end`."""
         words = self._alphabet.words(texts)
-        numbers = self.number_words(words)
+        numbers = self._vocabulary.get_indexer(words.hashes)
         candidates = self._candidates(numbers, words.offsets)
         accepted = [self._copies(numbers, some) for some in candidates]
         text_of, parts, scores, starts, stops = np.hstack([np.empty((5, 0), np.int64), *accepted])

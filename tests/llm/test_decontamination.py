@@ -149,3 +149,12 @@ def test_items_that_differ_in_one_word_are_all_found(spark, count):
     found, wanted = similarities(spark, [embedded(copy)], items), true_similarity(items[0], copy)
     assert len(found) == count
     assert found == {(0, item): wanted for item in range(count)}
+
+
+@pytest.mark.parametrize("repeats", [1, 20_000])
+def test_a_copy_is_found_however_common_its_intact_words_are(spark, repeats):
+    # Made up for the test: the edits leave no three words in a row but "one of the".
+    item = "a1 a2 a3 a4 a5 a6 one of the b1 b2 b3 b4 b5 b6"
+    copy = "a1 a2 xx a4 a5 xx one of the xx b2 b3 xx b5 b6"
+    found = similarities(spark, [copy, "the of one " * repeats], [item])
+    assert found == {(0, 0): true_similarity(item, copy)}

@@ -15,13 +15,18 @@ _POINT = 1 << 32
 
 
 def align(
-    patterns: np.ndarray, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    patterns: np.ndarray,
+    words: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    unpaid: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Align each row of `patterns` with its non-empty stretch of `words`.
 
     Returns the best scores, and where in `words` the best alignments start and stop. Patterns are
     padded with a value that is no word. The score matrices lie side by side and are filled one row
-    at a time; gaps along a row are a running maximum, because their cost is linear.
+    at a time; gaps along a row are a running maximum, because their cost is linear. Words of the
+    patterns that `unpaid` marks earn no points for being equal.
     """
     lengths = stops - starts
     firsts, pair_of = offsets_of(lengths)[:-1], owners(lengths)
@@ -33,10 +38,11 @@ def align(
     gap_costs = (GAP * np.arange(len(text)) + wall * pair_of) * _POINT
     unbegun = positions + 1
     cells, best = unbegun, unbegun
-    for column in patterns.T:
+    for at, column in enumerate(patterns.T):
+        reward = MATCH if unpaid is None else np.where(unpaid[:, at], 0, MATCH).repeat(lengths)
         diagonal = np.roll(cells, 1)
         diagonal[firsts] = starts
-        diagonal += np.where(text == column.repeat(lengths), MATCH * _POINT, -MISMATCH * _POINT)
+        diagonal += np.where(text == column.repeat(lengths), reward * _POINT, -MISMATCH * _POINT)
         cells = np.maximum(np.maximum(diagonal, cells - GAP * _POINT), unbegun)
         cells = np.maximum.accumulate(cells + gap_costs) - gap_costs
         best = np.maximum(best, cells)

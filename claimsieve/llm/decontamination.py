@@ -8,15 +8,18 @@ shuffled. The items are measured first, and broadcast in as many blocks as their
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import or_zero, total
 from claimsieve.llm.documents import KEY, as_text, key_columns
-from claimsieve.llm.seed_index import Matching, SeedIndex
-from claimsieve.llm.tasks import Shared, in_few_tasks, map_texts
+from claimsieve.llm.seed_index import Matching, SeedIndex, phrases
+from claimsieve.llm.tasks import Shared, in_few_tasks, map_texts, text_portions
 from claimsieve.llm.words import alphabet
 from claimsieve.storage import materialize
 
@@ -78,10 +81,29 @@ def _leaks_per_block(
     items = materialize(in_few_tasks(distinct, items.count()))
     count = max(1, math.ceil(items.agg(total(F.octet_length("text"))).first()[0] / block_bytes))
     blocks = (items.where(F.pmod(F.xxhash64("text"), count) == number) for number in range(count))
-    return [_leaks(docs, block, matching) for block in blocks]
+    templates = _template_phrases(items, matching)
+    return [_leaks(docs, block, matching, templates) for block in blocks]
 
 
-def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> Column:
-    index = SeedIndex(items.toArrow(), alphabet(), matching)
+def _template_phrases(items: DataFrame, matching: Matching) -> np.ndarray:
+    """The hashes of the phrases that many items share, counted over all blocks together."""
+    letters = Shared(items.sparkSession, alphabet())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            for part in text_portions(texts):
+                item_of, _, keys = phrases(letters.value.words(texts[part]), matching.min_words)
+                uses = pa.table({"phrase": keys, "item": item_of}).group_by("phrase")
+                counts = uses.aggregate([("item", "count_distinct")])
+                yield from counts.rename_columns(["phrase", "items"]).to_batches()
+
+    tallies = items.select("text").mapInArrow(tally, "phrase long, items long")
+    sums = tallies.groupBy("phrase").agg(F.sum("items").alias("items"))
+    shared = sums.where(F.col("items") >= matching.template_items)
+    return in_few_tasks(shared, items.count()).toArrow()["phrase"].to_numpy()
+
+
+def _leaks(docs: DataFrame, items: DataFrame, matching: Matching, templates: np.ndarray) -> Column:
+    index = SeedIndex(items.toArrow(), alphabet(), matching, templates)
     shared = Shared(docs.sparkSession, index)
     return map_texts(as_text("text"), lambda texts: shared.value.search(texts), _COPIES)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from claimsieve.llm.alignment import GAP, MATCH, align, score_bounds
 from claimsieve.llm.arrays import changes, offsets_of, owners, portions, ranges, runs, scramble
@@ -27,20 +28,28 @@ class Matching:
 
     An item longer than `part_words` words is matched in overlapping parts of that length. A copy
     must reach `min_similarity`, its alignment score as a share of that of an exact copy: 0.5 is
-    half of the words in a row, or all of them with every third replaced. It must also score as much
-    as `min_words` equal words, so shorter items count only when they are copied whole.
+    half of the words in a row, and all of them with every fourth replaced give over 0.6. It must
+    also score as much as `min_words` equal words, so shorter items count only when copied whole.
+
+    A passage that scores as much as `passage_words` equal words is a copy at any similarity.
+    Template text earns nothing towards that: runs of `min_words` words that at least
+    `template_items` items have, such as their instructions.
     """
 
     seed_words: int = 3
     part_words: int = 64
     min_similarity: float = 0.5
     min_words: int = 8
+    passage_words: int = 13
+    template_items: int = 10
 
 
 class SeedIndex:
-    """A bounded set of test items that can search texts."""
+    """A bounded set of test items to search for. `templates` are the `phrases` of template text."""
 
-    def __init__(self, items: pa.Table, alphabet: Alphabet, matching: Matching) -> None:
+    def __init__(
+        self, items: pa.Table, alphabet: Alphabet, matching: Matching, templates: ArrayLike = ()
+    ) -> None:
         self._alphabet, self._matching = alphabet, matching
         self._item_ids = items["item_id"].combine_chunks()
         words = alphabet.words(items["text"].combine_chunks())
@@ -54,8 +63,15 @@ class SeedIndex:
         self._sizes = np.minimum(sizes, width)[self._items]
         inside = np.minimum(stride * ranges(0, counts), surplus[self._items])
         self._parts = np.full((len(self._items), width), _PADDING, np.int32)
-        content = numbers[ranges(words.offsets[self._items] + inside, self._sizes)]
-        self._parts[np.arange(width) < self._sizes[:, None]] = content
+        content = ranges(words.offsets[self._items] + inside, self._sizes)
+        is_filled = np.arange(width) < self._sizes[:, None]
+        self._parts[is_filled] = numbers[content]
+
+        _, starts, keys = phrases(words, matching.min_words)
+        in_template = np.zeros(len(numbers), bool)
+        in_template[starts[np.isin(keys, templates), None] + np.arange(matching.min_words)] = True
+        self._in_template = np.zeros_like(is_filled)
+        self._in_template[is_filled] = in_template[content]
         self._index_seeds()
 
     def _index_seeds(self) -> None:
@@ -102,13 +118,24 @@ class SeedIndex:
         patterns = self._parts[parts, : self._sizes[parts].max()]
         scores, *spans = align(patterns, numbers, starts, stops)
         is_copy = scores >= self._least_scores(parts)
+
+        is_passage = is_copy & (scores < self._similar_scores(parts))
+        again = np.flatnonzero(is_passage & self._in_template[parts].any(axis=1))
+        if len(again):
+            unpaid = self._in_template[parts[again], : patterns.shape[1]]
+            own, _, _ = align(patterns[again], numbers, starts[again], stops[again], unpaid)
+            is_copy[again] = own >= MATCH * self._matching.passage_words
         return np.array([texts, parts, scores, *spans])[:, is_copy]
 
-    def _least_scores(self, parts: np.ndarray) -> np.ndarray:
-        """The score under which nothing is a copy of each part."""
+    def _similar_scores(self, parts: np.ndarray) -> np.ndarray:
+        """The score from which a text is similar to each part as a whole."""
         rules, sizes = self._matching, self._sizes[parts]
         return MATCH * np.maximum(sizes * rules.min_similarity, np.minimum(sizes, rules.min_words))
 
+    def _least_scores(self, parts: np.ndarray) -> np.ndarray:
+        """The score under which nothing is a copy of each part."""
+        return np.minimum(self._similar_scores(parts), MATCH * self._matching.passage_words)
+
     def _candidates(self, numbers: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Join n-grams to seeds: the text, item part and stretch of words of each candidate.
 
@@ -157,6 +184,14 @@ class SeedIndex:
         return np.array([texts[apart], parts[apart], starts[apart], stops])
 
 
+def phrases(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and hash of every run of `width` words."""
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
+    starts = ranges(words.offsets[:-1], counts)
+    keys = _gram_keys([words.hashes[starts + at] for at in range(width)])
+    return owners(counts), starts, keys.view(np.int64)
+
+
 def _gram_keys(columns: list[np.ndarray]) -> np.ndarray:
     keys = np.zeros(len(columns[0]), np.uint64)
     for words in columns:

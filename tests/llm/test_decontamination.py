@@ -158,3 +158,21 @@ def test_a_copy_is_found_however_common_its_intact_words_are(spark, repeats):
     copy = "a1 a2 xx a4 a5 xx one of the xx b2 b3 xx b5 b6"
     found = similarities(spark, [copy, "the of one " * repeats], [item])
     assert found == {(0, 0): true_similarity(item, copy)}
+
+
+@pytest.mark.parametrize("size", [59, 200])
+def test_a_long_passage_counts_though_it_is_under_half_of_its_item(spark, size):
+    words = [f"word{place}" for place in range(size)]
+    texts = [embedded(" ".join(words[25 : 25 + length])) for length in (12, 13, 29)]
+    part = min(size, 64)
+    assert similarities(spark, texts, [" ".join(words)]) == {(1, 0): 13 / part, (2, 0): 29 / part}
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1_500])
+def test_shared_instructions_do_not_count_towards_a_passage(spark, block_bytes):
+    # Instructions and questions made up for the test.
+    shared = [f"rule{place}" for place in range(16)]
+    items = [[*shared, *(f"q{number}w{place}" for place in range(48))] for number in range(12)]
+    texts = [embedded(" ".join(items[3][: 16 + own])) for own in (0, 12, 13)]
+    found = similarities(spark, texts, map(" ".join, items), block_bytes=block_bytes)
+    assert found == {(2, 3): 29 / 64}

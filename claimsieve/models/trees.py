@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +23,9 @@ _GRID = 2.0**-20
 _ROWS_PER_STEP = 128
 _UP_TO_BIN = np.tril(np.ones((BINS, BINS)))
 
+# The way to a node: for each split its feature, its last bin on the left, and whether to go left.
+Route = tuple[tuple[int, int, bool], ...]
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -48,7 +52,7 @@ class _Leaf(NamedTuple):
     feature: int
     last_bin: int
     depth: int
-    rows: np.ndarray
+    rows: np.ndarray | Route
     sums: np.ndarray
 
 
@@ -92,6 +96,45 @@ def grow_tree(bins: np.ndarray, slopes: np.ndarray, settings: BoostSettings) ->
     return tree
 
 
+def grow_tree_from_sums(
+    measure: Callable[[list[Route]], np.ndarray], settings: BoostSettings
+) -> np.ndarray:
+    """The splits of `grow_tree`, for rows that are seen only through the sums of `histograms`.
+
+    Asking is costly, so each call of `measure` covers all leaves that may be divided next.
+    """
+    tree, known = np.zeros(2 * settings.max_leaves - 1, NODE), {}
+    leaves = {0: _leaf((), measure([()])[0], 0, settings)}
+    for left in range(1, len(tree), 2):
+        node = max(leaves, key=lambda node: leaves[node].gain)
+        if leaves[node].gain <= 0:
+            break
+        if node not in known:
+            asked = [other for other in leaves if leaves[other].gain > 0 and other not in known]
+            known.update(zip(asked, measure([_route(leaves[other], True) for other in asked])))
+        leaf, measured = leaves.pop(node), known.pop(node)
+        tree[node] = (leaf.feature, leaf.last_bin, left, 0, 0)
+        sides = {left: measured, left + 1: leaf.sums - measured}
+        for side in sorted(sides, key=lambda side: sides[side][2, :, 0].sum()):
+            leaves[side] = _leaf(_route(leaf, side == left), sides[side], leaf.depth + 1, settings)
+    return tree
+
+
+def histograms(bins: np.ndarray, slopes: np.ndarray, routes: list[Route]) -> list[np.ndarray]:
+    """The histogram of the rows at the end of each route."""
+    sums = []
+    for route in routes:
+        rows = np.arange(len(bins))
+        for feature, last_bin, goes_left in route:
+            rows = rows[(bins[:, feature][rows] <= last_bin) == goes_left]
+        sums.append(_histogram(bins, slopes, rows))
+    return sums
+
+
+def _route(leaf: _Leaf, goes_left: bool) -> Route:
+    return (*leaf.rows, (leaf.feature, leaf.last_bin, goes_left))
+
+
 def _histogram(bins: np.ndarray, slopes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The sums of gradients, curvatures and rows by bin and feature."""
     width = bins.shape[1]
@@ -105,15 +148,15 @@ def _histogram(bins: np.ndarray, slopes: np.ndarray, rows: np.ndarray) -> np.nda
     return np.array([sums.real, sums.imag, counts]).reshape(3, BINS, width)
 
 
-def _leaf(rows: np.ndarray, sums: np.ndarray, depth: int, settings: BoostSettings) -> _Leaf:
+def _leaf(rows: np.ndarray | Route, sums: np.ndarray, depth: int, settings: BoostSettings) -> _Leaf:
     penalty, least = settings.leaf_penalty, settings.min_leaf_rows
-    if len(rows) < 2 * least or 0 < settings.max_depth <= depth:
+    gradient, curvature, count = sums[:, :, 0].sum(axis=1)
+    if count < 2 * least or 0 < settings.max_depth <= depth:
         return _Leaf(0.0, 0, 0, depth, rows, sums)
-    gradient, curvature, _ = sums[:, :, 0].sum(axis=1)
     left_gradient, left_curvature, left_rows = _UP_TO_BIN @ sums
     score = left_gradient**2 / (left_curvature + penalty)
     score += (gradient - left_gradient) ** 2 / (curvature + penalty - left_curvature)
-    score *= (left_rows >= least) & (left_rows <= len(rows) - least)
+    score *= (left_rows >= least) & (left_rows <= count - least)
     last_bin, feature = divmod(int(score.argmax()), score.shape[1])
     gain = score[last_bin, feature] - gradient**2 / (curvature + penalty)
     return _Leaf(gain, feature, last_bin, depth, rows, sums)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from claimsieve.features.table import FEATURES, FeatureTable
 from claimsieve.functions.columns import flag, literal_array, quoted
 from claimsieve.models.boosting import LeafwiseTrees
+from claimsieve.models.forest_files import stored_nodes
 from claimsieve.models.scaling import Standardizer
 from claimsieve.models.store import SavedModel, load_models
 from claimsieve.models.voting import majority
@@ -105,8 +106,7 @@ def _explainer(spark: SparkSession, model: SavedModel, folder: str) -> _Explaine
 def _stored_trees(spark: SparkSession, folder: str, output: str, weight: str) -> list[list[Node]]:
     """The nodes of a saved MLlib ensemble, which its Python objects do not give."""
     nodes: pd.DataFrame = (
-        spark.read.parquet(f"{folder}/stages/*/data")
-        .select("treeID", "nodeData.*")
+        stored_nodes(spark, folder)
         .selectExpr(
             "treeID",
             "id",

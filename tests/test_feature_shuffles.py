@@ -1,11 +1,13 @@
 """How much of the claims the provider features move, and how much of them a task gets."""
 
 import re
+from itertools import groupby, product
 
 from pyspark.sql import functions as F
 
 from claimsieve.features.encoding import STANDARD_LEVELS
-from claimsieve.features.provider import provider_features
+from claimsieve.features.provider import feature_inputs, provider_features
+from claimsieve.operators.packing import pack_texts, unpack_texts
 from claimsieve.operators.skew import split_hot_keys
 from tests.support import NO_BROADCAST, executed_plan, settings
 
@@ -22,3 +24,18 @@ def test_all_group_sums_share_one_shuffle_of_the_claims(spark, odd_tables):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(provider_features(odd_tables, STANDARD_LEVELS).rows)
     assert len(re.findall(r"- Exchange hashpartitioning.*REPARTITION", plan)) == 1
+
+
+def test_the_claims_of_a_patient_are_stored_side_by_side(odd_tables):
+    patients = [row.BeneID for row in feature_inputs(odd_tables).collect()]
+    assert len(list(groupby(patients))) == len(set(patients))
+
+
+def test_packed_texts_come_back_unchanged(spark):
+    # Made up for the test: texts that look like the separator, the escapes and the mark of null.
+    texts = [None, "", " ", "|", "||", "%", "%0", "%1", "%|", "%01", "a|b", "\\", "é\n", "4019"]
+    values = [(number, *pair) for number, pair in enumerate(product(texts, repeat=2))]
+    rows, names = spark.createDataFrame(values, "id int, a string, `b c` string"), ["a", "b c"]
+    packed = pack_texts(rows, names).repartition(2, "id")
+    assert len(packed.columns) == 2
+    assert sorted(unpack_texts(packed, names).collect()) == values

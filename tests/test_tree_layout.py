@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
 from claimsieve.models import classifiers, training_data
 from tests.samples import feature_table
@@ -20,3 +20,9 @@ def test_boosted_trees_get_few_partitions(train, monkeypatch):
     monkeypatch.setattr(GBTClassifier, "fit", lambda _, rows: rows)
     (rows,) = classifiers.fit_depthwise_boosting(train).stages
     assert (rows.rdd.getNumPartitions(), rows.count()) == (8, 120)
+
+
+def test_a_single_tree_gets_few_partitions(train, monkeypatch):
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda _, rows: rows)
+    (rows,) = classifiers.fit_tree(train).stages
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (8, 120)

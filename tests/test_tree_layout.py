@@ -1,10 +1,12 @@
 """Trees get their histograms from few partitions, which are dealt once and hold every row."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
-from claimsieve.models import classifiers, training_data
+from claimsieve.models import classifiers, ensembles, training_data
 from tests.samples import feature_table
 from tests.support import settings
 
@@ -26,3 +28,9 @@ def test_a_single_tree_gets_few_partitions(train, monkeypatch):
     monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda _, rows: rows)
     (rows,) = classifiers.fit_tree(train).stages
     assert (rows.rdd.getNumPartitions(), rows.count()) == (8, 120)
+
+
+def test_a_stack_deals_its_rows_once_for_all_members_and_folds(train, monkeypatch):
+    monkeypatch.setattr(training_data, "_deal", deal := Mock(wraps=training_data._deal))
+    ensembles.fit_stacking(train, {"p_forest": lambda rows: classifiers.fit_forest(rows, 2, 1)}, 2)
+    assert [call.args[1] for call in deal.call_args_list].count(8) == 1

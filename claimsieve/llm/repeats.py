@@ -31,8 +31,9 @@ from claimsieve.llm.anchors import find_passages
 from claimsieve.llm.arrays import flat_bytes, offsets_of, owners, portions, runs
 from claimsieve.llm.burrows_wheeler import Transforms, build, merge
 from claimsieve.llm.documents import KEY, as_bytes, as_text, key_columns
-from claimsieve.llm.tasks import short_lived_shuffles, text_portions
+from claimsieve.llm.tasks import text_portions
 from claimsieve.operators.skew import lookup, salted_lookup
+from claimsieve.session import short_lived_shuffles
 from claimsieve.storage import materialize
 
 BUCKET_BYTES = 1 << 18

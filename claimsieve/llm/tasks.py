@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +16,6 @@ from claimsieve.llm.arrays import portions
 PORTION_BYTES = 1 << 19
 
 _ROWS_PER_TASK = 100_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Shared:
@@ -56,14 +54,3 @@ def in_few_tasks(summary: DataFrame, rows: int) -> DataFrame:
     """
     cores = summary.sparkSession.sparkContext.defaultParallelism
     return summary.coalesce(max(cores, rows // _ROWS_PER_TASK))
-
-
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, so that steps share their disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -5,6 +5,7 @@ from itertools import groupby, product
 
 from pyspark.sql import functions as F
 
+from claimsieve.features import catalog
 from claimsieve.features.encoding import STANDARD_LEVELS
 from claimsieve.features.provider import feature_inputs, provider_features
 from claimsieve.operators.packing import pack_texts, unpack_texts
@@ -31,6 +32,12 @@ def test_the_claims_of_a_patient_are_stored_side_by_side(odd_tables):
     assert len(list(groupby(patients))) == len(set(patients))
 
 
+def test_counts_follow_the_shared_sums_whichever_way_they_are_computed(odd_features):
+    wanted = tuple(catalog.names(catalog.SHARED_SUMS + catalog.PROVIDER_KEY_COUNTS[1:]))
+    start = odd_features.names.index(wanted[0])
+    assert odd_features.names[start : start + len(wanted)] == wanted
+
+
 def test_packed_texts_come_back_unchanged(spark):
     # Made up for the test: texts that look like the separator, the escapes and the mark of null.
     texts = [None, "", " ", "|", "||", "%", "%0", "%1", "%|", "%01", "a|b", "\\", "é\n", "4019"]

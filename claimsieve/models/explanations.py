@@ -8,7 +8,7 @@ sees it. The remainder is a baseline that all providers share. Nothing is refitt
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,7 @@ from claimsieve.features.table import FEATURES, FeatureTable
 from claimsieve.functions.columns import flag, literal_array, quoted
 from claimsieve.models.boosting import LeafwiseTrees
 from claimsieve.models.forest_files import stored_nodes
+from claimsieve.models.forests import GiniForest
 from claimsieve.models.scaling import Standardizer
 from claimsieve.models.store import SavedModel, load_models
 from claimsieve.models.voting import majority
@@ -83,11 +84,11 @@ def explain_scores(table: FeatureTable, models_dir: str) -> DataFrame:
 def _explainer(spark: SparkSession, model: SavedModel, folder: str) -> _Explainer:
     match model.pipeline.stages:
         case [LeafwiseTrees() as boosted]:
-            trees = [
-                [(*split, left, left + 1, value, weight) for *split, left, value, weight in nodes]
-                for nodes in map(np.ndarray.tolist, boosted.trees())
-            ]
+            trees = _listed_trees(boosted.trees())
             return _Explainer(_tree_effects(trees, [1.0] * len(trees)), 0.0)
+        case [GiniForest() as forest]:
+            trees = _listed_trees(forest.trees())
+            return _Explainer(_tree_effects(trees, [1 / len(trees)] * len(trees)), 0.5)
         case [GBTClassificationModel() as boosted]:
             trees = _stored_trees(spark, folder, "prediction", "impurityStats[0]")
             # MLlib's margins are half the log-odds.
@@ -103,6 +104,13 @@ def _explainer(spark: SparkSession, model: SavedModel, folder: str) -> _Explaine
     raise ValueError(f"The scores of {folder} cannot be divided among its features")
 
 
+def _listed_trees(trees: Iterable[np.ndarray]) -> list[list[Node]]:
+    return [
+        [(*split, left, left + 1, value, weight) for *split, left, value, weight in tree.tolist()]
+        for tree in trees
+    ]
+
+
 def _stored_trees(spark: SparkSession, folder: str, output: str, weight: str) -> list[list[Node]]:
     """The nodes of a saved MLlib ensemble, which its Python objects do not give."""
     nodes: pd.DataFrame = (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
 from claimsieve.models import classifiers, ensembles, training_data
+from claimsieve.plans.full_run import fit_missing_models
 from tests.samples import feature_table
 from tests.support import settings
 
@@ -34,3 +35,12 @@ def test_a_stack_deals_its_rows_once_for_all_members_and_folds(train, monkeypatc
     monkeypatch.setattr(training_data, "_deal", deal := Mock(wraps=training_data._deal))
     ensembles.fit_stacking(train, {"p_forest": lambda rows: classifiers.fit_forest(rows, 2, 1)}, 2)
     assert [call.args[1] for call in deal.call_args_list].count(8) == 1
+
+
+def test_models_to_save_share_rows_that_are_dealt_once(spark, tmp_path, monkeypatch):
+    values = np.arange(120.0)[:, None]
+    monkeypatch.setattr(training_data, "_ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(training_data, "_deal", deal := Mock(wraps=training_data._deal))
+    learners = dict.fromkeys(["one", "other"], classifiers.fit_tree)
+    fit_missing_models(feature_table(spark, values, values[:, 0] >= 100), str(tmp_path), learners)
+    assert [call.args[1] for call in deal.call_args_list] == [8]

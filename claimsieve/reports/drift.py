@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.features.table import FeatureTable
+from claimsieve.features.table import FEATURES, FeatureTable
 from claimsieve.functions.columns import deviation, literal_array, total
 from claimsieve.operators.ranking import running_sums
 
@@ -22,9 +22,11 @@ def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
     train_rows, upload_rows = (side.rows.count() for side in sides)
     value, is_new = F.col("value"), F.col("is_new")
     rounded = F.round("feature_value", _DECIMALS).alias("value")
-    old, new = (side.long().select("feature", rounded) for side in sides)
+    # Features go by their position until the end, as a name would outweigh the rest of a row.
+    unfolded = F.posexplode(FEATURES).alias("position", "feature_value")
+    old, new = (side.rows.select(unfolded).select("position", rounded) for side in sides)
     cells = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-    moments = cells.groupBy("feature").agg(
+    moments = cells.groupBy("position").agg(
         F.avg(F.when(~is_new, value)).alias("train_mean"),
         F.avg(F.when(is_new, value)).alias("upload_mean"),
         deviation(F.when(~is_new, value)).alias("train_std_dev"),
@@ -33,15 +35,15 @@ def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
     def compared(figure: Column) -> Column:
         return F.when(F.lit(train_rows > 0 and upload_rows > 0), figure)
 
-    counts = cells.groupBy("feature", "value").agg(
+    counts = cells.groupBy("position", "value").agg(
         F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
     )
     sums = {"olds": F.col("old"), "news": F.col("new")}
     gap = F.col("olds") / max(train_rows, 1) - F.col("news") / max(upload_rows, 1)
     is_below, is_above = F.col("olds") == 0, F.col("olds") - F.col("old") == train_rows
     comparisons = (
-        running_sums(counts, ["feature"], ["value"], sums)
-        .groupBy("feature")
+        running_sums(counts, ["position"], ["value"], sums)
+        .groupBy("position")
         .agg(
             compared(total(F.when(is_below, F.col("new")))).alias("below_range"),
             compared(total(F.when(is_above, F.col("new")))).alias("above_range"),
@@ -49,8 +51,9 @@ def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
         )
     )
     features = train.rows.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(literal_array(train.names)).alias("feature"),
+        F.posexplode(literal_array(train.names)).alias("position", "feature"),
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.lit(upload_rows).cast("bigint").alias("upload_rows"),
     )
-    return features.join(moments, "feature", "left").join(comparisons, "feature", "left")
+    described = features.join(moments, "position", "left")
+    return described.join(comparisons, "position", "left").drop("position")

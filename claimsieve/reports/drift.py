@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.features.table import FEATURES, FeatureTable
 from claimsieve.functions.columns import deviation, literal_array, total
 from claimsieve.operators.ranking import running_sums
+from claimsieve.operators.vectors import as_matrix, compress, decompress, ship_with_tasks
+from claimsieve.storage import checkpoint
 
 _DECIMALS = 2
 
+# A feature's values are sorted in ranges of about this many rows. A sample only sets their bounds.
+_ROWS_PER_RANGE = 250_000
+_SAMPLED_ROWS_PER_RANGE = 50
+_CELLS_PER_TASK = 10_000_000
+
+_RUNS = "position long, range long, side long, cells binary"
+_COUNTS = "position long, value double, old long, new long"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
     """Per feature: both sides' means, the upload rows outside the training range, and a distance.
@@ -21,10 +40,10 @@ def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
     sides = [train.checkpoint(), upload.select(train.names).checkpoint()]
     train_rows, upload_rows = (side.rows.count() for side in sides)
     value, is_new = F.col("value"), F.col("is_new")
-    rounded = F.round("feature_value", _DECIMALS).alias("value")
+    rounded = F.expr(f"transform({FEATURES}, x -> if(x = rint(x), x, round(x, {_DECIMALS})))")
+    arrays = [side.rows.select(rounded.alias(FEATURES)) for side in sides]
     # Features go by their position until the end, as a name would outweigh the rest of a row.
-    unfolded = F.posexplode(FEATURES).alias("position", "feature_value")
-    old, new = (side.rows.select(unfolded).select("position", rounded) for side in sides)
+    old, new = (side.select(F.posexplode(FEATURES).alias("position", "value")) for side in arrays)
     cells = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     moments = cells.groupBy("position").agg(
         F.avg(F.when(~is_new, value)).alias("train_mean"),
@@ -35,9 +54,7 @@ def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
     def compared(figure: Column) -> Column:
         return F.when(F.lit(train_rows > 0 and upload_rows > 0), figure)
 
-    counts = cells.groupBy("position", "value").agg(
-        F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
-    )
+    counts = _counts(arrays, (train_rows, upload_rows), len(train.names))
     sums = {"olds": F.col("old"), "news": F.col("new")}
     gap = F.col("olds") / max(train_rows, 1) - F.col("news") / max(upload_rows, 1)
     is_below, is_above = F.col("olds") == 0, F.col("olds") - F.col("old") == train_rows
@@ -57,3 +74,65 @@ def feature_drift(train: FeatureTable, upload: FeatureTable) -> DataFrame:
     )
     described = features.join(moments, "position", "left")
     return described.join(comparisons, "position", "left").drop("position")
+
+
+def _counts(sides: Sequence[DataFrame], sizes: tuple[int, int], width: int) -> DataFrame:
+    """Per feature, a few values, each with the `old` and `new` rows since the one before.
+
+    The values include all at which a comparison can be decided. Cells cross the shuffle in sorted
+    and compressed runs, as a row for each would take many times the room.
+    """
+    bounds = _bounds(sides[0].union(sides[1]), sum(sizes), width)
+    old, new = (rows.mapInArrow(partial(_runs, bounds, no), _RUNS) for no, rows in enumerate(sides))
+
+    def condense(runs: pa.Table) -> pa.Table:
+        return _condense(runs, sizes)
+
+    cores = old.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sum(sizes) * width / _CELLS_PER_TASK))
+    ranges = old.union(new).repartition(tasks, "position", "range").groupBy("position", "range")
+    return checkpoint(ranges.applyInArrow(condense, _COUNTS))
+
+
+def _bounds(rows: DataFrame, row_count: int, width: int) -> np.ndarray:
+    """Per feature, the values at which a new range starts."""
+    if row_count <= _ROWS_PER_RANGE:
+        return np.zeros((width, 0))
+    step = min(_SAMPLED_ROWS_PER_RANGE, _ROWS_PER_RANGE)
+    sample = as_matrix(rows.sample(step / _ROWS_PER_RANGE, seed=0).toArrow()[0], width)
+    return np.sort(sample.T)[:, step::step]
+
+
+def _runs(bounds: np.ndarray, side: int, batches: Batches) -> Batches:
+    """Per batch, feature and range, the distinct values and how often each occurs."""
+    for batch in batches:
+        runs = []
+        for position, column in enumerate(as_matrix(batch[0], len(bounds)).T):
+            cells = np.column_stack(np.unique(column, return_counts=True)).astype(float)
+            cuts = np.searchsorted(cells[:, 0], bounds[position])
+            for number, (start, stop) in enumerate(pairwise([0, *cuts, len(cells)])):
+                if start < stop:
+                    # Sorted numbers compress far better with their like bytes side by side.
+                    run = compress(cells[start:stop].view("u1").T)
+                    runs.append({"position": position, "range": number, "side": side, "cells": run})
+        if runs:
+            yield pa.RecordBatch.from_pylist(runs)
+
+
+def _condense(runs: pa.Table, sizes: tuple[int, int]) -> pa.Table:
+    """A range's counts up to its widest gaps, to either end of its old rows, and to its own end."""
+    parts = [decompress(run.as_py(), "u1").reshape(16, -1) for run in runs["cells"]]
+    cells = np.hstack(parts).T.copy().view(float)
+    sides = runs["side"].to_numpy().repeat([part.shape[1] for part in parts])
+    values, places = np.unique(cells[:, 0], return_inverse=True)
+    counts = np.bincount(2 * places + sides, cells[:, 1], 2 * len(values)).astype(np.int64)
+    olds, news = counts.reshape(-1, 2).cumsum(axis=0).T
+    gaps = olds / max(sizes[0], 1) - news / max(sizes[1], 1)
+    first_old, last_old = np.searchsorted(olds, [1, olds[-1]])
+    ends = np.unique([gaps.argmin(), gaps.argmax(), max(first_old - 1, 0), last_old, len(gaps) - 1])
+    old, new = (np.diff(side[ends], prepend=0) for side in (olds, news))
+    position = np.full(len(ends), runs["position"][0].as_py())
+    return pa.table({"position": position, "value": values[ends], "old": old, "new": new})
+
+
+ship_with_tasks(__name__)
